@@ -17,6 +17,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A repeated JSON key keeps its last value, as in every other parse here.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
