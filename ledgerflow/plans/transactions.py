@@ -242,3 +242,116 @@ def import_register(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_atomic_reject(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction files refused whole, with the reason."""
     return load_from_tables(spark, tables_dir).rejected
+
+
+# Loads into stored tables --------------------------------------------------------
+
+LEDGER_TABLE = "file_import_tracker"
+LEDGER_SCHEMA = "import_id bigint, file_name string, feed string, description string"
+REJECTS_TABLE = "rejected_files"
+REJECTS_SCHEMA = "path string, feed string, reason string"
+CURRENT_TABLE = "transactions"
+HISTORY_TABLE = "transactions_history"
+CP_TABLE = "transaction_counterparties"
+CP_HISTORY_TABLE = "transaction_counterparties_history"
+
+
+def stored_ledger_state(warehouse) -> tuple[DataFrame, int]:
+    """The stored ledger and the next free import id."""
+    ledger = warehouse.read(LEDGER_TABLE, LEDGER_SCHEMA)
+    top = ledger.agg(F.max("import_id")).first()[0]
+    return ledger, (top or 0) + 1
+
+
+def merge_batch(batch: TransactionLoad, stored_current: DataFrame,
+                stored_cp: DataFrame) -> dict[str, DataFrame]:
+    """Merge a planned batch into stored current rows and counterparties.
+
+    Only keys the batch touches are reshuffled against the stored table: a
+    stored row whose key reappears is archived under the first batch import
+    that carries the key, its counterparties with it; the rest pass through.
+    """
+    first_new = (batch.versions.groupBy("transaction_id")
+                 .agg(F.min(F.struct("import_id", "pos")).alias("_f"))
+                 .select("transaction_id", F.col("_f")["import_id"].alias("replaced_by")))
+    superseded = stored_current.join(first_new, "transaction_id")
+    kept = stored_current.join(first_new, "transaction_id", "left_anti")
+    batch_current = (batch.versions.where(F.col("next_import_id").isNull())
+                     .select(*TRANSACTION_COLUMNS, F.col("import_id").alias("file_import_id"), "pos"))
+    archived = superseded.select(*TRANSACTION_COLUMNS, F.col("replaced_by").alias("file_import_id"),
+                                 F.col("file_import_id").alias("written_import_id"),
+                                 F.col("pos").alias("written_pos"))
+    cp_old = stored_cp.join(
+        superseded.select("transaction_id", "file_import_id", "pos", "replaced_by"),
+        ["transaction_id", "file_import_id"])
+    cp_archived = cp_old.select("transaction_id", *COUNTERPARTY_FIELDS,
+                                F.col("file_import_id").alias("written_import_id"),
+                                F.col("pos").alias("written_pos"), "cp_pos",
+                                F.col("replaced_by").alias("file_import_id"))
+    return {
+        CURRENT_TABLE: kept.unionByName(batch_current),
+        CP_TABLE: stored_cp.join(first_new, "transaction_id", "left_anti")
+                           .unionByName(batch.counterparties_current),
+        HISTORY_TABLE: batch.history.unionByName(archived),
+        CP_HISTORY_TABLE: batch.counterparties_history.unionByName(cp_archived),
+    }
+
+
+def run_load(warehouse, listing: DataFrame, records: DataFrame | None,
+             order: list[str] | None = None) -> int:
+    """Load every transaction file of ``listing`` not yet in the stored ledger
+    and publish the changed tables together; returns the run number.
+
+    Files already registered are skipped by name, so offering the same files
+    again changes nothing.  Rejected files are recorded but not registered, so
+    the next run tries them again.
+    """
+    ledger, start = stored_ledger_state(warehouse)
+    batch = load_transactions(listing, records, order=order, start=start,
+                              known_files=ledger.select(F.col("file_name").alias("path")))
+    current_schema = (batch.versions.select(*TRANSACTION_COLUMNS,
+                                            F.col("import_id").alias("file_import_id"), "pos").schema)
+    stored_current = warehouse.read(CURRENT_TABLE, current_schema)
+    stored_cp = warehouse.read(CP_TABLE, batch.counterparties_current.schema)
+    tables = merge_batch(batch, stored_current, stored_cp)
+    registered = batch.register.select("import_id", "file_name", F.lit(FEED).alias("feed"),
+                                       "description")
+    rejects = batch.rejected.select("path", F.lit(FEED).alias("feed"), "reason")
+    return warehouse.publish({
+        CURRENT_TABLE: (tables[CURRENT_TABLE], "replace"),
+        CP_TABLE: (tables[CP_TABLE], "replace"),
+        HISTORY_TABLE: (tables[HISTORY_TABLE], "append"),
+        CP_HISTORY_TABLE: (tables[CP_HISTORY_TABLE], "append"),
+        LEDGER_TABLE: (registered, "append"),
+        REJECTS_TABLE: (rejects, "append"),
+    })
+
+
+def stored_current(warehouse) -> DataFrame:
+    """The published current transactions table, in table columns."""
+    df = warehouse.read(CURRENT_TABLE, "transaction_id string")
+    return df.select(*[c for c in df.columns if c != "pos"])
+
+
+def purge_import_id(warehouse, import_id: int) -> int:
+    """Delete one import and every row stamped with it, and publish.
+
+    Current rows and counterparties written by the import disappear, as do
+    history rows archived under it (the versions it displaced); nothing older
+    is restored.  The ledger row goes too.
+    """
+    gone = F.col("file_import_id") != F.lit(import_id)
+    cur = warehouse.read(CURRENT_TABLE, "transaction_id string, file_import_id bigint")
+    tables = {
+        CURRENT_TABLE: (cur.where(gone), "replace"),
+        CP_TABLE: (warehouse.read(CP_TABLE, "transaction_id string, file_import_id bigint")
+                   .where(gone), "replace"),
+        HISTORY_TABLE: (warehouse.read(HISTORY_TABLE, "transaction_id string, file_import_id bigint")
+                        .where(gone), "replace"),
+        CP_HISTORY_TABLE: (warehouse.read(CP_HISTORY_TABLE,
+                                          "transaction_id string, file_import_id bigint")
+                           .where(gone), "replace"),
+        LEDGER_TABLE: (warehouse.read(LEDGER_TABLE, LEDGER_SCHEMA)
+                       .where(F.col("import_id") != F.lit(import_id)), "replace"),
+    }
+    return warehouse.publish(tables)
