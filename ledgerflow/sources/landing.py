@@ -151,7 +151,9 @@ def write_landing(records: DataFrame, root: str, feed: str = "transactions",
           .select(F.col("feed"), F.col("bank_name").alias("bank"), F.col("stamp").alias("fetched"),
                   "path", "pos", line.alias("value"))
           .repartition("path")
-          .sortWithinPartitions("path", "pos")
+          # Sorting by the folder columns first satisfies the writer's own
+          # ordering, so it keeps this order instead of re-sorting the rows.
+          .sortWithinPartitions("feed", "bank", "fetched", "pos")
           .select("feed", "bank", "fetched", "value")
           .write.mode("errorifexists")
           .partitionBy("feed", "bank", "fetched")
