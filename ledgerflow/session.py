@@ -63,3 +63,38 @@ def shared_root(spark: SparkSession) -> str:
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/ledgerflow-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_packages(spark: SparkSession, *packages: str) -> None:
+    """Make Python packages importable in executor workers, as ``--py-files``
+    does, for jobs whose tasks run Python (``mapInPandas``).
+
+    Each package is zipped once per session into the shared folder and added
+    with ``addPyFile``.  Deployments that install the package on every node
+    need not call this.
+    """
+    import importlib
+    import os
+    import zipfile
+
+    packages = packages or ("ledgerflow",)
+    for name in packages:
+        flag = f"ledgerflow.shipped.{name}"
+        if spark.conf.get(flag, None) == "true":
+            continue
+        pkg_dir = os.path.dirname(importlib.import_module(name).__file__)
+        target = new_scratch_dir(spark, "code")
+        local = target[len("file:"):] if target.startswith("file:") else target
+        if "://" in local:
+            raise RuntimeError(f"cannot write {target}; ship {name} with --py-files instead")
+        os.makedirs(local, exist_ok=False)
+        archive = f"{local}/{name}.zip"
+        with zipfile.ZipFile(archive, "w") as zf:
+            base = os.path.dirname(pkg_dir)
+            for folder, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith((".py", ".sql")):
+                        full = os.path.join(folder, f)
+                        zf.write(full, os.path.relpath(full, base))
+        spark.sparkContext.addPyFile(archive)
+        spark.conf.set(flag, "true")
