@@ -10,14 +10,14 @@ archived sets fall out of the same split without a join.
 
 The whole load is one shuffle of the records on transaction_id: the per-file
 verdicts are a map-side partial aggregate, the ledger is one row per file, and
-copies of a listed-twice file are dropped inside the transaction_id partitions.
+copies of a listed-twice file are dropped inside the transaction_id windows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger as L
@@ -113,6 +113,21 @@ def delivered_records(files: DataFrame, records: DataFrame | None) -> DataFrame:
     return out.withColumn("problems", T.problems())
 
 
+def drop_copies(flat: DataFrame) -> DataFrame:
+    """Drop the copies of a record delivered by a file listed twice.
+
+    Copies share (import id, pos) and are identical, so in the per-transaction
+    order they sit next to each other; comparing each row with its predecessor
+    in the same window the merge uses keeps this to the merge's one shuffle
+    and one sort, instead of a separate wide aggregate.
+    """
+    w = Window.partitionBy("transaction_id").orderBy("import_id", "pos")
+    here = F.struct("import_id", "pos")
+    return (flat.withColumn("_prev", F.lag(here).over(w))
+                .where(F.col("_prev").isNull() | (F.col("_prev") != here))
+                .drop("_prev"))
+
+
 def load_transactions(listing: DataFrame, records: DataFrame | None,
                       order: list[str] | None = None,
                       start: int | Column = 1,
@@ -135,11 +150,9 @@ def load_transactions(listing: DataFrame, records: DataFrame | None,
     accepted = verdicts.where(F.col("status") == "accepted").select(
         "path", "bank_name", "stamp", "fetched_at", "modified_at")
     ledger = L.register(accepted, order, L.fetch_description("Transactions"), start)
-    versions = (recs.join(ledger.select("path", "import_id"), "path")
-                .repartition("transaction_id")
-                .dropDuplicates(["transaction_id", "import_id", "pos"]))
-    flat = versions.select(*T.flat_columns(), "path", "pos", "import_id", "counterparties")
-    versions = with_successor(flat, ["transaction_id"], ["import_id", "pos"])
+    accepted_recs = recs.join(ledger.select("path", "import_id"), "path")
+    flat = accepted_recs.select(*T.flat_columns(), "path", "pos", "import_id", "counterparties")
+    versions = with_successor(drop_copies(flat), ["transaction_id"], ["import_id", "pos"])
     return TransactionLoad(files=verdicts, records=recs, ledger=ledger, versions=versions)
 
 
