@@ -280,3 +280,18 @@ def transactions_reload_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = part if out is None else out.unionByName(part)
     assert before_run < wh.last_run()
     return out.distinct()
+
+
+def monthly_spending(current: DataFrame) -> DataFrame:
+    """Money out per account, calendar month and spending category: the sum
+    and count of positive amounts (positive is money out), exact decimals."""
+    out = current.where(F.col("amount") > 0)
+    return (out.groupBy("account_id", F.date_trunc("month", "date").cast("date").alias("month"),
+                        F.col("personal_finance_category_primary").alias("category"))
+            .agg(F.sum("amount").cast("decimal(20,2)").alias("spent"),
+                 F.count(F.lit(1)).alias("payments")))
+
+
+def monthly_spending_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly money out per account and spending category of current transactions."""
+    return monthly_spending(TX.load_from_tables(spark, tables_dir).current)

@@ -16,6 +16,7 @@ CASES = [
     (RP.delivery_changes, "delivery_change_counts"),
     (RP.transaction_summary, "transaction_file_summary"),
     (RP.iso_dates_encode, "iso_rendered_dates"),
+    (RP.monthly_spending_by_category, "monthly_spending"),
 ]
 
 
