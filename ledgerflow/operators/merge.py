@@ -44,3 +44,40 @@ def _pick(rows: DataFrame, key: list[str], order: list[str], chooser) -> DataFra
     picked = rows.groupBy(*key).agg(
         chooser(F.struct(*payload), F.struct(*order)).alias("_row"))
     return picked.select(*key, *[F.col("_row")[c].alias(c) for c in payload]).select(*rows.columns)
+
+
+def split_stored(stored_current: DataFrame, batch_versions: DataFrame, key: list[str]):
+    """Split a stored current table against a batch of new versions.
+
+    Returns ``(kept, superseded)``: stored rows whose key the batch does not
+    touch pass through unchanged, and stored rows whose key it does are
+    returned with ``replaced_by``, the import id of the batch's first version
+    of that key (the import that archives them).  Only the touched keys meet
+    in a join, so untouched stored rows are never windowed again.
+    """
+    first_new = (batch_versions.groupBy(*key)
+                 .agg(F.min(F.struct("import_id", "pos")).alias("_first"))
+                 .select(*key, F.col("_first")["import_id"].alias("replaced_by")))
+    kept = stored_current.join(first_new, key, "left_anti")
+    superseded = stored_current.join(first_new, key)
+    return kept, superseded
+
+
+def upsert(stored: DataFrame, batch: DataFrame, key: list[str], attributes: list[str],
+           created: str | None = None, updated: str | None = None) -> DataFrame:
+    """Overwrite every attribute of stored rows present in ``batch`` (nulls
+    included, chosen by presence, not by ``coalesce``), keep the others, and
+    keep the stored creation time."""
+    s = stored.select(*key, *[F.col(c).alias(f"_s_{c}") for c in stored.columns if c not in key],
+                      F.lit(True).alias("_in_s"))
+    b = batch.select(*key, *[F.col(c).alias(f"_b_{c}") for c in batch.columns if c not in key],
+                     F.lit(True).alias("_in_b"))
+    j = s.join(b, key, "full_outer")
+    in_b = F.coalesce(F.col("_in_b"), F.lit(False))
+    in_s = F.coalesce(F.col("_in_s"), F.lit(False))
+    cols = [F.when(in_b, F.col(f"_b_{c}")).otherwise(F.col(f"_s_{c}")).alias(c) for c in attributes]
+    if created:
+        cols.append(F.when(in_s, F.col(f"_s_{created}")).otherwise(F.col(f"_b_{created}")).alias(created))
+    if updated:
+        cols.append(F.when(in_b, F.col(f"_b_{updated}")).otherwise(F.col(f"_s_{updated}")).alias(updated))
+    return j.select(*key, *cols)
