@@ -15,7 +15,7 @@ copies of a listed-twice file are dropped inside the transaction_id windows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,13 +33,33 @@ FETCH_ORDER = ["stamp", "path"]
 LANDING_ORDER = ["modified_at", "stamp", "path"]
 
 
-@dataclass
 class TransactionLoad:
-    """The frames of one transaction load; all are lazy."""
-    files: DataFrame         # one row per transaction file with its status
-    records: DataFrame       # delivered records with their problems (copies included)
-    ledger: DataFrame        # accepted files with import_id and description
-    versions: DataFrame      # accepted records, flattened, with next_import_id
+    """The frames of one transaction load.
+
+    ``files`` (per-file verdicts) and ``records`` are lazy plans.  The ledger
+    numbers accepted files, which runs a small job, so it and the versions
+    derived from it are built only when first asked for.
+    """
+
+    def __init__(self, files: DataFrame, records: DataFrame, order: list[str],
+                 start: int | Column):
+        self.files = files          # one row per transaction file with its status
+        self.records = records      # delivered records with their problems (copies included)
+        self._order, self._start = order, start
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """Accepted files with import_id and description."""
+        accepted = self.files.where(F.col("status") == "accepted").select(
+            "path", "bank_name", "stamp", "fetched_at", "modified_at")
+        return L.register(accepted, self._order, L.fetch_description("Transactions"), self._start)
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        """Accepted records, flattened, with the import id of their successor."""
+        accepted_recs = self.records.join(self.ledger.select("path", "import_id"), "path")
+        flat = accepted_recs.select(*T.flat_columns(), "path", "pos", "import_id", "counterparties")
+        return with_successor(drop_copies(flat), ["transaction_id"], ["import_id", "pos"])
 
     @property
     def current(self) -> DataFrame:
@@ -147,13 +167,7 @@ def load_transactions(listing: DataFrame, records: DataFrame | None,
     if known_files is not None:
         recs = recs.join(files.select("path"), "path", "left_semi")
     verdicts = L.file_verdicts(files.drop("body"), L.bad_paths_from(recs))
-    accepted = verdicts.where(F.col("status") == "accepted").select(
-        "path", "bank_name", "stamp", "fetched_at", "modified_at")
-    ledger = L.register(accepted, order, L.fetch_description("Transactions"), start)
-    accepted_recs = recs.join(ledger.select("path", "import_id"), "path")
-    flat = accepted_recs.select(*T.flat_columns(), "path", "pos", "import_id", "counterparties")
-    versions = with_successor(drop_copies(flat), ["transaction_id"], ["import_id", "pos"])
-    return TransactionLoad(files=verdicts, records=recs, ledger=ledger, versions=versions)
+    return TransactionLoad(files=verdicts, records=recs, order=order, start=start)
 
 
 def load_from_tables(spark: SparkSession, tables_dir: str, **kw) -> TransactionLoad:
