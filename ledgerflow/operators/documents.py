@@ -36,7 +36,7 @@ def any_of(array: Column, predicate) -> Column:
                       F.lit(False))
 
 
-def judge(files: DataFrame, bad: Column) -> DataFrame:
+def classify_files(files: DataFrame, bad: Column) -> DataFrame:
     """Add ``status`` ('unreadable', 'rejected' or 'accepted') to the distinct
     files of one feed; ``bad`` is evaluated on readable documents."""
     return files.withColumn(
@@ -46,12 +46,12 @@ def judge(files: DataFrame, bad: Column) -> DataFrame:
          .otherwise(F.lit("accepted")))
 
 
-def register_accepted(judged: DataFrame, kind: str, order: list[str] | None = None,
+def register_accepted(classified: DataFrame, kind: str, order: list[str] | None = None,
                       start: int | Column = 1) -> DataFrame:
     """Import ids for accepted files in ``order``; returns the accepted rows
     (body included) with ``import_id`` and ``description``."""
     order = order or FETCH_ORDER
-    accepted = judged.where(F.col("status") == "accepted")
+    accepted = classified.where(F.col("status") == "accepted")
     keys = accepted.select("path", "stamp", "modified_at", "bank_name", "fetched_at")
     ids = L.register(keys, order, L.fetch_description(kind), start)
     return accepted.join(ids.select("path", "import_id", "description"), "path")

@@ -66,7 +66,7 @@ def account_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 def refresh_accounts(listing: DataFrame) -> DataFrame:
     """The accounts table after upserting every accepted accounts file."""
-    files = D.judge(D.feed_listing(listing, ACCOUNTS),
+    files = D.classify_files(D.feed_listing(listing, ACCOUNTS),
                     D.any_of(F.coalesce(raw_array("body"), F.array().cast("array<string>")),
                              _account_bad))
     accepted = files.where(F.col("status") == "accepted")
@@ -109,7 +109,7 @@ def _category_bad(text: Column) -> Column:
 def refresh_categories(listing: DataFrame) -> DataFrame:
     """The categories table after upserting every accepted category list."""
     cats = raw_array("body", "categories")
-    files = D.judge(D.feed_listing(listing, CATEGORIES), cats.isNull() | D.any_of(cats, _category_bad))
+    files = D.classify_files(D.feed_listing(listing, CATEGORIES), cats.isNull() | D.any_of(cats, _category_bad))
     rows = category_rows(files.where(F.col("status") == "accepted"), ["path", "stamp"])
     cols = ["category_group", "hierarchy_level1", "hierarchy_level2", "hierarchy_level3"]
     latest = rows.groupBy("category_id").agg(

@@ -189,7 +189,7 @@ class AssetLoad:
 
 def load_assets(listing: DataFrame) -> AssetLoad:
     """Plan a load of every asset-report file of ``listing``."""
-    files = D.judge(D.feed_listing(listing, FEED), document_bad())
+    files = D.classify_files(D.feed_listing(listing, FEED), document_bad())
     accepted = files.where(F.col("status") == "accepted")
     return AssetLoad(files=files.drop("body"), rows=explode_reports(accepted, ["path", "stamp"]))
 

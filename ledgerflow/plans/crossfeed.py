@@ -146,8 +146,8 @@ def ledger_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = [tx_files.withColumn("feed", F.lit("transactions"))]
 
     def doc_files(feed: str, bad, records) -> DataFrame:
-        judged = D.judge(D.feed_listing(listing, feed), bad)
-        return judged.select("path", "status", F.coalesce(F.size(records) == 0, F.lit(True)).alias("empty"),
+        classified = D.classify_files(D.feed_listing(listing, feed), bad)
+        return classified.select("path", "status", F.coalesce(F.size(records) == 0, F.lit(True)).alias("empty"),
                              F.lit(feed).alias("feed"))
 
     from ledgerflow.functions.json_text import raw_array, raw_field

@@ -128,7 +128,7 @@ class LiabilityLoad:
 def load_liabilities(listing: DataFrame, order: list[str] | None = None,
                      start: int | Column = 1) -> LiabilityLoad:
     """Plan a load of every liabilities file of ``listing``."""
-    files = D.judge(D.feed_listing(listing, FEED), document_bad())
+    files = D.classify_files(D.feed_listing(listing, FEED), document_bad())
     accepted = D.register_accepted(files, "Liabilities", order, start)
     rows = credit_rows(accepted, ["path", "import_id"])
     versions = with_successor(rows, ["account_id"], ["import_id", "pos"])

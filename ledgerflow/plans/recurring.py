@@ -142,7 +142,7 @@ class RecurringLoad:
 def load_recurring(listing: DataFrame, order: list[str] | None = None,
                    start: int | Column = 1) -> RecurringLoad:
     """Plan a load of every recurring file of ``listing``."""
-    files = D.judge(D.feed_listing(listing, FEED), document_bad())
+    files = D.classify_files(D.feed_listing(listing, FEED), document_bad())
     accepted = D.register_accepted(files, "Transactions", order, start)
     return RecurringLoad(files=files.drop("body"), ledger=accepted.drop("body"),
                          occurrences=stream_rows(accepted, ["path", "import_id"]))

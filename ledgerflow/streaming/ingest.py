@@ -74,8 +74,8 @@ def feed_verdicts(listing: DataFrame, records: DataFrame | None) -> DataFrame:
     under that feed's load rules, and the name parts used for ordering."""
     cols = ["path", "feed", "status", "modified_at", "stamp", "bank_name", "fetched_at"]
     tx = TX.load_transactions(listing, records).files.withColumn("feed", F.lit(TX.FEED))
-    li = D.judge(D.feed_listing(listing, LI.FEED), LI.document_bad())
-    rc = D.judge(D.feed_listing(listing, RC.FEED), RC.document_bad())
+    li = D.classify_files(D.feed_listing(listing, LI.FEED), LI.document_bad())
+    rc = D.classify_files(D.feed_listing(listing, RC.FEED), RC.document_bad())
     return tx.select(*cols).unionByName(li.select(*cols)).unionByName(rc.select(*cols))
 
 
