@@ -360,25 +360,26 @@ def stored_current(warehouse) -> DataFrame:
     return df.select(*[c for c in df.columns if c != "pos"])
 
 
+# Tables whose rows carry the import id that wrote (or archived) them.
+IMPORT_STAMPED_TABLES = (
+    CURRENT_TABLE, CP_TABLE, HISTORY_TABLE, CP_HISTORY_TABLE,
+    "liabilities_credit", "liabilities_credit_apr", "liabilities_credit_history",
+    "liabilities_credit_apr_history", "recurring_streams", "recurring_members",
+)
+
+
 def purge_import_id(warehouse, import_id: int) -> int:
     """Delete one import and every row stamped with it, and publish.
 
-    Current rows and counterparties written by the import disappear, as do
-    history rows archived under it (the versions it displaced); nothing older
-    is restored.  The ledger row goes too.
+    Current rows and children written by the import disappear, as do history
+    rows archived under it (the versions it displaced); nothing older is
+    restored.  Credit rows and their APR tiers always share an import id, so
+    both go together.  The ledger row goes too.
     """
-    gone = F.col("file_import_id") != F.lit(import_id)
-    cur = warehouse.read(CURRENT_TABLE, "transaction_id string, file_import_id bigint")
-    tables = {
-        CURRENT_TABLE: (cur.where(gone), "replace"),
-        CP_TABLE: (warehouse.read(CP_TABLE, "transaction_id string, file_import_id bigint")
-                   .where(gone), "replace"),
-        HISTORY_TABLE: (warehouse.read(HISTORY_TABLE, "transaction_id string, file_import_id bigint")
-                        .where(gone), "replace"),
-        CP_HISTORY_TABLE: (warehouse.read(CP_HISTORY_TABLE,
-                                          "transaction_id string, file_import_id bigint")
-                           .where(gone), "replace"),
-        LEDGER_TABLE: (warehouse.read(LEDGER_TABLE, LEDGER_SCHEMA)
-                       .where(F.col("import_id") != F.lit(import_id)), "replace"),
-    }
+    keep = F.col("file_import_id") != F.lit(import_id)
+    present = warehouse.tables()
+    tables = {name: (warehouse.read(name, "file_import_id bigint").where(keep), "replace")
+              for name in IMPORT_STAMPED_TABLES if name in present}
+    tables[LEDGER_TABLE] = (warehouse.read(LEDGER_TABLE, LEDGER_SCHEMA)
+                            .where(F.col("import_id") != F.lit(import_id)), "replace")
     return warehouse.publish(tables)

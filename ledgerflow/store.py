@@ -40,6 +40,10 @@ class Warehouse:
             raise
         return sorted((r["run"], r["table"], r["mode"]) for r in rows)
 
+    def tables(self) -> set[str]:
+        """Names of the published tables."""
+        return {t for _, t, _ in self._manifest()}
+
     def last_run(self) -> int:
         runs = [r for r, _, _ in self._manifest()]
         return max(runs) if runs else 0

@@ -73,3 +73,16 @@ def test_asset_files_load_once_by_path(spark, scratch):
     assert wh.read("asset_historical_balance", "account_id string").count() == one.balance_table.count() == 2
     assert rows(wh.read("asset_account", "account_id string"), "account_id", "asset_report_id") == [("a1", "r1")]
     assert rows(wh.read("asset_report", "asset_report_id string"), "asset_report_id") == [("r1",), ("r2",)]
+
+
+def test_purge_covers_liabilities_stamped_with_the_import(spark, scratch):
+    from ledgerflow.plans import transactions as TX
+    docs = [(liab_file(1), when(1), json.dumps({"credit": [credit("c1", 1.0)]})),
+            (liab_file(2), when(2), json.dumps({"credit": [credit("c1", 2.0), credit("c2")]}))]
+    wh = Warehouse(spark, scratch)
+    ST.run_liabilities(wh, listing(spark, docs))
+    TX.purge_import_id(wh, 2)
+    assert wh.read(ST.CREDIT, "account_id string").count() == 0
+    assert wh.read(ST.APR, "account_id string").count() == 0
+    assert wh.read(ST.CREDIT_HISTORY, "account_id string").count() == 0
+    assert rows(wh.read(TX.LEDGER_TABLE, TX.LEDGER_SCHEMA), "import_id") == [(1,)]
