@@ -40,7 +40,8 @@ def with_sequence(df: DataFrame, order: list[str], name: str,
         if len(head) <= local_limit:
             schema = df.schema.add(name, LongType(), False)
             rows = [tuple(r) + (start + i,) for i, r in enumerate(head)]
-            return spark.createDataFrame(rows, schema)
+            # At most local_limit rows of file metadata: safe to broadcast.
+            return F.broadcast(spark.createDataFrame(rows, schema))
     if not spark.sparkContext.getCheckpointDir():
         raise RuntimeError("with_sequence needs spark.checkpoint.dir to be set")
     mono = "_seq_mono"

@@ -65,3 +65,27 @@ def test_merge_plan_has_one_exchange_on_the_key_and_no_python(spark, data_dir):
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
     assert "ArrowEvalPython" not in plan
     assert plan.count("hashpartitioning(transaction_id") == 1
+
+
+def test_stream_result_does_not_depend_on_trigger_size(spark, data_dir, scratch):
+    """The listing arrives as three files in landing order, one per trigger."""
+    tables = f"{data_dir}/sf0.001"
+    listing = spark.read.parquet(f"{tables}/feed_files.parquet")
+    bounds = sorted(r.modified_at for r in listing.select("modified_at").distinct().collect())
+    cuts = [bounds[len(bounds) // 3], bounds[2 * len(bounds) // 3]]
+    folder = f"{scratch}/listing"
+    parts = [listing.where(F.col("modified_at") < cuts[0]),
+             listing.where((F.col("modified_at") >= cuts[0]) & (F.col("modified_at") < cuts[1])),
+             listing.where(F.col("modified_at") >= cuts[1])]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{folder}/part{i}")
+    from ledgerflow.store import Warehouse
+    records = spark.read.parquet(f"{tables}/txn_records.parquet")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    stream = spark.readStream.schema(ingest.LISTING_SCHEMA).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(folder)
+    ingest.ingest_transactions(stream, records, wh, f"{scratch}/ckpt")
+    assert wh.last_run() >= 3
+    problem = diff(TX.stored_current(wh), tables,
+                   reference_sql("current_transactions_in_landing_order"))
+    assert problem is None, problem
