@@ -98,7 +98,8 @@ def detect_streams(current: DataFrame, min_occurrences: int = 3, tolerance: floa
     the gaps between consecutive dates then come from a window over that
     bounded set.  A stream needs ``min_occurrences`` dates and a median gap in
     one of the known frequency bands, with ``regular_share`` of its gaps within
-    ``tolerance`` of that median.
+    ``tolerance`` of that median.  A stream is active when its next payment
+    would fall on or after the latest date in the data.
     """
     base = (current.where(F.col("date").isNotNull() & F.col("amount").isNotNull()
                           & F.col("account_id").isNotNull())
@@ -125,11 +126,11 @@ def detect_streams(current: DataFrame, min_occurrences: int = 3, tolerance: floa
     for name, lo, hi in FREQUENCY_DAYS:
         cond = F.col("median_gap").between(lo, hi)
         freq = F.when(cond, name) if freq is None else freq.when(cond, name)
-    as_of = current.agg(F.max("date").alias("_as_of"))
+    as_of = current.agg(F.max("date")).first()[0]
     streams = (stats.join(regular, key).withColumn("frequency", freq)
                .where((F.col("occurrences") >= min_occurrences) & F.col("frequency").isNotNull()
                       & (F.col("regular") >= regular_share))
-               .crossJoin(F.broadcast(as_of)))
+               .withColumn("_as_of", F.lit(as_of).cast("date")))
     return streams.select(
         F.substring(F.sha2(F.concat_ws("|", *key), 256), 1, 22).alias("stream_id"),
         *key, "frequency", "first_date", "last_date", "occurrences",

@@ -91,12 +91,9 @@ def iso_dates_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def as_of_import(load: TX.TransactionLoad, k: int | None = None) -> DataFrame:
     """The current table as it stood after import ``k`` (default: half the
     accepted files, rounded down, at least 1)."""
-    versions = load.versions
     if k is None:
-        bound = (load.ledger.agg(F.greatest(F.floor(F.count(F.lit(1)) / 2), F.lit(1)).alias("_k")))
-        versions = versions.crossJoin(F.broadcast(bound)).where(F.col("import_id") <= F.col("_k"))
-    else:
-        versions = versions.where(F.col("import_id") <= F.lit(k))
+        k = max(1, load.ledger.count() // 2)
+    versions = load.versions.where(F.col("import_id") <= F.lit(k))
     latest = versions.groupBy("transaction_id").agg(
         F.max_by(F.struct("account_id", "amount", "pending", "import_id"),
                  F.struct("import_id", "pos")).alias("_v"))
