@@ -59,8 +59,3 @@ def raw_array(text: Column | str, field: str | None = None) -> Column:
     if field is None:
         return F.from_json(_col(text), "array<string>")
     return F.from_json(_col(text), f"`{field}` array<string>")[field]
-
-
-def parse(text: Column | str, schema: str) -> Column:
-    """Typed parse of a JSON text with a DDL schema."""
-    return F.from_json(_col(text), schema)

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.sequence import with_sequence
 
-LEDGER_COLUMNS = ("import_id", "file_name", "feed", "description")
-
-
 def file_verdicts(files: DataFrame, bad_paths: DataFrame) -> DataFrame:
     """Add ``status`` to a per-file frame: 'unreadable', 'rejected' (a record
     breaks a rule) or 'accepted'.  ``bad_paths`` lists paths with a bad record.
@@ -38,10 +35,6 @@ def bad_paths_from(rows: DataFrame, problems: str = "problems") -> DataFrame:
                 .where("_any_bad").select("path"))
 
 
-def new_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Files whose name is not yet in the ledger (names compare exactly)."""
-    return files.join(ledger.select(F.col("file_name").alias("path")), "path", "left_anti")
-
 
 def register(accepted: DataFrame, order: list[str], description: Column,
              start: int | Column = 1) -> DataFrame:
@@ -54,8 +47,3 @@ def fetch_description(kind: str) -> Column:
     """'<kind> data for <bank> fetched at <yyyy-MM-dd HH:mm:ss>' from the name."""
     return F.format_string(f"{kind} data for %s fetched at %s", F.col("bank_name"),
                            F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss"))
-
-
-def next_import_id(ledger: DataFrame) -> Column:
-    """The first free import id after a stored ledger (1 for an empty one)."""
-    return F.coalesce(F.max("import_id"), F.lit(0)) + 1

@@ -4,7 +4,6 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from ledgerflow.functions.sequence import with_sequence
 from ledgerflow.operators import enrich as E

@@ -3,7 +3,6 @@ on small deliveries built by the tests."""
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from ledgerflow.plans import transactions as TX
 from ledgerflow.store import Warehouse
