@@ -26,6 +26,7 @@ from ledgerflow.operators.merge import with_successor
 from ledgerflow.schemas import COUNTERPARTY_FIELDS, TRANSACTION_COLUMNS
 from ledgerflow.session import use_job_settings
 from ledgerflow.sources.landing import feed_listing, feed_pattern
+from ledgerflow.store import bucket_of
 from ledgerflow.tables import read_table
 
 FEED = "transactions"
@@ -290,13 +291,19 @@ def stored_ledger_state(warehouse) -> tuple[DataFrame, int]:
     return ledger, (top or 0) + 1
 
 
+CURRENT_BUCKETS = 64
+
+
 def merge_batch(batch: TransactionLoad, stored_current: DataFrame,
-                stored_cp: DataFrame) -> dict[str, DataFrame]:
+                stored_cp: DataFrame, buckets: int = CURRENT_BUCKETS) -> dict[str, DataFrame]:
     """Merge a planned batch into stored current rows and counterparties.
 
     Only keys the batch touches are reshuffled against the stored table: a
     stored row whose key reappears is archived under the first batch import
     that carries the key, its counterparties with it; the rest pass through.
+    The current tables come back restricted to the hash buckets the batch
+    touches (column ``bucket``); ``stored_current`` and ``stored_cp`` need only
+    hold those buckets.
     """
     first_new = (batch.versions.groupBy("transaction_id")
                  .agg(F.min(F.struct("import_id", "pos")).alias("_f"))
@@ -304,7 +311,8 @@ def merge_batch(batch: TransactionLoad, stored_current: DataFrame,
     superseded = stored_current.join(first_new, "transaction_id")
     kept = stored_current.join(first_new, "transaction_id", "left_anti")
     batch_current = (batch.versions.where(F.col("next_import_id").isNull())
-                     .select(*TRANSACTION_COLUMNS, F.col("import_id").alias("file_import_id"), "pos"))
+                     .select(*TRANSACTION_COLUMNS, F.col("import_id").alias("file_import_id"), "pos",
+                             bucket_of("transaction_id", buckets).alias("bucket")))
     archived = superseded.select(*TRANSACTION_COLUMNS, F.col("replaced_by").alias("file_import_id"),
                                  F.col("file_import_id").alias("written_import_id"),
                                  F.col("pos").alias("written_pos"))
@@ -315,38 +323,46 @@ def merge_batch(batch: TransactionLoad, stored_current: DataFrame,
                                 F.col("file_import_id").alias("written_import_id"),
                                 F.col("pos").alias("written_pos"), "cp_pos",
                                 F.col("replaced_by").alias("file_import_id"))
+    batch_cp = batch.counterparties_current.withColumn("bucket", bucket_of("transaction_id", buckets))
     return {
-        CURRENT_TABLE: kept.unionByName(batch_current),
+        CURRENT_TABLE: kept.select(*batch_current.columns).unionByName(batch_current),
         CP_TABLE: stored_cp.join(first_new, "transaction_id", "left_anti")
-                           .unionByName(batch.counterparties_current),
+                           .select(*batch_cp.columns).unionByName(batch_cp),
         HISTORY_TABLE: batch.history.unionByName(archived),
         CP_HISTORY_TABLE: batch.counterparties_history.unionByName(cp_archived),
     }
 
 
 def run_load(warehouse, listing: DataFrame, records: DataFrame | None,
-             order: list[str] | None = None) -> int:
+             order: list[str] | None = None, buckets: int = CURRENT_BUCKETS) -> int:
     """Load every transaction file of ``listing`` not yet in the stored ledger
     and publish the changed tables together; returns the run number.
 
     Files already registered are skipped by name, so offering the same files
     again changes nothing.  Rejected files are recorded but not registered, so
-    the next run tries them again.
+    the next run tries them again.  The current tables are kept in ``buckets``
+    hash buckets of transaction_id, and a run reads and rewrites only the
+    buckets its batch touches.
     """
     ledger, start = stored_ledger_state(warehouse)
     batch = load_transactions(listing, records, order=order, start=start,
                               known_files=ledger.select(F.col("file_name").alias("path")))
+    touched = [r[0] for r in batch.versions
+               .select(bucket_of("transaction_id", buckets).alias("b")).distinct().collect()]
     current_schema = (batch.versions.select(*TRANSACTION_COLUMNS,
-                                            F.col("import_id").alias("file_import_id"), "pos").schema)
-    stored_current = warehouse.read(CURRENT_TABLE, current_schema)
-    stored_cp = warehouse.read(CP_TABLE, batch.counterparties_current.schema)
-    tables = merge_batch(batch, stored_current, stored_cp)
+                                            F.col("import_id").alias("file_import_id"), "pos",
+                                            F.lit(0).alias("bucket")).schema)
+    in_touched = F.col("bucket").isin(touched)
+    stored_cur = warehouse.read(CURRENT_TABLE, current_schema).where(in_touched)
+    cp_schema = batch.counterparties_current.withColumn("bucket", F.lit(0)).schema
+    stored_cp = warehouse.read(CP_TABLE, cp_schema).where(in_touched)
+    tables = merge_batch(batch, stored_cur, stored_cp, buckets)
     registered = batch.register.select("import_id", "file_name", F.lit(FEED).alias("feed"),
                                        "description")
     rejects = batch.rejected.select("path", F.lit(FEED).alias("feed"), "reason")
     return warehouse.publish({
-        CURRENT_TABLE: (tables[CURRENT_TABLE], "replace"),
-        CP_TABLE: (tables[CP_TABLE], "replace"),
+        CURRENT_TABLE: (tables[CURRENT_TABLE], "buckets", touched),
+        CP_TABLE: (tables[CP_TABLE], "buckets", touched),
         HISTORY_TABLE: (tables[HISTORY_TABLE], "append"),
         CP_HISTORY_TABLE: (tables[CP_HISTORY_TABLE], "append"),
         LEDGER_TABLE: (registered, "append"),
@@ -357,7 +373,7 @@ def run_load(warehouse, listing: DataFrame, records: DataFrame | None,
 def stored_current(warehouse) -> DataFrame:
     """The published current transactions table, in table columns."""
     df = warehouse.read(CURRENT_TABLE, "transaction_id string")
-    return df.select(*[c for c in df.columns if c != "pos"])
+    return df.select(*[c for c in df.columns if c not in ("pos", "bucket")])
 
 
 # Tables whose rows carry the import id that wrote (or archived) them.

@@ -3,25 +3,35 @@
 Parquet has no multi-table transactions, so a load writes every changed table
 into run-numbered folders first and then appends one manifest file naming the
 run and its tables.  Readers see only runs named by the manifest, so a load
-that fails half-way leaves nothing visible.  Tables are replaced or appended
-per run:
+that fails half-way leaves nothing visible.  A run writes a table in one of
+three ways:
 
-* ``replace`` tables (current state): a run writes the whole table; readers
-  take the latest published run of that table;
-* ``append`` tables (history, ledger, balances): a run writes only new rows;
-  readers take every published run since the table was last written whole,
-  and partition pruning skips the rest.
+* ``replace``: the whole table; readers take this run as the new base;
+* ``append``: new rows only (history, ledger, balances); readers take every
+  published run since the table was last written whole;
+* ``buckets``: only some hash buckets of a table kept in a ``bucket`` column
+  (current tables, bucketed by a hash of their key); readers take, for each
+  bucket, the latest run that wrote it.  A small batch then rewrites only the
+  buckets it touches instead of the whole current table.
 
-One writer at a time is assumed.
+Partition pruning on the ``run`` and ``bucket`` folders keeps readers to the
+files they need.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MANIFEST = "_manifest"
+MODES = ("replace", "append", "buckets")
+
+
+def bucket_of(key: Column | str, buckets: int) -> Column:
+    """The hash bucket (0 .. buckets-1) of a key column."""
+    col = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
 class Warehouse:
@@ -31,42 +41,72 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _manifest(self) -> list[tuple[int, str, str]]:
+    def _manifest(self) -> list[tuple[int, str, str, list[int] | None]]:
         try:
             rows = self.spark.read.parquet(f"{self.root}/{MANIFEST}").collect()
         except Exception as err:  # no manifest yet: an empty warehouse
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        return sorted((r["run"], r["table"], r["mode"]) for r in rows)
+        return sorted((r["run"], r["table"], r["mode"], r["buckets"]) for r in rows)
 
     def tables(self) -> set[str]:
         """Names of the published tables."""
-        return {t for _, t, _ in self._manifest()}
+        return {t for _, t, _, _ in self._manifest()}
 
     def last_run(self) -> int:
-        runs = [r for r, _, _ in self._manifest()]
+        runs = [r for r, _, _, _ in self._manifest()]
         return max(runs) if runs else 0
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:
         """The published content of ``table`` (empty with ``schema`` if none)."""
-        entries = [(r, m) for r, t, m in self._manifest() if t == table]
+        entries = [(r, m, b) for r, t, m, b in self._manifest() if t == table]
         if not entries:
             return self.spark.createDataFrame([], schema)
-        # The content is the last full write and every append after it.
-        base = max((i for i, (_, m) in enumerate(entries) if m == "replace"), default=0)
-        runs = [r for r, _ in entries[base:]]
-        df = self.spark.read.parquet(f"{self.root}/{table}")
-        return df.where(F.col("run").isin(runs)).drop("run")
-
-    def publish(self, tables: dict[str, tuple[DataFrame, str]]) -> int:
-        """Write each ``name: (frame, mode)`` under a new run, then publish."""
+        base = max((i for i, (_, m, _) in enumerate(entries) if m == "replace"), default=None)
+        latest: dict[int, int] = {}
+        appended: list[int] = []
+        for run, mode, buckets in entries[(base or 0):]:
+            if mode == "append":
+                appended.append(run)
+            elif mode == "buckets":
+                latest.update({b: run for b in buckets})
+        run, bucket = F.col("run"), F.col("bucket")
+        parts: list[Column] = []
+        if base is not None:
+            base_run = entries[base][0]
+            keep = run == base_run
+            parts.append(keep & ~bucket.isin(list(latest)) if latest else keep)
+        for r in sorted(set(latest.values())):
+            parts.append((run == r) & bucket.isin([b for b, w in latest.items() if w == r]))
+        if appended:
+            parts.append(run.isin(appended))
+        cond = parts[0]
+        for p in parts[1:]:
+            cond = cond | p
+        try:
+            stored = self.spark.read.parquet(f"{self.root}/{table}")
+        except Exception as err:  # every run wrote zero rows: nothing to infer a schema from
+            if "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return self.spark.createDataFrame([], schema)
+            raise
+        return stored.where(cond).drop("run")
+
+    def publish(self, tables: dict[str, tuple]) -> int:
+        """Write each ``name: (frame, mode)`` or ``name: (frame, "buckets",
+        [bucket, ...])`` under a new run, then publish them together."""
         run = self.last_run() + 1
-        for name, (df, mode) in tables.items():
-            if mode not in ("replace", "append"):
+        entries = []
+        for name, spec in tables.items():
+            df, mode = spec[0], spec[1]
+            if mode not in MODES:
                 raise ValueError(f"unknown mode {mode}")
-            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/run={run}")
-        entries = [(name, mode) for name, (_, mode) in tables.items()]
-        (self.spark.createDataFrame(entries, "table string, mode string")
+            buckets = sorted(int(b) for b in spec[2]) if mode == "buckets" else None
+            writer = df.write.mode("errorifexists")
+            if "bucket" in df.columns:
+                writer = writer.partitionBy("bucket")
+            writer.parquet(f"{self.root}/{name}/run={run}")
+            entries.append((name, mode, buckets))
+        (self.spark.createDataFrame(entries, "table string, mode string, buckets array<int>")
          .coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{MANIFEST}/run={run}"))
         return run
