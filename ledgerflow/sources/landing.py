@@ -15,6 +15,8 @@ everything between the feed prefix and the stamp, underscores included.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,7 +126,6 @@ def read_landing_dir(spark: SparkSession, root: str, glob: str = "*.json") -> Da
 
 
 def _escape_root(root: str) -> str:
-    import re
     return re.escape(root.rstrip("/").split("://", 1)[-1])
 
 
