@@ -62,6 +62,12 @@ class TransactionLoad:
         flat = accepted_recs.select(*T.flat_columns(), "path", "pos", "import_id", "counterparties")
         return with_successor(drop_copies(flat), ["transaction_id"], ["import_id", "pos"])
 
+    def materialize(self) -> "TransactionLoad":
+        """Compute the versions once into the shared checkpoint folder, so the
+        several tables written from them do not each recompute the load."""
+        self.versions = self.versions.checkpoint()
+        return self
+
     @property
     def current(self) -> DataFrame:
         """One row per transaction_id: its latest accepted record."""
@@ -291,6 +297,10 @@ def stored_ledger_state(warehouse) -> tuple[DataFrame, int]:
     return ledger, (top or 0) + 1
 
 
+# Hash buckets of the current transaction tables.  A run rewrites whole
+# buckets and one task writes each, so size this so that a bucket of the
+# current table stays around a gigabyte (thousands of buckets for very large
+# tables).
 CURRENT_BUCKETS = 64
 
 
@@ -347,7 +357,11 @@ def run_load(warehouse, listing: DataFrame, records: DataFrame | None,
     ledger, start = stored_ledger_state(warehouse)
     batch = load_transactions(listing, records, order=order, start=start,
                               known_files=ledger.select(F.col("file_name").alias("path")))
-    touched = [r[0] for r in batch.versions
+    batch.materialize()
+    # Buckets of every new record (rejected files included): a superset of the
+    # buckets the merge changes, found from one column without planning the
+    # merge twice.  At most ``buckets`` values reach the driver.
+    touched = [r[0] for r in batch.records.where(F.col("transaction_id").isNotNull())
                .select(bucket_of("transaction_id", buckets).alias("b")).distinct().collect()]
     current_schema = (batch.versions.select(*TRANSACTION_COLUMNS,
                                             F.col("import_id").alias("file_import_id"), "pos",

@@ -102,9 +102,12 @@ class Warehouse:
             if mode not in MODES:
                 raise ValueError(f"unknown mode {mode}")
             buckets = sorted(int(b) for b in spec[2]) if mode == "buckets" else None
-            writer = df.write.mode("errorifexists")
             if "bucket" in df.columns:
-                writer = writer.partitionBy("bucket")
+                # One task per bucket writes one file per bucket, instead of
+                # every task writing a small file into every bucket.
+                writer = df.repartition("bucket").write.mode("errorifexists").partitionBy("bucket")
+            else:
+                writer = df.write.mode("errorifexists")
             writer.parquet(f"{self.root}/{name}/run={run}")
             entries.append((name, mode, buckets))
         (self.spark.createDataFrame(entries, "table string, mode string, buckets array<int>")
