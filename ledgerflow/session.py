@@ -41,10 +41,17 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
 
 
 def use_job_settings(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs depend on to an existing session."""
+    """Apply the runtime settings the jobs depend on to an existing session.
+
+    The checkpoint folder is taken from the session's ``spark.checkpoint.dir``
+    when the context has none yet; no folder is invented here.
+    """
     for key, value in JOB_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(named)
     return spark
 
 
