@@ -47,13 +47,16 @@ def classify_files(files: DataFrame, bad: Column) -> DataFrame:
 
 
 def register_accepted(classified: DataFrame, kind: str, order: list[str] | None = None,
-                      start: int | Column = 1) -> DataFrame:
+                      start: int | Column = 1, ids: DataFrame | None = None) -> DataFrame:
     """Import ids for accepted files in ``order``; returns the accepted rows
-    (body included) with ``import_id`` and ``description``."""
+    (body included) with ``import_id`` and ``description``.  With ``ids``
+    (``path``, ``import_id``, ``description``) the ids were assigned by the
+    caller, as when several feeds share one ledger."""
     order = order or FETCH_ORDER
     accepted = classified.where(F.col("status") == "accepted")
-    keys = accepted.select("path", "stamp", "modified_at", "bank_name", "fetched_at")
-    ids = L.register(keys, order, L.fetch_description(kind), start)
+    if ids is None:
+        keys = accepted.select("path", "stamp", "modified_at", "bank_name", "fetched_at")
+        ids = L.register(keys, order, L.fetch_description(kind), start)
     return accepted.join(ids.select("path", "import_id", "description"), "path")
 
 

@@ -126,10 +126,11 @@ class LiabilityLoad:
 
 
 def load_liabilities(listing: DataFrame, order: list[str] | None = None,
-                     start: int | Column = 1) -> LiabilityLoad:
-    """Plan a load of every liabilities file of ``listing``."""
+                     start: int | Column = 1, ids: DataFrame | None = None) -> LiabilityLoad:
+    """Plan a load of every liabilities file of ``listing`` (with ``ids``,
+    import ids assigned by the caller)."""
     files = D.classify_files(D.feed_listing(listing, FEED), document_bad())
-    accepted = D.register_accepted(files, "Liabilities", order, start)
+    accepted = D.register_accepted(files, "Liabilities", order, start, ids)
     rows = credit_rows(accepted, ["path", "import_id"])
     versions = with_successor(rows, ["account_id"], ["import_id", "pos"])
     return LiabilityLoad(files=files.drop("body"), ledger=accepted.drop("body"), versions=versions)

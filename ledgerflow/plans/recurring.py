@@ -140,10 +140,11 @@ class RecurringLoad:
 
 
 def load_recurring(listing: DataFrame, order: list[str] | None = None,
-                   start: int | Column = 1) -> RecurringLoad:
-    """Plan a load of every recurring file of ``listing``."""
+                   start: int | Column = 1, ids: DataFrame | None = None) -> RecurringLoad:
+    """Plan a load of every recurring file of ``listing`` (with ``ids``,
+    import ids assigned by the caller)."""
     files = D.classify_files(D.feed_listing(listing, FEED), document_bad())
-    accepted = D.register_accepted(files, "Transactions", order, start)
+    accepted = D.register_accepted(files, "Transactions", order, start, ids)
     return RecurringLoad(files=files.drop("body"), ledger=accepted.drop("body"),
                          occurrences=stream_rows(accepted, ["path", "import_id"]))
 

@@ -54,12 +54,10 @@ def _reject_rows(files: DataFrame, feed: str) -> DataFrame:
         F.when(F.col("status") == "unreadable", "unreadable").otherwise("bad_record").alias("reason"))
 
 
-def run_liabilities(warehouse: Warehouse, listing: DataFrame) -> int:
-    """Load new liabilities files: latest credit element per account is
-    current, superseded rows and their APR tiers are archived under the
-    import that replaced them."""
-    known, start = _known(warehouse)
-    batch = LI.load_liabilities(_unseen(listing, known), start=start)
+def liabilities_tables(warehouse: Warehouse, batch: LI.LiabilityLoad) -> dict[str, tuple]:
+    """The tables a planned liabilities batch changes: latest credit element
+    per account is current, superseded rows and their APR tiers are archived
+    under the import that replaced them."""
     cur_cols = [*LI.CREDIT_COLUMNS, "file_import_id", "pos"]
     batch_current = (batch.versions.where(F.col("next_import_id").isNull())
                      .select(*LI.CREDIT_COLUMNS, F.col("import_id").alias("file_import_id"), "pos"))
@@ -76,23 +74,29 @@ def run_liabilities(warehouse: Warehouse, listing: DataFrame) -> int:
                                     F.col("pos").alias("written_pos"), "apr_pos",
                                     F.col("replaced_by").alias("file_import_id"))
     touched = batch.versions.select("account_id").distinct()
-    return warehouse.publish({
+    return {
         CREDIT: (kept.select(*cur_cols).unionByName(batch_current), "replace"),
         APR: (stored_aprs.join(touched, "account_id", "left_anti").unionByName(batch.aprs_current),
               "replace"),
         CREDIT_HISTORY: (batch.history.unionByName(archived), "append"),
         APR_HISTORY: (batch.aprs_history.unionByName(aprs_archived), "append"),
-        TX.LEDGER_TABLE: (_ledger_rows(batch.ledger, LI.FEED), "append"),
-        TX.REJECTS_TABLE: (_reject_rows(batch.files, LI.FEED), "append"),
-    })
+    }
 
 
-def run_recurring(warehouse: Warehouse, listing: DataFrame) -> int:
-    """Load new recurring files: insert streams not stored in their
+def run_liabilities(warehouse: Warehouse, listing: DataFrame) -> int:
+    """Load new liabilities files and publish the changed tables."""
+    known, start = _known(warehouse)
+    batch = LI.load_liabilities(_unseen(listing, known), start=start)
+    tables = liabilities_tables(warehouse, batch)
+    tables[TX.LEDGER_TABLE] = (_ledger_rows(batch.ledger, LI.FEED), "append")
+    tables[TX.REJECTS_TABLE] = (_reject_rows(batch.files, LI.FEED), "append")
+    return warehouse.publish(tables)
+
+
+def recurring_tables(warehouse: Warehouse, batch: RC.RecurringLoad) -> dict[str, tuple]:
+    """The rows a planned recurring batch adds: streams not stored in their
     direction, and members only for those streams and only for transaction
     ids not yet claimed in that direction."""
-    known, start = _known(warehouse)
-    batch = RC.load_recurring(_unseen(listing, known), start=start)
     stored_streams = warehouse.read(STREAMS, batch.stream_table.schema)
     stored_members = warehouse.read(MEMBERS, batch.members.schema)
     new_occurrences = batch.occurrences.join(stored_streams.select("direction", "stream_id"),
@@ -100,12 +104,17 @@ def run_recurring(warehouse: Warehouse, listing: DataFrame) -> int:
     fresh = RC.RecurringLoad(files=batch.files, ledger=batch.ledger, occurrences=new_occurrences)
     new_members = fresh.members.join(stored_members.select("direction", "transaction_id"),
                                      ["direction", "transaction_id"], "left_anti")
-    return warehouse.publish({
-        STREAMS: (fresh.stream_table, "append"),
-        MEMBERS: (new_members, "append"),
-        TX.LEDGER_TABLE: (_ledger_rows(batch.ledger, RC.FEED), "append"),
-        TX.REJECTS_TABLE: (_reject_rows(batch.files, RC.FEED), "append"),
-    })
+    return {STREAMS: (fresh.stream_table, "append"), MEMBERS: (new_members, "append")}
+
+
+def run_recurring(warehouse: Warehouse, listing: DataFrame) -> int:
+    """Load new recurring files and publish the added rows."""
+    known, start = _known(warehouse)
+    batch = RC.load_recurring(_unseen(listing, known), start=start)
+    tables = recurring_tables(warehouse, batch)
+    tables[TX.LEDGER_TABLE] = (_ledger_rows(batch.ledger, RC.FEED), "append")
+    tables[TX.REJECTS_TABLE] = (_reject_rows(batch.files, RC.FEED), "append")
+    return warehouse.publish(tables)
 
 
 def run_accounts(warehouse: Warehouse, listing: DataFrame) -> int:

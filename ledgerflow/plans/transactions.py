@@ -343,20 +343,10 @@ def merge_batch(batch: TransactionLoad, stored_current: DataFrame,
     }
 
 
-def run_load(warehouse, listing: DataFrame, records: DataFrame | None,
-             order: list[str] | None = None, buckets: int = CURRENT_BUCKETS) -> int:
-    """Load every transaction file of ``listing`` not yet in the stored ledger
-    and publish the changed tables together; returns the run number.
-
-    Files already registered are skipped by name, so offering the same files
-    again changes nothing.  Rejected files are recorded but not registered, so
-    the next run tries them again.  The current tables are kept in ``buckets``
-    hash buckets of transaction_id, and a run reads and rewrites only the
-    buckets its batch touches.
-    """
-    ledger, start = stored_ledger_state(warehouse)
-    batch = load_transactions(listing, records, order=order, start=start,
-                              known_files=ledger.select(F.col("file_name").alias("path")))
+def stored_tables(warehouse, batch: TransactionLoad,
+                  buckets: int = CURRENT_BUCKETS) -> dict[str, tuple]:
+    """The tables a planned batch changes, ready to publish: the touched
+    buckets of the current tables and the history rows to append."""
     batch.materialize()
     # Buckets of every new record (rejected files included): a superset of the
     # buckets the merge changes, found from one column without planning the
@@ -371,17 +361,34 @@ def run_load(warehouse, listing: DataFrame, records: DataFrame | None,
     cp_schema = batch.counterparties_current.withColumn("bucket", F.lit(0)).schema
     stored_cp = warehouse.read(CP_TABLE, cp_schema).where(in_touched)
     tables = merge_batch(batch, stored_cur, stored_cp, buckets)
-    registered = batch.register.select("import_id", "file_name", F.lit(FEED).alias("feed"),
-                                       "description")
-    rejects = batch.rejected.select("path", F.lit(FEED).alias("feed"), "reason")
-    return warehouse.publish({
+    return {
         CURRENT_TABLE: (tables[CURRENT_TABLE], "buckets", touched),
         CP_TABLE: (tables[CP_TABLE], "buckets", touched),
         HISTORY_TABLE: (tables[HISTORY_TABLE], "append"),
         CP_HISTORY_TABLE: (tables[CP_HISTORY_TABLE], "append"),
-        LEDGER_TABLE: (registered, "append"),
-        REJECTS_TABLE: (rejects, "append"),
-    })
+    }
+
+
+def run_load(warehouse, listing: DataFrame, records: DataFrame | None,
+             order: list[str] | None = None, buckets: int = CURRENT_BUCKETS) -> int:
+    """Load every transaction file of ``listing`` not yet in the stored ledger
+    and publish the changed tables together; returns the run number.
+
+    Files already registered are skipped by name, so offering the same files
+    again changes nothing.  Rejected files are recorded but not registered, so
+    the next run tries them again.  The current tables are kept in ``buckets``
+    hash buckets of transaction_id, and a run reads and rewrites only the
+    buckets its batch touches.
+    """
+    ledger, start = stored_ledger_state(warehouse)
+    batch = load_transactions(listing, records, order=order, start=start,
+                              known_files=ledger.select(F.col("file_name").alias("path")))
+    tables = stored_tables(warehouse, batch, buckets)
+    tables[LEDGER_TABLE] = (batch.register.select("import_id", "file_name", F.lit(FEED).alias("feed"),
+                                                  "description"), "append")
+    tables[REJECTS_TABLE] = (batch.rejected.select("path", F.lit(FEED).alias("feed"), "reason"),
+                             "append")
+    return warehouse.publish(tables)
 
 
 def stored_current(warehouse) -> DataFrame:

@@ -22,6 +22,7 @@ from ledgerflow.operators import documents as D
 from ledgerflow.operators import ledger as L
 from ledgerflow.plans import liabilities as LI
 from ledgerflow.plans import recurring as RC
+from ledgerflow.plans import stored as ST
 from ledgerflow.plans import transactions as TX
 from ledgerflow.session import new_scratch_dir, use_job_settings
 from ledgerflow.store import Warehouse
@@ -79,37 +80,47 @@ def feed_verdicts(listing: DataFrame, records: DataFrame | None) -> DataFrame:
     return tx.select(*cols).unionByName(li.select(*cols)).unionByName(rc.select(*cols))
 
 
-def register_feeds(warehouse: Warehouse, listing: DataFrame, records: DataFrame | None) -> int:
+def load_feeds(warehouse: Warehouse, listing: DataFrame, records: DataFrame | None) -> int:
     """Register every newly accepted file of the three feeds in the shared
-    ledger, in landing order, and record the rejected ones."""
+    ledger, in landing order, load each feed's tables with those import ids,
+    record the rejected files, and publish it all as one run."""
     ledger, start = TX.stored_ledger_state(warehouse)
-    verdicts = feed_verdicts(listing, records).join(
-        ledger.select(F.col("file_name").alias("path")), "path", "left_anti")
+    fresh = listing.join(ledger.select(F.col("file_name").alias("path")), "path", "left_anti")
+    verdicts = feed_verdicts(fresh, records)
     accepted = verdicts.where(F.col("status") == "accepted")
     description = F.format_string("%s data for %s fetched at %s", F.initcap(F.replace(
         F.col("feed"), F.lit("_"), F.lit(" "))), F.col("bank_name"),
         F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss"))
     registered = L.register(accepted, TX.LANDING_ORDER, description, start)
+    ids = registered.select("path", "import_id", "description")
+
+    tx = TX.load_transactions(fresh, records, order=TX.LANDING_ORDER)
+    tx.ledger = registered.where(F.col("feed") == TX.FEED).select(
+        "path", "bank_name", "stamp", "fetched_at", "modified_at", "import_id", "description")
+    tables = TX.stored_tables(warehouse, tx)
+    tables.update(ST.liabilities_tables(warehouse, LI.load_liabilities(fresh, ids=ids)))
+    tables.update(ST.recurring_tables(warehouse, RC.load_recurring(fresh, ids=ids)))
     rejects = verdicts.where(F.col("status") != "accepted").select(
-        "path", "feed", F.col("status").alias("reason"))
-    return warehouse.publish({
-        TX.LEDGER_TABLE: (registered.select("import_id", F.col("path").alias("file_name"), "feed",
-                                            "description"), "append"),
-        TX.REJECTS_TABLE: (rejects, "append"),
-    })
+        "path", "feed", F.when(F.col("status") == "unreadable", "unreadable")
+                         .otherwise("bad_record").alias("reason"))
+    tables[TX.LEDGER_TABLE] = (registered.select("import_id", F.col("path").alias("file_name"),
+                                                 "feed", "description"), "append")
+    tables[TX.REJECTS_TABLE] = (rejects, "append")
+    return warehouse.publish(tables)
 
 
 def all_feeds_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
                      restarts: int = 1) -> DataFrame:
     """Register landed transaction, liabilities and recurring files as they
-    arrive, across a stop and restart; returns the ledger."""
+    arrive and keep each feed's tables, across a stop and restart; returns
+    the ledger."""
     use_job_settings(spark)
     root = root or new_scratch_dir(spark, "feeds")
     warehouse = Warehouse(spark, f"{root}/warehouse")
     records = read_table(spark, tables_dir, "txn_records")
 
     def register(batch: DataFrame, epoch_id: int) -> None:
-        register_feeds(warehouse, batch, records)
+        load_feeds(warehouse, batch, records)
 
     for _ in range(1 + restarts):
         query = (listing_stream(spark, tables_dir).writeStream.foreachBatch(register)

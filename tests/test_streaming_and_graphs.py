@@ -24,10 +24,26 @@ def test_stream_with_restart_equals_landing_order_batch(spark, data_dir, scratch
 
 
 def test_all_feeds_ledger_registers_each_file_once(spark, data_dir, scratch):
-    out = ingest.all_feeds_stream(spark, f"{data_dir}/sf0.001", root=scratch, restarts=1).collect()
+    from ledgerflow.plans import liabilities as LI
+    from ledgerflow.plans import recurring as RC
+    from ledgerflow.plans import stored as ST
+    from ledgerflow.store import Warehouse
+    tables = f"{data_dir}/sf0.001"
+    out = ingest.all_feeds_stream(spark, tables, root=scratch, restarts=1).collect()
     assert len(out) == len({r.file_name for r in out})
     assert sorted(r.import_id for r in out) == list(range(1, len(out) + 1))
     assert {r.feed for r in out} <= {"transactions", "liabilities", "recurring_transactions"}
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    listing = spark.read.parquet(f"{tables}/feed_files.parquet")
+    ids = {r.import_id: r.feed for r in out}
+    credit = wh.read(ST.CREDIT, "account_id string").collect()
+    assert {r.account_id for r in credit} == {
+        r.account_id for r in LI.load_liabilities(listing).current.collect()}
+    assert all(ids[r.file_import_id] == "liabilities" for r in credit)
+    streams = wh.read(ST.STREAMS, "stream_id string").collect()
+    assert {(r.direction, r.stream_id) for r in streams} == {
+        (r.direction, r.stream_id) for r in RC.load_recurring(listing).stream_table.collect()}
+    assert all(ids[r.file_import_id] == "recurring_transactions" for r in streams)
 
 
 def walk(parents):
