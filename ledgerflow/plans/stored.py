@@ -58,6 +58,8 @@ def liabilities_tables(warehouse: Warehouse, batch: LI.LiabilityLoad) -> dict[st
     """The tables a planned liabilities batch changes: latest credit element
     per account is current, superseded rows and their APR tiers are archived
     under the import that replaced them."""
+    # Four tables come from the versions: compute them once.
+    batch.versions = batch.versions.checkpoint()
     cur_cols = [*LI.CREDIT_COLUMNS, "file_import_id", "pos"]
     batch_current = (batch.versions.where(F.col("next_import_id").isNull())
                      .select(*LI.CREDIT_COLUMNS, F.col("import_id").alias("file_import_id"), "pos"))
