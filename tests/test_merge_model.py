@@ -55,3 +55,40 @@ def test_load_matches_sequential_model(spark, batches):
                   for r in load.history.collect())
     ledger = [r.file_name for r in load.register.orderBy("import_id").collect()]
     assert (cur, hist, ledger) == sequential_model(deliveries)
+
+
+def recurring_model(files):
+    """files: [{direction: [(stream_id, [member ids])]}] in fetch order."""
+    streams, members = {}, {}
+    for import_id, doc in enumerate(files, start=1):
+        for direction in ("inflow", "outflow"):
+            for sid, ids in doc[direction]:
+                if (direction, sid) in streams:
+                    continue
+                streams[(direction, sid)] = import_id
+                for tid in ids:
+                    members.setdefault((direction, tid), (sid, import_id))
+    return (sorted((d, s, i) for (d, s), i in streams.items()),
+            sorted((d, t, s, i) for (d, t), (s, i) in members.items()))
+
+
+stream_spec = st.tuples(st.sampled_from(["s1", "s2", "s3"]),
+                        st.lists(st.sampled_from(["t1", "t2", "t3", "t4"]), max_size=3))
+recurring_doc = st.fixed_dictionaries({"inflow": st.lists(stream_spec, max_size=3),
+                                       "outflow": st.lists(stream_spec, max_size=2)})
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(recurring_doc, min_size=1, max_size=4))
+def test_recurring_load_matches_sequential_model(spark, files):
+    import json
+    from ledgerflow.plans import recurring as RC
+    from tests.test_document_feeds import rec_file, stream
+    docs = [(rec_file(i + 1), when(i + 1), json.dumps({
+        "inflow_streams": [stream(s, ids) for s, ids in f["inflow"]],
+        "outflow_streams": [stream(s, ids) for s, ids in f["outflow"]]})) for i, f in enumerate(files)]
+    load = RC.load_recurring(listing(spark, docs))
+    got_streams = sorted((r.direction, r.stream_id, r.file_import_id) for r in load.stream_table.collect())
+    got_members = sorted((r.direction, r.transaction_id, r.stream_id, r.file_import_id)
+                         for r in load.members.collect())
+    assert (got_streams, got_members) == recurring_model(files)
