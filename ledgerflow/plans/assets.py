@@ -97,9 +97,15 @@ class AssetRows:
     balances: DataFrame
 
 
-def explode_reports(docs: DataFrame, keep: list[str]) -> AssetRows:
+def explode_reports(docs: DataFrame, keep: list[str], share=None) -> AssetRows:
     """Typed rows of every level of each document; ``keep`` columns (such as
-    path and stamp) are carried to every level."""
+    path and stamp) are carried to every level.
+
+    ``share``, when given, is applied to the item and account levels, from
+    which several tables are derived; a job writing all of them passes a
+    checkpoint so the documents are parsed once rather than once per table.
+    """
+    share = share or (lambda df: df)
     r = F.from_json(raw_field("body", "report"), REPORT_DDL)
     reports = docs.select(*keep, r["asset_report_id"].alias("asset_report_id"),
                           r["client_report_id"].alias("client_report_id"),
@@ -114,6 +120,7 @@ def explode_reports(docs: DataFrame, keep: list[str]) -> AssetRows:
                       i["institution_id"].alias("institution_id"),
                       utc_wall_time(i["date_last_updated"]).alias("date_last_updated"),
                       i["accounts"].alias("_accounts"))
+    items = share(items)
     carry_i = carry + ["item_pos", "item_id"]
     ac = D.explode_elements(items, F.col("_accounts"), "account_pos", "_a", carry_i)
     a = F.from_json("_a", ACCOUNT_DDL)
@@ -131,6 +138,7 @@ def explode_reports(docs: DataFrame, keep: list[str]) -> AssetRows:
                          whole_number(a["days_available"]).alias("days_available"),
                          a["transactions"].alias("_transactions"),
                          a["historical_balances"].alias("_history"))
+    accounts = share(accounts)
     carry_a = carry + ["item_pos", "account_pos"]
     tx = D.explode_elements(accounts, F.col("_transactions"), "tx_pos", "_t", carry_a)
     t = F.from_json("_t", TX_DDL)
@@ -187,11 +195,13 @@ class AssetLoad:
         return self.rows.balances.select(*BALANCE_COLUMNS)
 
 
-def load_assets(listing: DataFrame) -> AssetLoad:
-    """Plan a load of every asset-report file of ``listing``."""
+def load_assets(listing: DataFrame, share=None) -> AssetLoad:
+    """Plan a load of every asset-report file of ``listing`` (``share`` as in
+    ``explode_reports``)."""
     files = D.classify_files(D.feed_listing(listing, FEED), document_bad())
     accepted = files.where(F.col("status") == "accepted")
-    return AssetLoad(files=files.drop("body"), rows=explode_reports(accepted, ["path", "stamp"]))
+    return AssetLoad(files=files.drop("body"),
+                     rows=explode_reports(accepted, ["path", "stamp"], share))
 
 
 def _load(spark: SparkSession, tables_dir: str) -> AssetLoad:

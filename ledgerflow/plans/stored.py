@@ -143,7 +143,8 @@ def run_assets(warehouse: Warehouse, listing: DataFrame) -> int:
     known, start = _known(warehouse)
     recorded = warehouse.read("asset_report", "file_path string").select(F.col("file_path").alias("path"))
     fresh = _unseen(_unseen(listing, known), recorded)
-    batch = AS.load_assets(fresh)
+    # Five tables derive from the item and account levels: compute them once.
+    batch = AS.load_assets(fresh, share=lambda df: df.checkpoint())
     accepted = batch.files.where(F.col("status") == "accepted")
     described = F.format_string("Asset report fetched at %s",
                                 F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss"))
