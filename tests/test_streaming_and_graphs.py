@@ -105,3 +105,13 @@ def test_stream_result_does_not_depend_on_trigger_size(spark, data_dir, scratch)
     problem = diff(TX.stored_current(wh), tables,
                    reference_sql("current_transactions_in_landing_order"))
     assert problem is None, problem
+
+
+def test_report_scan_prunes_columns_and_pushes_the_feed_filter(spark, data_dir):
+    captured = io.StringIO()
+    with contextlib.redirect_stdout(captured):
+        RP.account_activity(spark, f"{data_dir}/sf0.001").explain("formatted")
+    plan = captured.getvalue()
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "pos:int" in line]
+    assert schemas and all("payment_meta" not in s and "counterparties" not in s for s in schemas)
+    assert "StringStartsWith(path,transactions_)" in plan
