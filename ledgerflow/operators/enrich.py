@@ -10,6 +10,7 @@ with an ``error`` instead of stopping the others.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -57,7 +58,6 @@ def enrich_batched(requests: DataFrame, call: Callable[[list[dict]], list[dict]]
     cols = requests.columns
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import json
         pending: list[dict] = []
 
         def flush(items: list[dict]) -> pd.DataFrame:

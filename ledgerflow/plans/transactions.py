@@ -20,6 +20,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import COORDINATE, MONEY, fixed_point, utc_wall_time
+from ledgerflow.functions.columns import category_path as category_path_text
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators import transactions as T
 from ledgerflow.operators.merge import with_successor
@@ -214,13 +216,12 @@ def counterparties_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivered record's category path joined into one text."""
-    from ledgerflow.functions.columns import category_path as joined
-    return distinct_records(spark, tables_dir).select("path", "pos", joined("category").alias("category"))
+    return distinct_records(spark, tables_dir).select(
+        "path", "pos", category_path_text("category").alias("category"))
 
 
 def iso_timestamp_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ISO datetimes of each delivered record as UTC wall time."""
-    from ledgerflow.functions.columns import utc_wall_time
     use_job_settings(spark)
     return distinct_records(spark, tables_dir).select(
         "path", "pos", utc_wall_time("datetime").alias("datetime"),
@@ -229,7 +230,6 @@ def iso_timestamp_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numeric_coercion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered amounts and coordinates as fixed-point decimals."""
-    from ledgerflow.functions.columns import COORDINATE, MONEY, fixed_point
     return distinct_records(spark, tables_dir).select(
         "path", "pos", fixed_point("amount", MONEY).alias("amount"),
         fixed_point(F.col("location")["lat"], COORDINATE).alias("lat"),

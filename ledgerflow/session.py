@@ -8,7 +8,10 @@ under a machine-local temporary folder.
 
 from __future__ import annotations
 
+import importlib
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -80,10 +83,6 @@ def ship_packages(spark: SparkSession, *packages: str) -> None:
     with ``addPyFile``.  Deployments that install the package on every node
     need not call this.
     """
-    import importlib
-    import os
-    import zipfile
-
     packages = packages or ("ledgerflow",)
     for name in packages:
         flag = f"ledgerflow.shipped.{name}"
