@@ -92,10 +92,28 @@ class Warehouse:
             raise
         return stored.where(cond).drop("run")
 
+    def _taken(self, folder: str) -> bool:
+        try:
+            self.spark.read.parquet(folder)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return False
+            return True  # the folder exists, even if it holds no readable files
+        return True
+
+    def _free_run(self, run: int, names: list[str]) -> int:
+        """The first run number from ``run`` on that no target folder uses.
+
+        A run that stopped after writing data but before its manifest entry
+        leaves folders nobody reads; they are skipped, never removed."""
+        while any(self._taken(f"{self.root}/{name}/run={run}") for name in names):
+            run += 1
+        return run
+
     def publish(self, tables: dict[str, tuple]) -> int:
         """Write each ``name: (frame, mode)`` or ``name: (frame, "buckets",
         [bucket, ...])`` under a new run, then publish them together."""
-        run = self.last_run() + 1
+        run = self._free_run(self.last_run() + 1, [*tables, MANIFEST])
         entries = []
         for name, spec in tables.items():
             df, mode = spec[0], spec[1]
