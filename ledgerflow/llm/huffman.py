@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.session import prepare
-from ledgerflow.llm.tokens import byte_views, token_ids
+from ledgerflow.llm.tokens import batch_encoder, byte_views, read_vocabulary
 from ledgerflow.session import new_scratch_dir
 
 MAX_BITS = 20
@@ -146,24 +146,44 @@ def decode(data: np.ndarray, byte_bounds: np.ndarray, marks: np.ndarray, mark_bo
     return out[np.arange(BLOCK_IDS) < left[:, None]]
 
 
-def id_counts(ids: DataFrame) -> np.ndarray:
+def counted_ids(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """``(doc_id, ids, counts)``: a row with the ids of each document, and for each
+    task a last row with how often every id occurred in it."""
+    vocabulary = documents.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, counts = batch_encoder(vocabulary.value), np.zeros(1, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                ids, bounds = encoder.encode(batch["text"])
+                own = np.bincount(ids, minlength=len(counts))
+                own[:len(counts)] += counts
+                counts = own
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], byte_views(ids, bounds), pa.nulls(batch.num_rows, pa.binary())],
+                    ["doc_id", "ids", "counts"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts.tobytes()], pa.binary())],
+            ["doc_id", "ids", "counts"])
+
+    return (documents.select(F.col("doc_id").cast("bigint"), "text")
+            .mapInArrow(run, "doc_id bigint, ids binary, counts binary"))
+
+
+def total_counts(counted: DataFrame) -> np.ndarray:
     """How often each id occurs in all documents; as long as the vocabulary."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = np.bincount(joined(batch["ids"], np.uint32)[0])
-            if len(own) > len(total):
-                own[:len(total)] += total
-                total = own
-            else:
-                total[:len(own)] += own
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
-
-    rows = (ids.select("ids").mapInArrow(count, "id bigint, n bigint")
-            .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
-    counts[rows["id"]] = rows["n"]
+            for counts in batch["counts"].to_pylist():
+                own = np.frombuffer(counts, np.int64)
+                seen = np.flatnonzero(own)
+                yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(own[seen])], ["id", "n"])
+
+    rows = (counted.where("counts IS NOT NULL").select("counts").mapInArrow(spread, "id bigint, n bigint")
+            .groupBy("id").agg(F.sum("n").alias("n")).toArrow())
+    ids, sums = np.asarray(rows["id"]).astype(np.int64), np.asarray(rows["n"])
+    counts = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
+    counts[ids] = sums
     return counts
 
 
@@ -185,9 +205,10 @@ def write_ids(documents: DataFrame, folder: str, tokenizer: str | None = None) -
     spark = documents.sparkSession
     # The ids are needed twice, for the counts and for the codes, and cost most to make.
     scratch = new_scratch_dir(spark, "ids")
-    by_byte(token_ids(documents, tokenizer)).write.option("compression", "zstd").parquet(scratch)
-    ids = by_byte(spark.read.parquet(scratch), back=True)
-    lengths = code_lengths(id_counts(ids))
+    counted_ids(documents, tokenizer).write.option("compression", "zstd").parquet(scratch)
+    counted = spark.read.parquet(scratch)
+    ids = counted.where("ids IS NOT NULL").select("doc_id", "ids")
+    lengths = code_lengths(total_counts(counted))
     spark.createDataFrame([(bytes(lengths),)], "lengths binary").coalesce(1).write.parquet(f"{folder}/lengths")
     shared = spark.sparkContext.broadcast((lengths, canonical_codes(lengths)))
 
@@ -206,18 +227,6 @@ def write_ids(documents: DataFrame, folder: str, tokenizer: str | None = None) -
      .write.option("compression", "zstd").parquet(f"{folder}/codes"))
 
 
-def by_byte(ids: DataFrame, back: bool = False) -> DataFrame:
-    """Each document's ids with all their first bytes first, then all second
-    bytes and so on, which compresses better; or, ``back``, as they were."""
-    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            turned = [np.frombuffer(v, np.uint8).reshape((4, -1) if back else (-1, 4)).T.tobytes()
-                      for v in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(turned, pa.binary())], ["doc_id", "ids"])
-
-    return ids.mapInArrow(turn, "doc_id bigint, ids binary")
-
-
 def read_ids(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, part, n_tokens, ids)`` of each document written to ``folder``."""
     lengths = np.frombuffer(spark.read.parquet(f"{folder}/lengths").first()["lengths"], np.uint8)

@@ -15,14 +15,12 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 END_ID = 0
@@ -32,7 +30,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 _PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPACE_RUN = r" [\s\p{Z}\x0b\x1c-\x1f\x{85}]"
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 350_000
 
 
 def tokenizer_path() -> str:
@@ -49,7 +47,7 @@ def _byte_letters() -> dict[int, str]:
 
 
 class BatchEncoder:
-    """Encodes batches of texts; keeps the ids of up to 600,000 words."""
+    """Encodes batches of texts; keeps the ids of a few hundred thousand words."""
 
     def __init__(self, vocabulary: str):
         self._model = Tokenizer.from_str(vocabulary).model
@@ -71,13 +69,17 @@ class BatchEncoder:
         return b"".join(map(self._piece, _PIECES.findall(text)))
 
     def _learn(self, words: list[str]) -> None:
-        known, coded = self._pieces, []
+        known, model, coded = self._pieces, self._model.tokenize, []
         for word in words:
-            pieces = [" " + word] if word.isalpha() else _PIECES.findall(" " + word)
-            for piece in pieces:
+            if word.isascii() and word.isalpha():  # one piece, and its letters stand for themselves
+                coded.append(array("I", [token.id for token in model("\u0120" + word)]).tobytes())
+                continue
+            ids = b""
+            for piece in _PIECES.findall(" " + word):
                 if piece not in known:
                     known[piece] = self._piece(piece)
-            coded.append(known[pieces[0]] if len(pieces) == 1 else b"".join([known[p] for p in pieces]))
+                ids += known[piece]
+            coded.append(ids)
         used, first = int(self._starts[-1]), len(self._slots)
         stops = used + np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)) // 4)
         if stops[-1] > len(self._ids):
@@ -94,7 +96,8 @@ class BatchEncoder:
         words = pc.split_pattern(pc.if_else(spaced, "", texts), " ")
         firsts = np.asarray(words.offsets)[:-1].astype(np.int64) - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        one_list = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
+        distinct = pc.binary_join(one_list, " ")[0].as_py().split(" ")  # much faster than to_pylist()
         if len(self._slots) > _CACHED_WORDS:
             self._forget()
         if new := [word for word in distinct if word not in self._slots]:
@@ -116,7 +119,9 @@ class BatchEncoder:
         ends = np.append(firsts[1:], len(sizes))
         starts, sizes = np.insert(starts, ends, len(pool) - 1), np.insert(sizes, ends, 1)
         stops = np.cumsum(sizes)
-        ids = pool[np.repeat(starts - (stops - sizes), sizes) + np.arange(stops[-1] if len(stops) else 0)]
+        places = np.repeat((starts - (stops - sizes)).astype(np.int32), sizes)
+        places += np.arange(len(places), dtype=np.int32)
+        ids = pool[places]
         last = ends + np.arange(len(ends))  # where each text's end id went among the words
         return ids, np.concatenate([[0], stops[last]]).astype(np.int64)
 
@@ -139,19 +144,3 @@ def byte_views(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     offsets = (bounds * data.itemsize).astype(np.int64)
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1,
                                  [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
-
-
-def token_ids(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``(doc_id, ids)``: each document's ids and the end id, as little-endian
-    unsigned 32-bit integers.  A null text has only the end id."""
-    spark: SparkSession = documents.sparkSession
-    vocabulary = spark.sparkContext.broadcast(read_vocabulary(tokenizer))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = batch_encoder(vocabulary.value)
-        for batch in batches:
-            if batch.num_rows:
-                ids, bounds = encoder.encode(batch["text"])
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], byte_views(ids, bounds)], ["doc_id", "ids"])
-
-    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary")
