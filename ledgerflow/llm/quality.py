@@ -69,14 +69,14 @@ class Features(NamedTuple):
     texts: int
 
 
-def describe(texts: pa.Array) -> Features:
-    """Features of whole texts; a null text is an empty one.
+def describe(texts: pa.Array, between: str = r"[ \t\n\v\f\r]+") -> Features:
+    """Features of whole texts, with words split at ``between``; a null text is an empty one.
 
     The squares of a text's word values add up to 1, whatever its length.
     """
     texts = pc.fill_null(texts, "")
     count = len(texts)
-    words = pc.split_pattern_regex(texts, r"[ \t\n\v\f\r]+")
+    words = pc.split_pattern_regex(texts, between)
     ends = np.asarray(words.offsets).astype(np.int64)
     owner = np.repeat(np.arange(count), np.diff(ends))
     coded = words.flatten().dictionary_encode()
