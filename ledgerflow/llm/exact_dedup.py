@@ -36,6 +36,12 @@ def located(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"_file": source["file_path"], "_row": source["row_index"]})
 
 
+def rows_at(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that lie at the places ``(file, row)``."""
+    at = places.select(F.col("file").alias("_file"), F.col("row").alias("_row"))
+    return located(documents).join(at, ["_file", "_row"], "left_semi").select(*documents.columns)
+
+
 def remember(spark: SparkSession, folder: str, digest_bits: int = 256,
              files_per_trigger: int | None = None) -> DataFrame:
     """Runs the stream over what has arrived in ``folder`` since the last call and

@@ -160,23 +160,22 @@ def own_potentials(x: Trees, weights: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(x.rows, w[x.names], len(x.parents)) for w in weights], axis=1)
 
 
-def fit(pages: list[str], rounds: int = 300) -> Model:
+def fit(pages: list[str], rounds: int = 200) -> Model:
     """Fits both potentials to pages whose elements carry ``data-is``."""
     parsed = [Page(html) for html in pages]
     x, labels = trees(parsed), np.concatenate([page.labels for page in parsed])
     children = np.flatnonzero(x.parents >= 0)
     steps = np.full((3, 3), 0.5)
     np.add.at(steps, (labels[x.parents[children]], labels[children]), 1)
-    share = np.bincount(labels, minlength=3) + 1.0
+    steps = np.log(steps / steps.sum(axis=1, keepdims=True))
     truth, weights, seen = np.eye(3)[labels], np.zeros((3, FEATURES)), np.full((3, FEATURES), 1e-8)
-    balance = (len(labels) / (3 * share))[labels]
     for _ in range(rounds):
-        scores = own_potentials(x, weights)
-        error = (np.exp(scores - log_sum(scores, 1)[:, None]) - truth) * balance[:, None] / len(labels)
+        # The likelihood of whole pages grows along the difference of labels and marginals.
+        error = (marginals(x.parents, x.depths, own_potentials(x, weights), steps) - truth) / len(labels)
         slope = np.stack([np.bincount(x.names, e[x.rows], FEATURES) for e in error.T]) + 1e-5 * weights
         seen += slope ** 2
         weights -= 0.2 * slope / np.sqrt(seen)
-    return Model(weights, np.log(steps / steps.sum(axis=1, keepdims=True)))
+    return Model(weights, steps)
 
 
 def marginals(parents: np.ndarray, depths: np.ndarray, own: np.ndarray, steps: np.ndarray) -> np.ndarray:

@@ -47,7 +47,7 @@ LAYOUTS = [
 ]
 
 
-def labelled_pages(copies: int = 24, seed: int = 11) -> list[str]:
+def labelled_pages(copies: int = 14, seed: int = 11) -> list[str]:
     """Every layout several times, with text of different lengths."""
     rng = random.Random(seed)
 

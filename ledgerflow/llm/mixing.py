@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.quality import FEATURES, Features, describe, held_out, training_rows
@@ -140,7 +140,8 @@ def fitted_factors(shares: DataFrame, targets: Mapping[str, float], domains: lis
     """The factors of the steps that bring the domains to their target weights.
 
     ``shares`` has ``words`` and ``shares`` (one number per domain) of each document.
-    The mix is as large as it can be with no domain repeated on average.
+    The domain with the largest weight is used once on average and sets the size
+    of the mix; a domain that has less than its part of that is used whole.
     """
     weights = np.array([targets[d] for d in domains])
     weights = weights / weights.sum()
@@ -169,7 +170,8 @@ def fitted_factors(shares: DataFrame, targets: Mapping[str, float], domains: lis
     now, pairs = totals(factors)
     if not now.sum():
         return factors
-    target = weights * np.min(now[weights > 0] / weights[weights > 0])
+    main = int(weights.argmax())
+    target = np.minimum(weights * now[main] / weights[main], now)
     scale = np.linalg.pinv(pairs + 1e-9 * np.trace(pairs) * np.eye(len(domains)))
     for _ in range(steps):
         if np.abs(now - target).max() <= tolerance * target.sum():
@@ -197,6 +199,11 @@ def domain_shares(documents: DataFrame, classifier: Classifier) -> DataFrame:
             .mapInArrow(run, "doc_id bigint, words bigint, shares array<double>"))
 
 
+def place_of(doc_id: Column) -> Column:
+    """A number from 0 to 1 for each id."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) / (1 << 30)
+
+
 def copies_of(rates: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whole numbers of copies that meet the rates on average.  ``places`` are
     numbers from 0 to 1 that stay the same for a document."""
@@ -219,26 +226,46 @@ def rated(shares: DataFrame, factors: np.ndarray) -> DataFrame:
                      pa.array(copies_of(rates, np.asarray(batch["place"])))],
                     ["doc_id", "words", "shares", "rate", "copies"])
 
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    return shares.select("doc_id", "words", "shares", place.alias("place")).mapInArrow(
+    return shares.select("doc_id", "words", "shares", place_of(F.col("doc_id")).alias("place")).mapInArrow(
         run, "doc_id bigint, words bigint, shares array<double>, rate double, copies bigint")
 
 
 def solved(documents: DataFrame, labels: DataFrame,
-           targets: Mapping[str, float] = TARGET_WEIGHTS) -> tuple[list[str], DataFrame]:
-    """The domains and, per document, ``doc_id, words, shares, rate, copies``."""
+           targets: Mapping[str, float] = TARGET_WEIGHTS) -> tuple[Classifier, DataFrame, np.ndarray]:
+    """The classifier, the domain shares of all documents and the factors of their rates."""
     spark, domains = documents.sparkSession, list(targets)
     scratch = new_scratch_dir(spark, "domains")
     classifier = train(documents, labelled_domains(labels), domains)
     domain_shares(documents, classifier).write.parquet(scratch)
     shares = spark.read.parquet(scratch)
-    return domains, rated(shares, fitted_factors(shares, targets, domains))
+    return classifier, shares, fitted_factors(shares, targets, domains)
+
+
+def mixed(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGET_WEIGHTS) -> DataFrame:
+    """The documents of the mix, each as often as its rate says, with all their columns."""
+    classifier, _, factors = solved(documents, labels, targets)
+    shared = documents.sparkSession.sparkContext.broadcast((classifier, factors))
+    place = "_place"
+    while place in documents.columns:
+        place += "_"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier, factors = shared.value
+        for batch in batches:
+            if batch.num_rows:
+                rates = replayed(classifier.probabilities(present(batch["text"])), factors)
+                times = copies_of(rates, np.asarray(batch[place]))
+                rows = pa.array(np.repeat(np.arange(batch.num_rows), times))
+                yield batch.drop_columns([place]).take(rows)
+
+    return documents.withColumn(place, place_of(F.col("doc_id"))).mapInArrow(run, documents.schema)
 
 
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often every document is used in the mix, and its share in each domain."""
     prepare(spark)
-    domains, found = solved(spark.read.parquet(f"{tables_dir}/documents.parquet"),
-                            spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return found.select("doc_id", "words", *(F.col("shares")[i].alias(f"{d}_share") for i, d in enumerate(domains)),
-                        "rate", "copies")
+    classifier, shares, factors = solved(spark.read.parquet(f"{tables_dir}/documents.parquet"),
+                                         spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return rated(shares, factors).select(
+        "doc_id", "words", *(F.col("shares")[i].alias(f"{d}_share") for i, d in enumerate(classifier.domains)),
+        "rate", "copies")

@@ -29,7 +29,6 @@ from ledgerflow.llm.session import prepare
 WORD_BUCKETS = 1 << 16
 RANK = 4
 TRAINING_TEXTS = 12_000
-TRAINING_BYTES = 1 << 26
 
 #: Structure figures are cut into classes at these shares of characters or words.
 _SHARES = np.array([0.0, 0.002, 0.01, 0.02, 0.04, 0.07, 0.1, 0.15, 0.2, 0.3, 0.45, 0.6, 0.8, 0.95])
@@ -235,6 +234,18 @@ def scored(documents: DataFrame, machine: Machine) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(score, "doc_id bigint, score double")
 
 
+def good(documents: DataFrame, machine: Machine) -> DataFrame:
+    """The documents, with all their columns, that score at least 0.5."""
+    shared = documents.sparkSession.sparkContext.broadcast(machine)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(shared.value.margins(describe(batch["text"])) >= 0))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores all documents with a machine fitted to the labelled ones."""
     prepare(spark)

@@ -21,7 +21,7 @@ either, and no point has more than a fixed number of neighbours.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -29,6 +29,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ledgerflow.llm.components import components
 from ledgerflow.llm.session import prepare
@@ -61,15 +62,17 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, print)``, the fingerprint as a signed 64-bit integer."""
+def fingerprints(documents: DataFrame, words: int = SHINGLE_WORDS, carry: Sequence[str] = ()) -> DataFrame:
+    """``(doc_id, print)``, the fingerprint as a signed 64-bit integer, and the columns to ``carry``."""
+    rows = documents.select(F.col("doc_id").cast("bigint"), *carry, "text")
+    kept = rows.columns[:-1]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t, words) for t in batch["text"].to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(found.view(np.int64))], [*kept, "print"])
 
-    return (documents.select(F.col("doc_id").cast("bigint"), "text")
-            .mapInArrow(run, "doc_id bigint, print bigint"))
+    return rows.mapInArrow(run, rows.select(*kept).schema.add("print", LongType()))
 
 
 def covering_masks(radius: int = RADIUS) -> list[int]:
@@ -129,8 +132,8 @@ def print_links(prints: DataFrame, radius: int = RADIUS, compared: int = COMPARE
 
 
 def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS,
-                compared: int = COMPARED) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` of each row.
+                compared: int = COMPARED, carry: Sequence[str] = ()) -> DataFrame:
+    """``(doc_id, fingerprint, component_id)`` of each row, and the columns to ``carry``.
 
     ``component_id`` is the smallest ``doc_id`` of the class.  Null and empty texts
     have fingerprint 0 and are linked like any other.  Rows that repeat a
@@ -138,7 +141,7 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, radius: int =
     """
     spark = documents.sparkSession
     scratch = new_scratch_dir(spark, "fingerprints")
-    fingerprints(documents, words).write.parquet(scratch)
+    fingerprints(documents, words, carry).write.parquet(scratch)
     found = spark.read.parquet(scratch)
     classes = found.groupBy("print").agg(F.min("doc_id").alias("first"))
     links = f"{scratch}-links"
@@ -149,7 +152,7 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, radius: int =
     smallest = reached.groupBy("component").agg(F.min("first").alias("component_id"))
     named = reached.join(smallest, "component").select("print", "component_id")
     return found.join(named, "print").select(
-        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", *carry)
 
 
 def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
