@@ -21,8 +21,12 @@ from ledgerflow.llm.session import prepare
 from ledgerflow.session import new_scratch_dir
 
 ARRIVAL = "doc_id bigint, digest string, file string, row bigint"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without reserving megabytes for each of many small state files.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -56,13 +60,15 @@ def remember(spark: SparkSession, folder: str, digest_bits: int = 256,
     def publish(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/known/batch={number}")
 
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         (seen.writeStream.outputMode("update").foreachBatch(publish)
          .option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     # A key is published again whenever its count has grown.
     return (spark.read.schema("key string, first struct<unnamed boolean, doc_id bigint, file string, row bigint>, "
                               "n bigint, batch int").parquet(f"{folder}/known")
