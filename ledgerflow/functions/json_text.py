@@ -2,9 +2,10 @@
 
 A landed document is readable when it is exactly one JSON array or object,
 surrounding white space allowed.  A repeated key keeps its last value; text
-after the value, truncation or a bare scalar make it unreadable.  Parsing the
-document inside a wrapper object with a trailing sentinel field catches text
-after the first value, which a plain ``from_json`` would silently ignore.
+after the value, truncation, a bare scalar, single quotes and ``NaN`` make it
+unreadable.  The document is parsed as the first of two elements of an array, so
+text after its value, which a plain ``from_json`` would silently ignore, breaks
+the array or lengthens it.
 
 Missing and null keys differ for some feeds.  ``from_json`` cannot tell them
 apart, so presence is read from ``json_object_keys`` over the raw text of each
@@ -17,6 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OPENS_CONTAINER = r"^[ \t\r\n]*[\[{]"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of the landed document"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,11 +29,9 @@ def _col(c: Column | str) -> Column:
 def is_single_document(body: Column | str) -> Column:
     """True when the text is exactly one JSON array or object; null for null."""
     text = _col(body)
-    wrapped = F.from_json(
-        F.concat(F.lit('{"doc":'), text, F.lit(',"end":1}')),
-        "doc string, `end` int")
-    return F.when(text.isNotNull(),
-                  text.rlike(_OPENS_CONTAINER) & F.coalesce(wrapped["end"] == 1, F.lit(False)))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    whole = (F.size(wrapped) == 2) & (F.try_element_at(wrapped, F.lit(2)) == _END)
+    return F.when(text.isNotNull(), text.rlike(_OPENS_CONTAINER) & F.coalesce(whole, F.lit(False)))
 
 
 def object_keys(text: Column | str) -> Column:

@@ -9,40 +9,25 @@ row per partition, so they are small by construction and safe to broadcast.
 The range-partitioned frame is checkpointed to the shared checkpoint folder so
 that the numbering used for the counts and for the rows is the same even if a
 task is re-run after an executor is lost.
-
-Small inputs take a shorter path: at most ``local_limit`` rows are fetched in
-order (Spark sorts them; a bounded top-k), and when that is all of them they
-are numbered on the driver and come back as a local frame of proven size.
-The per-file frames numbered here hold file metadata only, so the check
-costs one small job and spares the checkpoint.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def with_sequence(df: DataFrame, order: list[str], name: str,
-                  start: int | Column = 1, local_limit: int = 100_000) -> DataFrame:
+                  start: int | Column = 1) -> DataFrame:
     """Add column ``name`` numbering the rows start, start+1, ... in ``order``.
 
     ``order`` must be a total order (unique keys) for the result to be
     deterministic.  ``start`` may be a literal or a column of a one-row frame
     crossed in by the caller, such as the ledger's current maximum plus one.
     """
-    spark = df.sparkSession
-    if isinstance(start, int) and local_limit > 0:
-        head = df.orderBy(*order).limit(local_limit + 1).collect()
-        if len(head) <= local_limit:
-            schema = df.schema.add(name, LongType(), False)
-            rows = [tuple(r) + (start + i,) for i, r in enumerate(head)]
-            # At most local_limit rows of file metadata: safe to broadcast.
-            return F.broadcast(spark.createDataFrame(rows, schema))
-    if not spark.sparkContext.getCheckpointDir():
+    if not df.sparkSession.sparkContext.getCheckpointDir():
         raise RuntimeError("with_sequence needs spark.checkpoint.dir to be set")
     mono = "_seq_mono"
     ranged = (df.repartitionByRange(*order)

@@ -52,8 +52,12 @@ def category_pipeline(num_features: int = 1 << 18) -> Pipeline:
 
 
 def predict_categories(current: DataFrame) -> DataFrame:
-    """Train on rows whose id does not end in a digit, predict the rest."""
-    labelled = current.where(F.col(LABEL).isNotNull()).withColumn("tokens", text_tokens())
+    """Train on rows whose id does not end in a digit, predict the rest.
+
+    A test row whose own label does not occur in training is predicted too.
+    """
+    labelled = (current.where(F.col(LABEL).isNotNull())
+                .select("transaction_id", LABEL, text_tokens().alias("tokens")).checkpoint())
     held_out = F.col("transaction_id").rlike(r"[0-9]$")
     train = labelled.where(~held_out)
     if not train.take(1):
@@ -62,7 +66,9 @@ def predict_categories(current: DataFrame) -> DataFrame:
             [], "transaction_id string, label string, predicted string")
     model = category_pipeline().fit(train)
     indexer = model.stages[0]
-    scored = model.transform(labelled.where(held_out))
+    scored = labelled.where(held_out)
+    for stage in model.stages[1:]:  # the true label plays no part in scoring
+        scored = stage.transform(scored)
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return back.transform(scored).select("transaction_id", F.col(LABEL).alias("label"), "predicted")
 
@@ -101,6 +107,7 @@ def detect_streams(current: DataFrame, min_occurrences: int = 3, tolerance: floa
     ``tolerance`` of that median.  A stream is active when its next payment
     would fall on or after the latest date in the data.
     """
+    current = current.select("account_id", "merchant_name", "name", "date", "amount").checkpoint()
     base = (current.where(F.col("date").isNotNull() & F.col("amount").isNotNull()
                           & F.col("account_id").isNotNull())
             .withColumn("merchant", merchant_key())

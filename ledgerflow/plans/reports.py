@@ -141,44 +141,29 @@ def delivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("path", "import_id", "new_records", "unchanged_records", "changed_records"))
 
 
-def resolve_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(edges: DataFrame) -> DataFrame:
     """Follow ``(id, parent)`` pointers to a root by pointer doubling.
 
-    Each round joins the frontier with itself, doubling the distance jumped, so
-    a chain of length d resolves in about log2(d) rounds.  Rounds stop when a
-    round resolves nothing new; ids left unresolved lie on or lead into a
-    cycle and get a null root.  Each round's result is checkpointed so the
-    plan does not grow with the number of rounds.
+    Ids without a parent are roots and stay out of the rounds.  Each round joins
+    the others with themselves, doubling the distance jumped, so a chain of
+    length d resolves in about log2(d) rounds.  Rounds stop when one resolves
+    nothing new; ids left then lie on or lead into a cycle and get a null root.
+    Each round is checkpointed so the plan does not grow with their number.
     """
-    spark = edges.sparkSession
-    state = edges.select("id", F.col("parent").alias("anc"),
-                         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("hops"))
-    state = state.checkpoint()
-    resolved_before = -1
-    for _ in range(max_rounds):
-        look = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"),
-                            F.col("hops").alias("hops2"))
+    roots = edges.where("parent IS NULL").select("id", F.col("id").alias("root_id"), F.lit(0).alias("hops"))
+    state = (edges.where("parent IS NOT NULL")
+             .select("id", F.col("parent").alias("anc"), F.lit(1).alias("hops")).checkpoint())
+    resolved, before = 0, -1
+    while resolved != before:
+        look = state.select(F.col("id").alias("anc"), F.col("anc").alias("next"), F.col("hops").alias("more"))
         step = (state.join(look, "anc", "left")
-                .select("id",
-                        F.when(F.col("anc").isNull(), None)
-                         .when(F.col("anc2").isNull(), F.col("anc"))
-                         .otherwise(F.col("anc2")).alias("anc"),
-                        F.when(F.col("anc2").isNull(), F.col("hops"))
-                         .otherwise(F.col("hops") + F.col("hops2")).alias("hops"),
-                        (F.col("anc").isNull() | F.col("anc2").isNull()).alias("done")))
-        step = step.checkpoint()
-        resolved = step.where("done").count()
+                .select("id", F.coalesce("next", "anc").alias("anc"),
+                        (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"),
+                        F.col("next").isNull().alias("done")).checkpoint())
+        before, resolved = resolved, step.where("done").count()
         state = step.drop("done")
-        if resolved == resolved_before:
-            break
-        resolved_before = resolved
-    look = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc_next"))
-    final = state.join(look, "anc", "left")
-    root_ok = F.col("anc").isNull() | F.col("anc_next").isNull()
-    return final.select("id",
-                        F.when(F.col("anc").isNull(), F.col("id"))
-                         .when(root_ok, F.col("anc")).alias("root_id"),
-                        F.when(root_ok, F.col("hops")).cast("int").alias("hops"))
+    return roots.unionAll(step.select("id", F.when(F.col("done"), F.col("anc")),
+                                      F.when(F.col("done"), F.col("hops")).cast("int")))
 
 
 def pending_chain_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -242,7 +242,8 @@ def record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_job_settings(spark)
     files = transaction_files(read_table(spark, tables_dir, "feed_files"))
     recs = delivered_records(files, read_table(spark, tables_dir, "txn_records"))
-    return (recs.select("path", "pos", F.explode("problems").alias("reason"))
+    return (recs.join(files.select("path").distinct(), "path", "left_semi")
+                .select("path", "pos", F.explode("problems").alias("reason"))
                 .dropDuplicates(["path", "pos", "reason"]))
 
 

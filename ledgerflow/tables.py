@@ -11,17 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read one input table stored as ``<tables_dir>/<name>.parquet``.
 
-    A table held in fewer row groups than the cluster has cores would be
-    parsed and validated by that many tasks only; with ``spread`` such a
-    small table is redistributed round-robin over the available cores.  Large
-    tables already split into at least that many partitions are left as read.
+    A table held in few row groups is read by as few tasks; ``partitions`` deals
+    its rows out to more.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return df.repartition(partitions) if partitions else df
