@@ -86,12 +86,6 @@ def accounts_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return account_rows(docs, ["path"]).select(*ACCOUNT_COLUMNS, "path", "pos")
 
 
-def accounts_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The accounts table: newest attributes per account, creation time kept."""
-    use_job_settings(spark)
-    return refresh_accounts(read_table(spark, tables_dir, "feed_files"))
-
-
 def category_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
     """One row per category of each category list, path split in three."""
     el = D.explode_elements(docs, raw_array("body", "categories"), "pos", "_c", keep)
@@ -124,9 +118,3 @@ def category_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_rows(docs, ["path"]).select(
         "path", "pos", "category_id", "category_group",
         "hierarchy_level1", "hierarchy_level2", "hierarchy_level3")
-
-
-def categories_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The categories table: last delivered group and levels per id."""
-    use_job_settings(spark)
-    return refresh_categories(read_table(spark, tables_dir, "feed_files"))

@@ -244,11 +244,6 @@ def asset_balances_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                         "account_pos", "bal_pos")
 
 
-def asset_reports_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report table: each report id from its first accepted file."""
-    return _load(spark, tables_dir).report_table
-
-
 def asset_items_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The item table: each item as first written."""
     return _load(spark, tables_dir).item_table

@@ -141,11 +141,6 @@ def _load(spark: SparkSession, tables_dir: str) -> LiabilityLoad:
     return load_liabilities(read_table(spark, tables_dir, "feed_files"))
 
 
-def liabilities_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current credit rows: the latest accepted snapshot element per account."""
-    return _load(spark, tables_dir).current
-
-
 def liabilities_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Superseded credit rows under the snapshot that replaced them."""
     return _load(spark, tables_dir).history

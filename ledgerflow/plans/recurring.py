@@ -154,11 +154,6 @@ def _load(spark: SparkSession, tables_dir: str) -> RecurringLoad:
     return load_recurring(read_table(spark, tables_dir, "feed_files"))
 
 
-def recurring_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The streams table: each (direction, stream_id) as first delivered."""
-    return _load(spark, tables_dir).stream_table
-
-
 def recurring_members_insert_new(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The members table: transaction ids claimed by newly inserted streams."""
     return _load(spark, tables_dir).members

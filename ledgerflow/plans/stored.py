@@ -10,7 +10,7 @@ Running the same files twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger as L
@@ -20,7 +20,9 @@ from ledgerflow.plans import assets as AS
 from ledgerflow.plans import liabilities as LI
 from ledgerflow.plans import recurring as RC
 from ledgerflow.plans import transactions as TX
+from ledgerflow.session import new_scratch_dir, use_job_settings
 from ledgerflow.store import Warehouse
+from ledgerflow.tables import read_table
 
 CREDIT = "liabilities_credit"
 CREDIT_HISTORY = "liabilities_credit_history"
@@ -91,7 +93,7 @@ def run_liabilities(warehouse: Warehouse, listing: DataFrame) -> int:
     batch = LI.load_liabilities(_unseen(listing, known), start=start)
     tables = liabilities_tables(warehouse, batch)
     tables[TX.LEDGER_TABLE] = (_ledger_rows(batch.ledger, LI.FEED), "append")
-    tables[TX.REJECTS_TABLE] = (_reject_rows(batch.files, LI.FEED), "append")
+    tables[TX.REJECTS_TABLE] = (TX.new_rejects(warehouse, _reject_rows(batch.files, LI.FEED)), "append")
     return warehouse.publish(tables)
 
 
@@ -115,7 +117,7 @@ def run_recurring(warehouse: Warehouse, listing: DataFrame) -> int:
     batch = RC.load_recurring(_unseen(listing, known), start=start)
     tables = recurring_tables(warehouse, batch)
     tables[TX.LEDGER_TABLE] = (_ledger_rows(batch.ledger, RC.FEED), "append")
-    tables[TX.REJECTS_TABLE] = (_reject_rows(batch.files, RC.FEED), "append")
+    tables[TX.REJECTS_TABLE] = (TX.new_rejects(warehouse, _reject_rows(batch.files, RC.FEED)), "append")
     return warehouse.publish(tables)
 
 
@@ -160,5 +162,56 @@ def run_assets(warehouse: Warehouse, listing: DataFrame) -> int:
         tables[name] = (df.join(stored.select(*key), key, "left_anti"), "append")
     tables["asset_historical_balance"] = (batch.balance_table, "append")
     tables[TX.LEDGER_TABLE] = (_ledger_rows(ledger, AS.FEED), "append")
-    tables[TX.REJECTS_TABLE] = (_reject_rows(batch.files, AS.FEED), "append")
+    tables[TX.REJECTS_TABLE] = (TX.new_rejects(warehouse, _reject_rows(batch.files, AS.FEED)), "append")
     return warehouse.publish(tables)
+
+
+# Loads of a folder of tables ------------------------------------------------------
+# Each loads what ``root`` has not loaded yet (a new warehouse in the shared folder
+# by default), publishes every table of the feed and returns the stored main table.
+
+def _open(spark: SparkSession, root: str | None) -> Warehouse:
+    use_job_settings(spark)
+    return Warehouse(spark, root or new_scratch_dir(spark, "warehouse"))
+
+
+def transactions_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The current transactions table after loading every landed file once."""
+    warehouse = _open(spark, root)
+    TX.run_load(warehouse, read_table(spark, tables_dir, "feed_files"), read_table(spark, tables_dir, "txn_records"))
+    return TX.stored_current(warehouse)
+
+
+def liabilities_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Current credit rows: the latest accepted snapshot element per account."""
+    warehouse = _open(spark, root)
+    run_liabilities(warehouse, read_table(spark, tables_dir, "feed_files"))
+    return warehouse.read(CREDIT, "account_id string").drop("pos")
+
+
+def recurring_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The streams table: each (direction, stream_id) as first delivered."""
+    warehouse = _open(spark, root)
+    run_recurring(warehouse, read_table(spark, tables_dir, "feed_files"))
+    return warehouse.read(STREAMS, "stream_id string")
+
+
+def asset_reports_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The report table: each report id from its first accepted file."""
+    warehouse = _open(spark, root)
+    run_assets(warehouse, read_table(spark, tables_dir, "feed_files"))
+    return warehouse.read("asset_report", "asset_report_id string")
+
+
+def accounts_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The accounts table: newest attributes per account, creation time kept."""
+    warehouse = _open(spark, root)
+    run_accounts(warehouse, read_table(spark, tables_dir, "feed_files"))
+    return warehouse.read(ACCOUNTS, "account_id string")
+
+
+def categories_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The categories table: last delivered group and levels per id."""
+    warehouse = _open(spark, root)
+    run_categories(warehouse, read_table(spark, tables_dir, "feed_files"))
+    return warehouse.read(CATEGORIES, "category_id string")

@@ -249,11 +249,6 @@ def record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Queries over one load ------------------------------------------------------------
 
-def transactions_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current transactions table after loading every landed file once."""
-    return load_from_tables(spark, tables_dir).current
-
-
 def transactions_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every superseded transaction version, under the import that replaced it."""
     return load_from_tables(spark, tables_dir).history
@@ -298,15 +293,21 @@ def stored_ledger_state(warehouse) -> tuple[DataFrame, int]:
     return ledger, (top or 0) + 1
 
 
-# Hash buckets of the current transaction tables.  A run rewrites whole
-# buckets and one task writes each, so size this so that a bucket of the
-# current table stays around a gigabyte (thousands of buckets for very large
-# tables).
-CURRENT_BUCKETS = 64
+#: Rows that a hash bucket of the current transaction tables should hold at most, about a gigabyte.
+#: A run rewrites whole buckets, and one task writes each.
+ROWS_PER_BUCKET = 2_000_000
+
+
+def buckets_for(rows: int, stored: int, rows_per_bucket: int) -> int:
+    """The number of buckets for ``rows`` rows: ``stored`` ones, doubled until they suffice."""
+    count = max(stored, 1)
+    while rows > count * rows_per_bucket:
+        count *= 2
+    return count
 
 
 def merge_batch(batch: TransactionLoad, stored_current: DataFrame,
-                stored_cp: DataFrame, buckets: int = CURRENT_BUCKETS) -> dict[str, DataFrame]:
+                stored_cp: DataFrame, buckets: int) -> dict[str, DataFrame]:
     """Merge a planned batch into stored current rows and counterparties.
 
     Only keys the batch touches are reshuffled against the stored table: a
@@ -345,50 +346,60 @@ def merge_batch(batch: TransactionLoad, stored_current: DataFrame,
 
 
 def stored_tables(warehouse, batch: TransactionLoad,
-                  buckets: int = CURRENT_BUCKETS) -> dict[str, tuple]:
+                  rows_per_bucket: int = ROWS_PER_BUCKET) -> dict[str, tuple]:
     """The tables a planned batch changes, ready to publish: the touched
-    buckets of the current tables and the history rows to append."""
+    buckets of the current tables and the history rows to append.  Once the
+    current table outgrows its buckets, it is dealt into more and written whole."""
     batch.materialize()
-    # Buckets of every new record (rejected files included): a superset of the
-    # buckets the merge changes, found from one column without planning the
-    # merge twice.  At most ``buckets`` values reach the driver.
-    touched = [r[0] for r in batch.records.where(F.col("transaction_id").isNotNull())
-               .select(bucket_of("transaction_id", buckets).alias("b")).distinct().collect()]
-    current_schema = (batch.versions.select(*TRANSACTION_COLUMNS,
-                                            F.col("import_id").alias("file_import_id"), "pos",
-                                            F.lit(0).alias("bucket")).schema)
-    in_touched = F.col("bucket").isin(touched)
-    stored_cur = warehouse.read(CURRENT_TABLE, current_schema).where(in_touched)
-    cp_schema = batch.counterparties_current.withColumn("bucket", F.lit(0)).schema
-    stored_cp = warehouse.read(CP_TABLE, cp_schema).where(in_touched)
+    incoming = batch.versions.where(F.col("next_import_id").isNull())
+    current_schema = incoming.select(*TRANSACTION_COLUMNS, F.col("import_id").alias("file_import_id"),
+                                     "pos", F.lit(0).alias("bucket")).schema
+    stored_cur = warehouse.read(CURRENT_TABLE, current_schema)
+    stored_cp = warehouse.read(CP_TABLE, batch.counterparties_current.withColumn("bucket", F.lit(0)).schema)
+    had = warehouse.bucket_count(CURRENT_TABLE)
+    buckets = buckets_for(stored_cur.count() + incoming.count(), had, rows_per_bucket)
+    if buckets == had:
+        # At most one value per bucket reaches the driver.
+        touched = [r[0] for r in incoming.select(bucket_of("transaction_id", buckets)).distinct().collect()]
+        stored_cur, stored_cp = (df.where(F.col("bucket").isin(touched)) for df in (stored_cur, stored_cp))
+        how = ("buckets", touched, buckets)
+    else:
+        stored_cur, stored_cp = (df.withColumn("bucket", bucket_of("transaction_id", buckets))
+                                 for df in (stored_cur, stored_cp))
+        how = ("replace", None, buckets)
     tables = merge_batch(batch, stored_cur, stored_cp, buckets)
     return {
-        CURRENT_TABLE: (tables[CURRENT_TABLE], "buckets", touched),
-        CP_TABLE: (tables[CP_TABLE], "buckets", touched),
+        CURRENT_TABLE: (tables[CURRENT_TABLE], *how),
+        CP_TABLE: (tables[CP_TABLE], *how),
         HISTORY_TABLE: (tables[HISTORY_TABLE], "append"),
         CP_HISTORY_TABLE: (tables[CP_HISTORY_TABLE], "append"),
     }
 
 
+def new_rejects(warehouse, rejects: DataFrame) -> DataFrame:
+    """The rejected files that are not recorded yet, for the same reason."""
+    return rejects.join(warehouse.read(REJECTS_TABLE, REJECTS_SCHEMA), ["path", "feed", "reason"], "left_anti")
+
+
 def run_load(warehouse, listing: DataFrame, records: DataFrame | None,
-             order: list[str] | None = None, buckets: int = CURRENT_BUCKETS) -> int:
+             order: list[str] | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Load every transaction file of ``listing`` not yet in the stored ledger
     and publish the changed tables together; returns the run number.
 
     Files already registered are skipped by name, so offering the same files
     again changes nothing.  Rejected files are recorded but not registered, so
-    the next run tries them again.  The current tables are kept in ``buckets``
-    hash buckets of transaction_id, and a run reads and rewrites only the
-    buckets its batch touches.
+    the next run tries them again.  The current tables are kept in hash buckets
+    of transaction_id, at most ``rows_per_bucket`` rows each on average, and a
+    run reads and rewrites only the buckets its batch touches.
     """
     ledger, start = stored_ledger_state(warehouse)
     batch = load_transactions(listing, records, order=order, start=start,
                               known_files=ledger.select(F.col("file_name").alias("path")))
-    tables = stored_tables(warehouse, batch, buckets)
+    tables = stored_tables(warehouse, batch, rows_per_bucket)
     tables[LEDGER_TABLE] = (batch.register.select("import_id", "file_name", F.lit(FEED).alias("feed"),
                                                   "description"), "append")
-    tables[REJECTS_TABLE] = (batch.rejected.select("path", F.lit(FEED).alias("feed"), "reason"),
-                             "append")
+    tables[REJECTS_TABLE] = (new_rejects(warehouse, batch.rejected.select(
+        "path", F.lit(FEED).alias("feed"), "reason")), "append")
     return warehouse.publish(tables)
 
 

@@ -20,11 +20,12 @@ files they need.  One writer at a time is assumed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "table string, mode string, buckets array<int>, bucket_count int"
 MODES = ("replace", "append", "buckets")
 
 
@@ -41,26 +42,32 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _manifest(self) -> list[tuple[int, str, str, list[int] | None]]:
+    def _manifest(self) -> list[Row]:
+        """What each run wrote, in run order: one row per run and table."""
         try:
-            rows = self.spark.read.parquet(f"{self.root}/{MANIFEST}").collect()
+            rows = (self.spark.read.schema(f"{MANIFEST_SCHEMA}, run int")
+                    .parquet(f"{self.root}/{MANIFEST}").collect())
         except Exception as err:  # no manifest yet: an empty warehouse
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        return sorted((r["run"], r["table"], r["mode"], r["buckets"]) for r in rows)
+        return sorted(rows, key=lambda r: (r["run"], r["table"]))
 
     def tables(self) -> set[str]:
         """Names of the published tables."""
-        return {t for _, t, _, _ in self._manifest()}
+        return {r["table"] for r in self._manifest()}
+
+    def bucket_count(self, table: str) -> int:
+        """How many buckets the keys of ``table`` are dealt into (0 if it has none)."""
+        counts = [r["bucket_count"] for r in self._manifest() if r["table"] == table and r["bucket_count"]]
+        return counts[-1] if counts else 0
 
     def last_run(self) -> int:
-        runs = [r for r, _, _, _ in self._manifest()]
-        return max(runs) if runs else 0
+        return max((r["run"] for r in self._manifest()), default=0)
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:
         """The published content of ``table`` (empty with ``schema`` if none)."""
-        entries = [(r, m, b) for r, t, m, b in self._manifest() if t == table]
+        entries = [(r["run"], r["mode"], r["buckets"]) for r in self._manifest() if r["table"] == table]
         if not entries:
             return self.spark.createDataFrame([], schema)
         base = max((i for i, (_, m, _) in enumerate(entries) if m == "replace"), default=None)
@@ -112,14 +119,16 @@ class Warehouse:
 
     def publish(self, tables: dict[str, tuple]) -> int:
         """Write each ``name: (frame, mode)`` or ``name: (frame, "buckets",
-        [bucket, ...])`` under a new run, then publish them together."""
+        [bucket, ...])`` under a new run, then publish them together.  A fourth
+        item names the number of buckets that the keys are dealt into, which
+        stays with the table until another is given."""
         run = self._free_run(self.last_run() + 1, [*tables, MANIFEST])
         entries = []
         for name, spec in tables.items():
-            df, mode = spec[0], spec[1]
+            df, mode, written, bucket_count = (*spec, None, None)[:4]
             if mode not in MODES:
                 raise ValueError(f"unknown mode {mode}")
-            buckets = sorted(int(b) for b in spec[2]) if mode == "buckets" else None
+            buckets = sorted(int(b) for b in written) if mode == "buckets" else None
             if "bucket" in df.columns:
                 # One task per bucket writes one file per bucket, instead of
                 # every task writing a small file into every bucket.
@@ -127,7 +136,7 @@ class Warehouse:
             else:
                 writer = df.write.mode("errorifexists")
             writer.parquet(f"{self.root}/{name}/run={run}")
-            entries.append((name, mode, buckets))
-        (self.spark.createDataFrame(entries, "table string, mode string, buckets array<int>")
+            entries.append((name, mode, buckets, bucket_count))
+        (self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
          .coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{MANIFEST}/run={run}"))
         return run

@@ -41,12 +41,22 @@ def listing_stream(spark: SparkSession, folder: str, glob: str = "feed_files*.pa
     return reader.parquet(folder)
 
 
+def records_of(listing: DataFrame, records: DataFrame | None) -> DataFrame | None:
+    """The records of the listed files.  The first and last path bound the scan,
+    so row groups outside that range are skipped."""
+    if records is None:
+        return None
+    first, last = listing.agg(F.min("path"), F.max("path")).first()
+    return (records.where(F.col("path").between(F.lit(first), F.lit(last)))
+            .join(listing.select("path").distinct(), "path", "left_semi"))
+
+
 def ingest_transactions(listing: DataFrame, records: DataFrame | None, warehouse: Warehouse,
                         checkpoint: str) -> None:
     """Run the transaction load on every micro-batch of ``listing`` until the
     stream has no more input, then stop."""
     def load(batch: DataFrame, epoch_id: int) -> None:
-        TX.run_load(warehouse, batch, records, order=TX.LANDING_ORDER)
+        TX.run_load(warehouse, batch, records_of(batch, records), order=TX.LANDING_ORDER)
 
     query = (listing.writeStream.foreachBatch(load)
              .option("checkpointLocation", checkpoint)
@@ -86,6 +96,7 @@ def load_feeds(warehouse: Warehouse, listing: DataFrame, records: DataFrame | No
     record the rejected files, and publish it all as one run."""
     ledger, start = TX.stored_ledger_state(warehouse)
     fresh = listing.join(ledger.select(F.col("file_name").alias("path")), "path", "left_anti")
+    records = records_of(fresh, records)
     verdicts = feed_verdicts(fresh, records)
     accepted = verdicts.where(F.col("status") == "accepted")
     description = F.format_string("%s data for %s fetched at %s", F.initcap(F.replace(

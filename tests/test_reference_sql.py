@@ -2,12 +2,13 @@
 
 import pytest
 
+from ledgerflow.plans import stored
 from ledgerflow.plans import transactions as TX
 from ledgerflow.plans.reference_sql import reference_sql
 from tests.compare import diff
 
 CASES = [
-    (TX.transactions_load, "current_transactions"),
+    (stored.transactions_load, "current_transactions"),
     (TX.transactions_history, "transaction_history"),
     (TX.counterparties_current, "current_counterparties"),
     (TX.counterparties_history, "counterparty_history"),
