@@ -25,7 +25,7 @@ from ledgerflow.functions.columns import category_path as category_path_text
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators import transactions as T
 from ledgerflow.operators.merge import with_successor
-from ledgerflow.schemas import COUNTERPARTY_FIELDS, TRANSACTION_COLUMNS
+from ledgerflow.schemas import COUNTERPARTY_FIELDS, TRANSACTION_COLUMNS, TRANSACTION_RECORD
 from ledgerflow.session import use_job_settings
 from ledgerflow.sources.landing import feed_listing, feed_pattern
 from ledgerflow.store import bucket_of
@@ -405,7 +405,10 @@ def run_load(warehouse, listing: DataFrame, records: DataFrame | None,
 
 def stored_current(warehouse) -> DataFrame:
     """The published current transactions table, in table columns."""
-    df = warehouse.read(CURRENT_TABLE, "transaction_id string")
+    # A table without rows has no files to take its columns from.
+    records = warehouse.spark.createDataFrame([], f"path string, pos int, {TRANSACTION_RECORD}")
+    columns = T.record_columns(records).select(*T.flat_columns(), F.lit(0).cast("bigint").alias("file_import_id"))
+    df = warehouse.read(CURRENT_TABLE, columns.select(*TRANSACTION_COLUMNS, "file_import_id").schema)
     return df.select(*[c for c in df.columns if c not in ("pos", "bucket")])
 
 
