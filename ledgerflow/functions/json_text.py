@@ -34,6 +34,11 @@ def is_single_document(body: Column | str) -> Column:
     return F.when(text.isNotNull(), text.rlike(_OPENS_CONTAINER) & F.coalesce(whole, F.lit(False)))
 
 
+def is_array_text(body: Column | str) -> Column:
+    """True when the text starts like a JSON array; null for null."""
+    return _col(body).rlike(r"^[ \t\r\n]*\[")
+
+
 def object_keys(text: Column | str) -> Column:
     """Top-level keys of a JSON object text (null when not an object)."""
     return F.json_object_keys(_col(text))

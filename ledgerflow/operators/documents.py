@@ -38,10 +38,11 @@ def any_of(array: Column, predicate) -> Column:
 
 def classify_files(files: DataFrame, bad: Column) -> DataFrame:
     """Add ``status`` ('unreadable', 'rejected' or 'accepted') to the distinct
-    files of one feed; ``bad`` is evaluated on readable documents."""
+    files of one feed; ``bad`` is evaluated on readable documents.  A file
+    without a body is unreadable."""
     return files.withColumn(
         "status",
-        F.when(~F.col("readable"), F.lit("unreadable"))
+        F.when(~F.col("readable") | F.col("body").isNull(), F.lit("unreadable"))
          .when(F.coalesce(bad, F.lit(True)), F.lit("rejected"))
          .otherwise(F.lit("accepted")))
 

@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import amount_direction
+from ledgerflow.functions.json_text import raw_array
 
+RESULT_DDL = ("id string, enrichments struct<merchant_name: string, "
+              "personal_finance_category: struct<`primary`: string, detailed: string>>")
 ENRICHED_SCHEMA = "id string, enriched string, error string"
 
 
@@ -42,6 +45,30 @@ def located_requests(lines: DataFrame) -> DataFrame:
         F.when(located, F.col("region")).alias("location_region"))
 
 
+def landed_results(docs: DataFrame) -> DataFrame:
+    """One row per result in landed enrichment documents.  A document is an array of
+    results or of whole batch responses, which hold theirs under ``transactions``."""
+    entries = docs.select("stamp", "fetched_at", F.posexplode(raw_array("body")).alias("entry_pos", "_entry"))
+    inner = F.coalesce(raw_array("_entry", "transactions"), F.array("_entry"))
+    texts = entries.select("stamp", "fetched_at", "entry_pos", F.posexplode(inner).alias("pos", "_text"))
+    return texts.withColumn("_r", F.from_json("_text", RESULT_DDL)).select(
+        F.col("_r.id").alias("id"), F.col("_r.enrichments").alias("enrichments"),
+        "stamp", "fetched_at", "entry_pos", "pos")
+
+
+def with_results(lines: DataFrame, results: DataFrame) -> DataFrame:
+    """Each statement line (``id``) with its latest result: later files win over
+    earlier ones and later places in a file over earlier ones."""
+    latest = (results.where(F.col("id").isNotNull()).groupBy("id")
+              .agg(F.max_by(F.struct("enrichments", "fetched_at"), F.struct("stamp", "entry_pos", "pos")).alias("_last")))
+    category = F.col("_last.enrichments.personal_finance_category")
+    return lines.join(latest, "id", "left").select(
+        "id", F.col("_last").isNotNull().alias("enriched"),
+        F.col("_last.enrichments.merchant_name").alias("merchant_name"),
+        category["primary"].alias("category_primary"), category["detailed"].alias("category_detailed"),
+        F.col("_last.fetched_at").alias("enriched_at"))
+
+
 def enrich_batched(requests: DataFrame, call: Callable[[list[dict]], list[dict]],
                    batch_size: int = 100, account_type: str = "credit",
                    partitions: int | None = None) -> DataFrame:

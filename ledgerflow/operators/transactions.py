@@ -14,22 +14,34 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import (COORDINATE, MONEY, category_path, fixed_point,
                                           iso_date, out_of_range, utc_wall_time)
-from ledgerflow.schemas import (COUNTERPARTY_FIELDS, DEFAULT_TEXT_LIMIT, LOCATION_FIELDS,
+from ledgerflow.functions.json_text import is_array_text, object_keys, raw_array
+from ledgerflow.schemas import (DEFAULT_TEXT_LIMIT, LOCATION_FIELDS,
                                 PAYMENT_META_FIELDS, TRANSACTION_COLUMNS, TRANSACTION_RECORD,
                                 TRANSACTION_RECORD_FIELDS, TRANSACTION_TEXT_LIMITS)
 
+# Keys that every record of a delivered document must have.
+REQUIRED_KEYS = ("account_id", "transaction_id", "amount", "date", "iso_currency_code", "name",
+                 "payment_channel", "pending", "transaction_type", "category", "category_id",
+                 "location", "payment_meta")
+NEVER_NULL = ("transaction_id", "account_id", "category", "location", "payment_meta")
+NEVER_NULL_IF_GIVEN = ("personal_finance_category", "counterparties")
+
 
 def records_from_bodies(files: DataFrame) -> DataFrame:
     """Records of transaction files whose records sit in their landed body.
 
     ``files`` holds readable files with ``path`` and ``body``; each array
-    element becomes one row with its 0-based ``pos``.
+    element becomes one row with its 0-based ``pos`` and the ``problems`` of its
+    text.  A body that is an object counts as one record.
     """
-    parsed = files.where(F.col("body").isNotNull() & F.col("readable")).select(
-        "path", F.posexplode(F.from_json("body", f"array<struct<{TRANSACTION_RECORD}>>"))
-        .alias("pos", "r"))
+    texts = F.when(is_array_text("body"), raw_array("body")).otherwise(F.array("body"))
+    parsed = (files.where(F.col("body").isNotNull() & F.col("readable"))
+              .select("path", F.posexplode(texts).alias("pos", "_text"))
+              .withColumn("r", F.from_json("_text", TRANSACTION_RECORD)))
     return parsed.select("path", F.col("pos").cast("int").alias("pos"),
-                         *[F.col("r")[f].alias(f) for f in TRANSACTION_RECORD_FIELDS])
+                         *[F.col("r")[f].alias(f) for f in TRANSACTION_RECORD_FIELDS],
+                         F.coalesce(object_keys("_text"), F.array().cast("array<string>")).alias("_keys")
+                         ).withColumn("problems", document_problems(F.col("_keys"))).drop("_keys")
 
 
 def record_columns(records: DataFrame) -> DataFrame:
@@ -90,14 +102,29 @@ def problems() -> Column:
     rounding.  Text columns must fit their limits in characters, the category
     measured after joining its path.
     """
+    return _reasons([(F.col(k).isNull(), f"null:{k}") for k in NEVER_NULL] + _value_checks())
+
+
+def document_problems(keys: Column) -> Column:
+    """The load rules broken by a record of a JSON document with the top-level
+    ``keys``: as ``problems``, and each of ``REQUIRED_KEYS`` must be there
+    ('missing:<key>').  Two optional structures must not be null when given.  A
+    value of another kind than the field's counts as null."""
+    given = {k: F.array_contains(keys, k) for k in {*REQUIRED_KEYS, *NEVER_NULL, *NEVER_NULL_IF_GIVEN}}
+    return _reasons([(~given[k], f"missing:{k}") for k in REQUIRED_KEYS]
+                    + [(given[k] & F.col(k).isNull(), f"null:{k}") for k in NEVER_NULL + NEVER_NULL_IF_GIVEN]
+                    + _value_checks())
+
+
+def _reasons(checks: list[tuple[Column, str]]) -> Column:
+    return F.filter(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in checks]),
+                    lambda r: r.isNotNull())
+
+
+def _value_checks() -> list[tuple[Column, str]]:
     checks = [
-        (F.col("transaction_id").isNull(), "null:transaction_id"),
-        (F.col("account_id").isNull(), "null:account_id"),
-        (F.col("category").isNull(), "null:category"),
         (F.coalesce(F.exists("category", lambda x: x.isNull()), F.lit(False)),
          "null:category_element"),
-        (F.col("location").isNull(), "null:location"),
-        (F.col("payment_meta").isNull(), "null:payment_meta"),
         (out_of_range("amount", MONEY), "range:amount"),
     ]
     flat = dict(zip(TRANSACTION_COLUMNS, flat_columns()))
@@ -108,13 +135,4 @@ def problems() -> Column:
         limit = TRANSACTION_TEXT_LIMITS.get(name, DEFAULT_TEXT_LIMIT)
         checks.append((F.coalesce(F.char_length(flat[name]) > limit, F.lit(False)),
                        f"length:{name}"))
-    return F.filter(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in checks]),
-                    lambda r: r.isNotNull())
-
-
-def counterparties(rows: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per element of each row's ``counterparties`` list, in list
-    order (``cp_pos``); a null or empty list gives none, repeats stay."""
-    exploded = rows.select(*keep, F.posexplode("counterparties").alias("cp_pos", "cp"))
-    return exploded.select(*keep, *[F.col("cp")[f].alias(f) for f in COUNTERPARTY_FIELDS],
-                           F.col("cp_pos").cast("int").alias("cp_pos"))
+    return checks

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import BALANCE, fixed_point, text_or_default
-from ledgerflow.functions.json_text import object_keys, raw_array
+from ledgerflow.functions.json_text import is_array_text, object_keys, raw_array
 from ledgerflow.operators import documents as D
 from ledgerflow.session import use_job_settings
 from ledgerflow.tables import read_table
@@ -64,12 +64,46 @@ def account_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
                      *[typed[c].alias(c) for c in ACCOUNT_COLUMNS], "pos")
 
 
+def account_files(listing: DataFrame) -> DataFrame:
+    """The distinct accounts files with their ``status``; a document that is not
+    an array is unreadable."""
+    files = D.feed_listing(listing, ACCOUNTS)
+    files = files.withColumn("readable", F.col("readable") & F.coalesce(is_array_text("body"), F.lit(False)))
+    return D.classify_files(files, D.any_of(raw_array("body"), _account_bad))
+
+
+def refused_accounts(listing: DataFrame) -> DataFrame:
+    """The rules broken by each refused accounts file: ``path``, ``reason`` and the
+    ``positions`` of all records that break the rule (none for 'unreadable')."""
+    def lacking(key: str) -> Column:
+        marked = F.transform(raw_array("body"),
+                             lambda text, i: F.when(F.from_json(text, ACCOUNT_DDL)[key].isNull(), i))
+        return F.filter(marked, lambda i: i.isNotNull())
+
+    nowhere = F.array().cast("array<int>")
+    broken = [F.struct(F.lit(f"null:{key}").alias("reason"), lacking(key).alias("positions"))
+              for key in ("account_id", "balances")]
+    files = account_files(listing)
+    unreadable = files.where("status = 'unreadable'").select("path", F.lit("unreadable").alias("reason"),
+                                                             nowhere.alias("positions"))
+    rejected = (files.where("status = 'rejected'").select("path", F.explode(F.array(*broken)).alias("_b"))
+                .select("path", "_b.reason", "_b.positions").where(F.size("positions") > 0))
+    return unreadable.unionByName(rejected)
+
+
+def accounts_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts files refused whole, loaded and newly arrived ones, with each rule
+    broken.  Refused files stay out of the accounts table and may be sent again."""
+    use_job_settings(spark)
+    loaded, arrived = (refused_accounts(read_table(spark, tables_dir, name))
+                       .select(F.lit(name).alias("table_name"), "path", "reason", "positions")
+                       for name in ("feed_files", "inbox_files"))
+    return loaded.unionByName(arrived)
+
+
 def refresh_accounts(listing: DataFrame) -> DataFrame:
     """The accounts table after upserting every accepted accounts file."""
-    files = D.classify_files(D.feed_listing(listing, ACCOUNTS),
-                    D.any_of(F.coalesce(raw_array("body"), F.array().cast("array<string>")),
-                             _account_bad))
-    accepted = files.where(F.col("status") == "accepted")
+    accepted = account_files(listing).where(F.col("status") == "accepted")
     rows = account_rows(accepted, ["path", "stamp", "fetched_at"])
     latest = rows.groupBy("account_id").agg(
         F.max_by(F.struct(*ACCOUNT_COLUMNS), F.struct("stamp", "path", "pos")).alias("_last"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import MONEY, fixed_point, iso_date, utc_wall_time, whole_number
@@ -280,6 +280,43 @@ def asset_balance_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_balances(_load(spark, tables_dir).rows.balances)
 
 
+def daily_net_worth(balances: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Assets, debts and net worth of each currency on every calendar day from its
+    first to its last balance, each account counting with its latest balance.
+
+    Accounts are reduced to the days on which their balance changes, and these to
+    one change a day and currency; only such daily sums are then added up in order.
+    """
+    key = ["iso_currency_code", "account_id"]
+    settled = (balances.where(F.col("account_id").isNotNull() & F.col("date").isNotNull() & F.col("current").isNotNull())
+               .groupBy(*key, "date")
+               .agg(F.max(F.struct("date_generated", "asset_report_id", "current")).alias("_b")))
+    earlier = F.lag("_b.current").over(Window.partitionBy(*key).orderBy("date"))
+    steps = settled.select(*key, "date", (F.col("_b.current") - F.coalesce(earlier, F.lit(0))).alias("step"),
+                           earlier.isNull().cast("int").alias("opened"))
+    debt = F.coalesce(F.col("type").isin("credit", "loan"), F.lit(False))
+    daily = (steps.join(accounts.select("account_id", "type"), "account_id", "left")
+             .groupBy("iso_currency_code", "date")
+             .agg(F.sum("opened").alias("accounts"), F.sum(F.when(~debt, F.col("step"))).alias("assets"),
+                  F.sum(F.when(debt, F.col("step"))).alias("debts")))
+    # Each day brings its changes and is followed by the days without any.
+    in_order = Window.partitionBy("iso_currency_code").orderBy("date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    sums = daily.select(
+        "iso_currency_code", "date", F.lead("date").over(in_order).alias("_next"),
+        F.sum("accounts").over(so_far).cast("bigint").alias("accounts"),
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("decimal(20,2)").alias(c) for c in ("assets", "debts")])
+    days = F.sequence("date", F.coalesce(F.date_sub("_next", 1), "date"))
+    return sums.select(F.explode(days).alias("date"), "iso_currency_code", "accounts", "assets", "debts",
+                       (F.col("assets") - F.col("debts")).cast("decimal(20,2)").alias("net_worth"))
+
+
+def net_worth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net worth per day and currency from the balances of all accepted reports."""
+    load = _load(spark, tables_dir)
+    return daily_net_worth(load.rows.balances, load.account_table)
+
+
 def purge_report(load: AssetLoad) -> DataFrame:
     """Delete the earliest report (by generation time, then id) and every row
     stored under its id; returns the remaining row count of each table."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.json_text import raw_array, raw_field
@@ -135,6 +135,46 @@ def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit(loaded_tables(spark, tables_dir))
 
 
+STATUS_FEEDS = (AC.ACCOUNTS, TX.FEED, LI.FEED)
+
+
+def load_status(links: DataFrame, files: DataFrame) -> DataFrame:
+    """Per connection and feed: how many files it delivered, what became of the
+    latest, when one last loaded and how many have failed since.  ``files`` has the
+    ``feed, bank_name, stamp, fetched_at, status`` of each delivered file."""
+    outcome = F.when(F.col("status") == "accepted", "loaded").otherwise(F.col("status"))
+    loaded_stamp = F.max(F.when(F.col("status") == "accepted", F.col("stamp"))).over(
+        Window.partitionBy("feed", "bank_name"))
+    later = F.col("_loaded").isNull() | (F.col("stamp") > F.col("_loaded"))
+    per_bank = (files.withColumn("_loaded", loaded_stamp).groupBy("feed", "bank_name")
+                .agg(F.count(F.lit(1)).alias("files"), F.max_by(outcome, "stamp").alias("last_outcome"),
+                     F.max(F.when(F.col("status") == "accepted", F.col("fetched_at"))).alias("last_loaded_at"),
+                     F.count(F.when((F.col("status") != "accepted") & later, 1)).alias("failed_since")))
+    wanted = links.select("token_id", "bank_name", (F.col("credential_ref") != "").alias("has_credential"),
+                          F.explode(F.array(*[F.lit(f) for f in STATUS_FEEDS])).alias("feed"))
+    return (wanted.join(per_bank, ["feed", "bank_name"], "left").na.fill(0, ["files", "failed_since"])
+            .select("token_id", "feed", "bank_name", "has_credential", "files", "last_outcome", "last_loaded_at",
+                    "failed_since"))
+
+
+def delivered_files(listing: DataFrame, records: DataFrame | None) -> DataFrame:
+    """Every accounts, transactions and liabilities file with its status under the
+    rules of its load."""
+    parts = {AC.ACCOUNTS: AC.account_files(listing), TX.FEED: TX.load_transactions(listing, records).files,
+             LI.FEED: D.classify_files(D.feed_listing(listing, LI.FEED), LI.document_bad())}
+    accounts, transactions, liabilities = (
+        files.select(F.lit(feed).alias("feed"), "bank_name", "stamp", "fetched_at", "status")
+        for feed, files in parts.items())
+    return accounts.unionByName(transactions).unionByName(liabilities)
+
+
+def connection_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the latest file of each connection and feed loaded, and failures since."""
+    use_job_settings(spark)
+    files = delivered_files(read_table(spark, tables_dir, "feed_files"), read_table(spark, tables_dir, "txn_records"))
+    return load_status(read_table(spark, tables_dir, "bank_links"), files)
+
+
 def ledger_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: files landed, unreadable, rejected by the feed's rules,
     accepted, and accepted files with no records."""
@@ -161,7 +201,7 @@ def ledger_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts.append(doc_files("categories", cats.isNull() | D.any_of(cats, AC._category_bad), cats))
     parts.append(doc_files("asset_report", AS.document_bad(),
                            F.from_json(raw_field("body", "report"), AS.REPORT_DDL)["items"]))
-    parts.append(doc_files("investments_holdings", F.lit(False), F.array(F.lit(1))))
+    parts.append(doc_files("investments_holdings", F.lit(False), raw_array("body", "holdings")))
     allf = parts[0].select("feed", "path", "status", "empty")
     for p in parts[1:]:
         allf = allf.unionByName(p.select("feed", "path", "status", "empty"))

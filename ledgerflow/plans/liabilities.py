@@ -4,7 +4,7 @@ A liabilities document is an object whose ``credit`` array holds one element
 per credit account; mortgages and student loans are ignored.  Every credit
 element needs all eight credit keys and ``aprs``, each APR tier its four keys;
 ``credit``, ``account_id``, ``is_overdue`` and ``aprs`` must not be null, and
-money must fit decimal(10,2) after half-up rounding.  One bad element rejects
+money must fit decimal(10,2) and percentages decimal(5,2) after half-up rounding.  One bad element rejects
 the file.  Accepted files are numbered in fetch order; per account the element
 latest in (import id, position) order is current, and every earlier one is
 archived under the import that replaced it, APR tiers travelling with it.
@@ -44,7 +44,8 @@ APR_COLUMNS = ("apr_percentage", "apr_type", "balance_subject_to_apr", "interest
 
 def _tier_bad(text: Column) -> Column:
     tier = F.from_json(text, APR_DDL)
-    return (D.lacks(text, APR_KEYS) | out_of_range(tier["balance_subject_to_apr"], MONEY)
+    return (D.lacks(text, APR_KEYS) | out_of_range(tier["apr_percentage"], APR)
+            | out_of_range(tier["balance_subject_to_apr"], MONEY)
             | out_of_range(tier["interest_charge_amount"], MONEY))
 
 

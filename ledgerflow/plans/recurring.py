@@ -139,6 +139,18 @@ class RecurringLoad:
                                    F.col("import_id").alias("file_import_id"))
 
 
+def unclaimed_members(load: RecurringLoad) -> DataFrame:
+    """Transaction ids listed only by ignored later copies of a stored stream and
+    held by no stream of that direction, with the import that first listed them."""
+    stored = load.streams.select("direction", "stream_id", F.struct("import_id", "pos").alias("_first"))
+    ignored = (load.occurrences.join(stored, ["direction", "stream_id"])
+               .where(F.struct("import_id", "pos") != F.col("_first")))
+    listed = (member_rows(ignored, ["import_id"]).groupBy("direction", "stream_id", "transaction_id")
+              .agg(F.min("import_id").alias("file_import_id")))
+    return (listed.join(load.members.select("direction", "transaction_id"), ["direction", "transaction_id"], "left_anti")
+            .select("direction", "stream_id", "transaction_id", "file_import_id"))
+
+
 def load_recurring(listing: DataFrame, order: list[str] | None = None,
                    start: int | Column = 1, ids: DataFrame | None = None) -> RecurringLoad:
     """Plan a load of every recurring file of ``listing`` (with ``ids``,
@@ -159,6 +171,11 @@ def recurring_members_insert_new(spark: SparkSession, tables_dir: str) -> DataFr
     return _load(spark, tables_dir).members
 
 
+def stream_members_unclaimed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member ids of later copies of known streams that no stream took over."""
+    return unclaimed_members(_load(spark, tables_dir))
+
+
 def recurring_streams_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stream of every readable recurring document, typed."""
     use_job_settings(spark)

@@ -215,3 +215,38 @@ def categories_refresh(spark: SparkSession, tables_dir: str, root: str | None =
     warehouse = _open(spark, root)
     run_categories(warehouse, read_table(spark, tables_dir, "feed_files"))
     return warehouse.read(CATEGORIES, "category_id string")
+
+
+# Offering the same files again ------------------------------------------------------
+
+def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: how many rows two states of a table have, and how many are found
+    only in the later or only in the earlier one.  Rows are compared in all
+    columns and counted as often as they occur."""
+    both = before.withColumn("_after", F.lit(0)).unionByName(after.withColumn("_after", F.lit(1)),
+                                                             allowMissingColumns=True)
+    more = (both.groupBy(*[c for c in both.columns if c != "_after"])
+            .agg(F.sum(1 - F.col("_after")).alias("_old"), F.sum("_after").alias("_new")))
+    total = {"rows_before": F.col("_old"), "rows_after": F.col("_new"),
+             "added": F.greatest(F.col("_new") - F.col("_old"), F.lit(0)),
+             "removed": F.greatest(F.col("_old") - F.col("_new"), F.lit(0))}
+    return more.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in total.items()])
+
+
+def liabilities_reload_diff(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """How each liabilities table changes when all its files are offered a second
+    time: not at all, since known files are skipped and refused ones refused again."""
+    warehouse = _open(spark, root)
+    listing = read_table(spark, tables_dir, "feed_files")
+    tables = {"credit": CREDIT, "credit_apr": APR, "credit_history": CREDIT_HISTORY,
+              "credit_apr_history": APR_HISTORY, "ledger": TX.LEDGER_TABLE}
+    states = []
+    for _ in range(2):
+        run_liabilities(warehouse, listing)
+        # Published files are never rewritten, so a state stays readable after the next run.
+        states.append({name: warehouse.read(table, "file_import_id bigint") for name, table in tables.items()})
+    out = None
+    for name in tables:
+        part = changes_between(states[0][name], states[1][name]).select(F.lit(name).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out

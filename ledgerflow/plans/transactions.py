@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import COORDINATE, MONEY, fixed_point, utc_wall_time
 from ledgerflow.functions.columns import category_path as category_path_text
+from ledgerflow.functions.json_text import is_array_text
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators import transactions as T
 from ledgerflow.operators.merge import with_successor
@@ -135,11 +136,11 @@ def delivered_records(files: DataFrame, records: DataFrame | None) -> DataFrame:
     parts = [T.records_from_bodies(files)]
     if records is not None:
         rel = records.where(F.col("path").startswith(f"{FEED}_") & F.col("path").rlike(pattern))
-        parts.insert(0, T.record_columns(rel))
+        parts.insert(0, T.record_columns(rel).withColumn("problems", T.problems()))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("problems", T.problems())
+    return out
 
 
 def drop_copies(flat: DataFrame) -> DataFrame:
@@ -247,6 +248,16 @@ def record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .dropDuplicates(["path", "pos", "reason"]))
 
 
+def transaction_documents_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of the raw transaction documents in the inbox that lacks a
+    key or breaks another load rule, one row per rule broken.  A document with
+    any such record would be refused whole."""
+    use_job_settings(spark)
+    files = transaction_files(read_table(spark, tables_dir, "inbox_files"))
+    return (T.records_from_bodies(files.where(is_array_text("body")))
+            .select("path", "pos", F.explode("problems").alias("reason")))
+
+
 # Queries over one load ------------------------------------------------------------
 
 def transactions_history(spark: SparkSession, tables_dir: str) -> DataFrame:

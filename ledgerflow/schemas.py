@@ -14,7 +14,6 @@ LOCATION_FIELDS = ("address", "city", "region", "postal_code", "country", "lat",
                    "store_number")
 PAYMENT_META_FIELDS = ("reference_number", "ppd_id", "payee", "by_order_of", "payer",
                        "payment_method", "payment_processor", "reason")
-PFC_FIELDS = ("primary", "detailed", "confidence_level")
 
 # One delivered transaction record, as a bank feed sends it.
 TRANSACTION_RECORD = (

@@ -29,6 +29,8 @@ BANK_FEEDS = ("transactions", "accounts", "liabilities", "recurring_transactions
 # Feeds fetched once for all connections, whose names carry no bank.
 BANKLESS_FEEDS = ("asset_report", "categories")
 ALL_FEEDS = BANK_FEEDS + BANKLESS_FEEDS
+# Results of the enrichment service, landed for all banks together.
+ENRICHED = "enriched"
 
 _STAMP = r"([0-9]{14})\.json$"
 
@@ -36,7 +38,7 @@ _STAMP = r"([0-9]{14})\.json$"
 def feed_pattern(feed: str) -> str:
     """Anchored file-name pattern of one feed; group 1 is the bank (if any),
     the last group the stamp."""
-    if feed in BANKLESS_FEEDS:
+    if feed in (*BANKLESS_FEEDS, ENRICHED):
         return rf"^{feed}_{_STAMP}"
     return rf"^{feed}_(.+)_{_STAMP}"
 
@@ -62,8 +64,8 @@ def name_parts(df: DataFrame, feed: str | None = None) -> DataFrame:
         feed_col = _any_feed()
         df = df.withColumn("feed", feed_col).where(F.col("feed").isNotNull())
         feed_col = F.col("feed")
-    bank = F.when(~feed_col.isin(*BANKLESS_FEEDS),
-                  F.regexp_extract(path, r"^(?:" + "|".join(BANK_FEEDS) + r")_(.+)_" + _STAMP, 1))
+    bank = F.when(~feed_col.isin(*BANKLESS_FEEDS, ENRICHED),
+                  F.regexp_extract(path, r"^(?:" + (feed or "|".join(BANK_FEEDS)) + r")_(.+)_" + _STAMP, 1))
     stamp = F.regexp_extract(path, r"_" + _STAMP, 1)
     return (df.withColumn("feed", feed_col)
               .withColumn("bank_name", bank)

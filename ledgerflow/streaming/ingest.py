@@ -116,15 +116,13 @@ def load_feeds(warehouse: Warehouse, listing: DataFrame, records: DataFrame | No
                          .otherwise("bad_record").alias("reason"))
     tables[TX.LEDGER_TABLE] = (registered.select("import_id", F.col("path").alias("file_name"),
                                                  "feed", "description"), "append")
-    tables[TX.REJECTS_TABLE] = (rejects, "append")
+    tables[TX.REJECTS_TABLE] = (TX.new_rejects(warehouse, rejects), "append")
     return warehouse.publish(tables)
 
 
-def all_feeds_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
-                     restarts: int = 1) -> DataFrame:
+def stream_feeds(spark: SparkSession, tables_dir: str, root: str | None = None, restarts: int = 1) -> Warehouse:
     """Register landed transaction, liabilities and recurring files as they
-    arrive and keep each feed's tables, across a stop and restart; returns
-    the ledger."""
+    arrive and keep each feed's tables, across a stop and restart."""
     use_job_settings(spark)
     root = root or new_scratch_dir(spark, "feeds")
     warehouse = Warehouse(spark, f"{root}/warehouse")
@@ -138,5 +136,25 @@ def all_feeds_stream(spark: SparkSession, tables_dir: str, root: str | None = No
                  .option("checkpointLocation", f"{root}/checkpoint")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-    ledger = warehouse.read(TX.LEDGER_TABLE, TX.LEDGER_SCHEMA)
+    return warehouse
+
+
+def all_feeds_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
+                     restarts: int = 1) -> DataFrame:
+    """The ledger shared by the feeds that ``stream_feeds`` loads."""
+    ledger = stream_feeds(spark, tables_dir, root, restarts).read(TX.LEDGER_TABLE, TX.LEDGER_SCHEMA)
     return ledger.select("file_name", "feed", "import_id")
+
+
+def all_feeds_tables(spark: SparkSession, tables_dir: str, root: str | None = None,
+                     restarts: int = 1) -> DataFrame:
+    """The credit and recurring-stream rows kept by ``stream_feeds`` in one frame, with
+    the import ids of the shared ledger.  Columns of the other kind are null."""
+    warehouse = stream_feeds(spark, tables_dir, root, restarts)
+    credit = warehouse.read(ST.CREDIT, "account_id string, file_import_id bigint").select(
+        F.lit("credit").alias("table_name"), F.col("account_id").alias("row_id"), *LI.CREDIT_COLUMNS, "file_import_id")
+    streams = warehouse.read(ST.STREAMS, "direction string, stream_id string, file_import_id bigint").select(
+        F.concat("direction", F.lit("_streams")).alias("table_name"), F.col("stream_id").alias("row_id"),
+        *[c for c in RC.STREAM_COLUMNS if c != "stream_id"], "file_import_id")
+    rows = credit.unionByName(streams, allowMissingColumns=True)
+    return rows.select(*[c for c in rows.columns if c != "file_import_id"], "file_import_id")
