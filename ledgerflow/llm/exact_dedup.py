@@ -70,9 +70,13 @@ def remember(spark: SparkSession, folder: str, digest_bits: int = 256,
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     # A key is published again whenever its count has grown.
-    return (spark.read.schema("key string, first struct<unnamed boolean, doc_id bigint, file string, row bigint>, "
-                              "n bigint, batch int").parquet(f"{folder}/known")
-            .groupBy("key").agg(F.max_by("first", "n").alias("first"), F.max("n").alias("n")))
+    latest = (spark.read.schema("key string, first struct<unnamed boolean, doc_id bigint, file string, row bigint>, "
+                                "n bigint, batch int").parquet(f"{folder}/known")
+              .groupBy("key").agg(F.max_by("first", "n").alias("first"), F.max("n").alias("n")))
+    # Spark splits the rows of a very common text in a later join only if no aggregate feeds that join.
+    state = new_scratch_dir(spark, "known")
+    latest.write.parquet(state)
+    return spark.read.schema(latest.schema).parquet(state)
 
 
 def exact_copies(documents: DataFrame, folder: str | None = None, digest_bits: int = 256,
