@@ -150,6 +150,9 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, radius: int =
     reached = (classes.join(linked.withColumnRenamed("node", "print"), "print", "left")
                .withColumn("component", F.coalesce("component", "print")))
     smallest = reached.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Spark splits a very large class in the join only if no aggregate feeds that join.
+    smallest.write.parquet(f"{scratch}-classes")
+    smallest = spark.read.schema(smallest.schema).parquet(f"{scratch}-classes")
     named = reached.join(smallest, "component").select("print", "component_id")
     return found.join(named, "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", *carry)
