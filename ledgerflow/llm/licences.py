@@ -1,13 +1,16 @@
 """The licence of every file: its own statement, or that of the nearest directory.
 
-Each line of a file, and the whole text of a licence file (``LICENSE``, ``COPYING``
-and the like), is compared with known licence statements by the cosine of their
-weighted words, where words that few statements share weigh most.  A file
-without a statement of its own takes the licence of the licence file in the
-nearest directory above it, found by joining directories on their paths.
-
-A line is taken for a statement if it holds one of the ``CUES``, as every known
-statement does; only such lines are compared.
+Every line, sentence and paragraph of a file is compared with known licence
+statements by the cosine of their weighted words, where words that few
+statements share weigh most.  Lines of a paragraph are joined, so a notice may be
+wrapped.  The whole text of a licence file (``LICENSE``, ``COPYING`` and the like) is
+also compared with the full licence texts; a match there counts before any
+statement, as licences quote each other.  A file without a statement of its own
+takes the licence of the licence file in the nearest directory above it, found by
+joining directories on their paths.
+
+To reach a cosine, a text must hold one of a few heavy words of the statement.
+Texts without any of these are left out early, which loses no match.
 """
 
 from __future__ import annotations
@@ -16,18 +19,24 @@ import math
 import re
 from collections import Counter
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from functools import lru_cache
+from importlib.resources import files as package_files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.session import new_scratch_dir
+
 #: Licence names and statements that announce them.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT license. See the LICENSE file in the project root for license information."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+            "permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License."),
@@ -48,13 +57,31 @@ TEMPLATES = [
 ]
 THRESHOLD = 0.75
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
-CUES = ["licen", "copyright", "permission", "redistribut"]
 _WORD = "[a-z0-9]+"
+#: A copyright line stands for itself; it is no part of the notice next to it.
+_OWNER = r"(?m)^([^a-z0-9\n]*(?:copyright|\(c\)|©)[^\n]*)$"
+#: Between paragraphs: lines without a letter or digit, as in a comment.
+_GAP = r"\n[^a-z0-9]*\n"
+_SENTENCE_END = r"(?<=[.!?])\s+"
 #: Words of any text; they count little.
 COMMON = set("a all and any are as at be by can for from have if in is it may not of on or other so that the these this "
              "to use was with work you 0 1 2 3 4".split())
 
 
+@lru_cache(maxsize=1)
+def full_texts() -> list[tuple[str, str]]:
+    """Whole licences by name.
+
+    Those that differ from another by little more than their name are made from it.
+    """
+    found = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8").lower()
+             for file in package_files("ledgerflow.llm").joinpath("licence_texts").iterdir() if file.name.endswith(".txt")}
+    found["AGPL-3.0"] = re.sub(r"gnu\s+general", "gnu affero general", found["GPL-3.0"])
+    found["CC-BY-4.0"] = found["CC-BY-SA-4.0"].replace("sharealike", "")
+    found["CC-BY-NC-4.0"] = found["CC-BY-SA-4.0"].replace("sharealike", "noncommercial")
+    return sorted((name, re.sub(_OWNER, "", text)) for name, text in found.items())
+
+
 def word_weights(templates: Sequence[tuple[str, str]]) -> tuple[list[Counter], dict[str, float], float]:
     """Words of each template, the weight of each word, and that of unknown words."""
     words = [Counter(re.findall(_WORD, text.lower())) for _, text in templates]
@@ -63,6 +90,24 @@ def word_weights(templates: Sequence[tuple[str, str]]) -> tuple[list[Counter], d
     return words, weights, math.log(1 + len(words))
 
 
+def needed_words(templates: Sequence[tuple[str, str]], threshold: float) -> set[str]:
+    """Words of which a text must hold one to reach the threshold with any template.
+
+    The cosine is at most the length of the part of the template that the text
+    shares, so for each template the heaviest words are taken until the rest is shorter.
+    """
+    words, weights, _ = word_weights(templates)
+    needed = set()
+    for own in words:
+        parts = sorted(((n * weights[w]) ** 2, w) for w, n in own.items())
+        rest = total = sum(part for part, _ in parts)
+        while parts and rest >= (threshold - 1e-6) ** 2 * total:
+            part, word = parts.pop()
+            rest -= part
+            needed.add(word)
+    return needed
+
+
 def directory(path: Column) -> Column:
     """The directory of a file; the top one is empty."""
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
@@ -72,31 +117,50 @@ def own_licences(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
                  threshold: float = THRESHOLD) -> DataFrame:
     """``(path, licence, score)`` of every path with a statement of its own.
 
-    The best statement counts; of equal scores the first name in the alphabet.
+    A full licence text in a licence file counts first, then the best statement; of
+    equal scores the first name in the alphabet.
     """
     spark = files.sparkSession
-    words, weights, unknown = word_weights(templates)
-    norms = [math.sqrt(sum((n * weights[w]) ** 2 for w, n in own.items())) for own in words]
-    # Both tables are as small as the list of templates.
-    known = spark.createDataFrame(list(weights.items()), "word string, weight double")
-    parts = spark.createDataFrame([(i, name, w, n * weights[w] / norm) for i, ((name, _), own, norm) in
-                                   enumerate(zip(templates, words, norms)) for w, n in own.items()],
-                                  "template int, licence string, word string, part double")
-    whole = F.when(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE), F.array(F.lower("text")))
-    lines = F.concat(F.coalesce(whole, F.array().cast("array<string>")), F.split(F.lower("text"), "\n"))
-    units = (files.where("path IS NOT NULL AND text IS NOT NULL")
-             .select("path", F.monotonically_increasing_id().alias("row"), F.posexplode(lines).alias("unit", "line"))
-             .where(reduce(or_, (F.contains("line", F.lit(word)) for word in CUES))))
-    counted = (units.select("path", "row", "unit", F.explode(F.regexp_extract_all("line", F.lit(_WORD), F.lit(0))).alias("word"))
-               .groupBy("path", "row", "unit", "word").agg(F.count(F.lit(1)).alias("n"))
-               .join(F.broadcast(known), "word", "left")
-               .withColumn("part", F.col("n") * F.coalesce("weight", F.lit(unknown))))
-    unit = ["path", "row", "unit"]
+    known, parts, unknown = [], [], {}
+    for full, texts in ((False, templates), (True, full_texts())):
+        words, weights, unknown[full] = word_weights(texts)
+        known += [(full, w, weight) for w, weight in weights.items()]
+        for i, ((name, _), own) in enumerate(zip(texts, words)):
+            norm = math.sqrt(sum((n * weights[w]) ** 2 for w, n in own.items()))
+            parts += [(full, i, name, w, n * weights[w] / norm) for w, n in own.items() if weights[w]]
+    # Both tables are as small as the lists of licences.
+    known = spark.createDataFrame(known, "full boolean, word string, weight double")
+    parts = spark.createDataFrame(parts, "full boolean, template int, licence string, word string, part double")
+    needed = F.array(*map(F.lit, sorted(needed_words(templates, threshold))))
+
+    def words_of(text: Column | str) -> Column:
+        return F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
+
+    def telling(text: Column | str) -> Column:
+        return F.arrays_overlap(words_of(text), needed)
+
+    licence_file = F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE)
+    texts = (files.where("path IS NOT NULL AND text IS NOT NULL")
+             .select("path", F.lower("text").alias("text"), licence_file.alias("whole"))
+             .where(F.col("whole") | telling("text"))
+             .withColumn("row", F.monotonically_increasing_id()))
+    paragraphs = F.split(F.regexp_replace("text", _OWNER, "\n$1\n"), _GAP)
+    sentences = F.flatten(F.transform(paragraphs, lambda p: F.split(p, _SENTENCE_END)))
+    statements = F.array_distinct(F.concat(F.split("text", "\n"), paragraphs, sentences))
+    whole = F.when(F.col("whole"), F.array(F.regexp_replace("text", _OWNER, "")))
+    units = (texts.select("path", "row", F.lit(False).alias("full"), F.posexplode(statements).alias("unit", "line"))
+             .where(telling("line"))
+             .unionByName(texts.select("path", "row", F.lit(True).alias("full"), F.posexplode(whole).alias("unit", "line"))))
+    unit = ["path", "row", "full", "unit"]
+    counted = (units.select(*unit, F.explode(words_of("line")).alias("word"))
+               .groupBy(*unit, "word").agg(F.count(F.lit(1)).alias("n"))
+               .join(F.broadcast(known), ["full", "word"], "left")
+               .withColumn("part", F.col("n") * F.coalesce("weight", F.when(F.col("full"), unknown[True]).otherwise(unknown[False]))))
     sizes = counted.groupBy(*unit).agg(F.sqrt(F.sum(F.col("part") * F.col("part"))).alias("size"))
-    products = (counted.withColumnRenamed("part", "own").join(F.broadcast(parts), "word")
+    products = (counted.withColumnRenamed("part", "own").join(F.broadcast(parts), ["full", "word"])
                 .groupBy(*unit, "template", "licence").agg(F.sum(F.col("own") * F.col("part")).alias("product")))
     scored = products.join(sizes, unit).withColumn("score", F.col("product") / F.col("size")).where(F.col("score") >= threshold)
-    best = F.min(F.struct((-F.round("score", 9)).alias("low"), "licence"))
+    best = F.min(F.struct((~F.col("full")).alias("statement"), (-F.round("score", 9)).alias("low"), "licence"))
     return scored.groupBy("path").agg(best.alias("best")).select("path", "best.licence", (-F.col("best.low")).alias("score"))
 
 
@@ -122,7 +186,10 @@ def file_licences(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
     a null path has no licence.
     """
     named = files.drop("licence", "score", "licence_directory", "directory")
-    own = own_licences(named.select("path", "text"), templates, threshold)
+    # Used twice below, and dear to find.
+    scratch = new_scratch_dir(files.sparkSession, "licences")
+    own_licences(named.select("path", "text"), templates, threshold).write.parquet(scratch)
+    own = files.sparkSession.read.parquet(scratch)
     name = F.element_at(F.split("path", "/"), -1)
     licensed = (own.where(name.rlike(LICENCE_FILE)).groupBy(directory(F.col("path")).alias("licence_directory"))
                 .agg(F.min(F.struct((-F.col("score")).alias("low"), "licence")).alias("best"))

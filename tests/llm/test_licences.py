@@ -6,13 +6,10 @@ from ledgerflow.llm import licences
 
 
 def brute_force(path, text):
-    """The best cosine over all lines, and the whole text of licence files."""
+    """The best cosine over all lines, sentences and the whole text."""
     words, weights, unknown = licences.word_weights(licences.TEMPLATES)
     best = None
-    whole = [text] if re.match(licences.LICENCE_FILE, path.split("/")[-1]) else []
-    for line in whole + text.split("\n"):
-        if not any(cue in line.lower() for cue in licences.CUES):
-            continue
+    for line in [text, *text.split("\n"), *re.split(r"(?<=[.!?])\s+", text)]:
         own = {w: n * weights.get(w, unknown) for w, n in Counter(re.findall("[a-z0-9]+", line.lower())).items()}
         for (name, _), t in zip(licences.TEMPLATES, words):
             other = {w: n * weights[w] for w, n in t.items()}
@@ -43,8 +40,30 @@ def test_own_and_inherited_licences(spark):
     assert by_id[50].licence == "Apache-2.0" and by_id[50].licence_directory == "a" and by_id[51].licence is None
 
 
-def test_every_known_statement_has_a_cue():
-    assert all(any(cue in text.lower() for cue in licences.CUES) for _, text in licences.TEMPLATES)
+GPL_NOTICE = """#!/usr/bin/env python
+# Copyright (C) 2020 A. Writer
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+import os
+"""
+
+
+def test_short_and_wrapped_statements(spark):
+    files = {"a.txt": ("CC BY-SA 4.0", "CC-BY-SA-4.0"), "b.txt": ("intro\nReleased under MIT.\nmore", "MIT"),
+             "c.txt": ("Apache 2.0", "Apache-2.0"), "d.py": (GPL_NOTICE, "GPL-3.0")}
+    found = licences.own_licences(spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string"))
+    assert {r.path: r.licence for r in found.collect()} == {p: name for p, (_, name) in files.items()}
+
+
+def test_full_texts_in_licence_files(spark):
+    owner = "Copyright (c) 2019-2021 A. Writer and others\nAll rights reserved.\n\n"
+    files = [(f"{name}/LICENSE", owner + text) for name, text in licences.full_texts()]
+    found = licences.own_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.licence for r in found} == {f"{name}/LICENSE": name for name, _ in licences.full_texts()}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "AGPL-3.0"} <= {r.licence for r in found}
 
 
 def test_no_files(spark):
