@@ -30,9 +30,11 @@ FEATURES = 4096
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-             "strong sub sup time tt u var".split())
+             "strong sub sup time tt u var math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+             "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover "
+             "semantics".split())
 #: Elements whose text a reader never sees as text.
-HIDDEN = set("script style noscript template head title svg math iframe object select textarea button".split())
+HIDDEN = set("script style noscript template title svg iframe object select textarea button annotation annotation-xml".split())
 #: A new one of these ends an open one of the same group, up to the element that holds the group.
 ITEMS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -48,7 +50,7 @@ class Page(HTMLParser):
         self.open: list[tuple[str, int]] = [("page", 0)]
         self.blocks: list[tuple[int, str]] = []
         self._run: list[str] = []
-        self._hidden: str | None = None
+        self._hidden: list[str] = []  # the open hidden element and those open in it
         self._links = 0
         self.feed(html)
         self.close()
@@ -64,10 +66,15 @@ class Page(HTMLParser):
         del self.open[place:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self._hidden[:1] == [tag] and tag in ("button", "select"):
+            self._hidden = []  # none of these can stand in a hidden element
         if self._hidden:
-            return
-        if tag in HIDDEN:
-            self._hidden = tag
+            if tag not in VOID:
+                self._hidden.append(tag)
+        elif tag in HIDDEN:
+            self._hidden = [tag]
+        elif tag == "head":
+            pass  # its end tag is often left out, and what a reader does not see in it is hidden anyway
         elif tag in VOID:
             self._run.append(" ")
         elif tag in INLINE:
@@ -92,9 +99,14 @@ class Page(HTMLParser):
             self.open.append((tag, len(self.parents) - 1))
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in self._hidden:
+            del self._hidden[len(self._hidden) - 1 - self._hidden[::-1].index(tag):]
+            return
         if self._hidden:
-            self._hidden = None if tag == self._hidden else self._hidden
-        elif tag == "a":
+            if tag != "head" and all(tag != name for name, _ in self.open[1:]):
+                return
+            self._hidden = []  # an element around the hidden one ends, and the hidden one with it
+        if tag == "a":
             self._links = max(0, self._links - 1)
         elif tag not in INLINE and tag not in VOID:
             for place in range(len(self.open) - 1, 0, -1):

@@ -29,6 +29,21 @@ def test_blocks_of_broken_markup():
     assert [text for _, text in page.blocks] == ["a", "b c d", "e& f", "g", "h", "ik"]
 
 
+@pytest.mark.parametrize("html, blocks", [
+    ("<html><head><title>t</title><meta charset=utf-8><body><p>a</p></body>", ["a"]),
+    ("<head><title>t</title><style>p {}</style><article><p>a</article>", ["a"]),
+    ("<head><noscript><link rel=x></head><body><p>a", ["a"]),
+    ("<div><button>x</div><p>a", ["a"]),
+    ("<div><select><option>x<option>y</div><p>a", ["a"]),
+    ("<div><button><div>x</div>y</button>a</div>b", ["a", "b"]),
+    ("<div><noscript><div>x</div></div><p>a", ["a"]),
+    ("<div><svg><g><path/><text>x</text></g></svg>a</div>", ["a"]),
+    ("<p>for <math><mi>n</mi><mo>=</mo><mn>2</mn></math> only", ["for n=2 only"]),
+])
+def test_missing_end_tags_hide_nothing_else(html, blocks):
+    assert [text for _, text in html_text.Page(html).blocks] == blocks
+
+
 def test_blocks_of_pages_not_learned_from(model):
     right = []
     for html in labelled_pages(copies=4, seed=99):
