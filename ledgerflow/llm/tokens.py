@@ -7,12 +7,13 @@ worker.  Most words of a corpus repeat, and the words of a whole Arrow batch
 are looked up and laid out with array operations.
 
 Texts in which white space follows a space cannot be cut that way; they are
-encoded piece by piece without the cache.  Special-token strings inside a text
-are ordinary text.
+encoded piece by piece without the cache.  Texts that contain one of the tokens
+added to the vocabulary, such as ``<|endoftext|>``, go to the tokenizer as they are.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from functools import lru_cache
@@ -50,7 +51,9 @@ class BatchEncoder:
     """Encodes batches of texts; keeps the ids of a few hundred thousand words."""
 
     def __init__(self, vocabulary: str):
-        self._model = Tokenizer.from_str(vocabulary).model
+        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._model = self._tokenizer.model
+        self._added = [token["content"] for token in json.loads(vocabulary).get("added_tokens") or []]
         self._letters = _byte_letters()
         self._forget()
 
@@ -65,7 +68,9 @@ class BatchEncoder:
         return array("I", [token.id for token in self._model.tokenize(letters)]).tobytes()
 
     def encode_one(self, text: str) -> bytes:
-        """The ids of one text, piece by piece, as unsigned 32-bit integers."""
+        """The ids of one text, without the word cache, as unsigned 32-bit integers."""
+        if any(token in text for token in self._added):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self._piece, _PIECES.findall(text)))
 
     def _learn(self, words: list[str]) -> None:
@@ -92,8 +97,10 @@ class BatchEncoder:
         """All ids of the texts, each followed by the end id, and the bounds of
         each text in them (one more than there are texts).  Null is empty."""
         texts = pc.fill_null(texts, "")
-        spaced = pc.match_substring_regex(texts, _SPACE_RUN)
-        words = pc.split_pattern(pc.if_else(spaced, "", texts), " ")
+        uncut = pc.match_substring_regex(texts, _SPACE_RUN)
+        for token in self._added:
+            uncut = pc.or_(uncut, pc.match_substring(texts, token))
+        words = pc.split_pattern(pc.if_else(uncut, "", texts), " ")
         firsts = np.asarray(words.offsets)[:-1].astype(np.int64) - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
         one_list = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
@@ -107,7 +114,7 @@ class BatchEncoder:
 
         # The first word of a text has no space before it; an uncut text is its own first word.
         heads = [self.encode_one(text if whole else text.split(" ", 1)[0])
-                 for text, whole in zip(texts.to_pylist(), spaced.to_pylist())]
+                 for text, whole in zip(texts.to_pylist(), uncut.to_pylist())]
         base = int(self._starts[-1])
         head_sizes = np.fromiter(map(len, heads), np.int64, len(heads)) // 4
         starts, sizes = self._starts[slots], self._starts[slots + 1] - self._starts[slots]

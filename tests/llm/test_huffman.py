@@ -36,7 +36,7 @@ def test_round_trip_of_blocks(documents, limit):
 
 
 def test_files_give_back_all_documents_in_order(spark, scratch):
-    texts = ["b " * 400, None, "", "a  b\n", "語 é", "tie", "tie", "x" * 3000]
+    texts = ["b " * 400, None, "", "a  b\n", "語 é", "tie", "tie", "a <|endoftext|> b"]
     ids = [5, 3, 9, 1, 7, 2, 2, -4]
     documents = spark.createDataFrame([(i, t, 1) for i, t in zip(ids, texts)], "doc_id bigint, text string, part int")
     huffman.write_ids(documents.repartition(3), f"{scratch}/coded")

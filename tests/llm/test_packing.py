@@ -13,12 +13,11 @@ ODD_TEXTS = ["", None, " ", "a  b", "x \n y", "don't  won't", "日本 語 é", "
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.text(alphabet=" \n\tab'sé9!\u0085語", max_size=40), min_size=1, max_size=20))
+@given(st.lists(st.lists(st.sampled_from([*" \n\tab'sé9!\u0085語", "<|endoftext|>"]), max_size=40).map("".join), min_size=1, max_size=20))
 def test_cached_ids_equal_the_tokenizer(texts):
     import pyarrow as pa
 
     whole = Tokenizer.from_file(tokenizer_path())
-    whole.encode_special_tokens = True
     ids, bounds = BatchEncoder(read_vocabulary(None)).encode(pa.array(texts))
     found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
     assert found == [whole.encode(t, add_special_tokens=False).ids + [0] for t in texts]
@@ -54,7 +53,6 @@ def test_spark_pieces_rebuild_every_document(spark):
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, ids string").repartition(3)
     found = packing.packed_sequences(documents, block_tokens=64).collect()
     whole = Tokenizer.from_file(tokenizer_path())
-    whole.encode_special_tokens = True
     built = {}
     for r in sorted((r for r in found if r.doc_id not in (0, None)), key=lambda r: (r.doc_id, r.start)):
         assert r.start == len(built.get(r.doc_id, b"")) // 4 and len(r.ids) == 4 * r.length
