@@ -1,9 +1,9 @@
-"""Mixing documents so that each domain gets its target share of all words.
+"""Mixing documents so that each domain gets its target share of all tokens.
 
 A document rarely belongs to one domain alone.  A classifier fitted to labelled
-documents gives each one its probabilities, and its words count towards every
+documents gives each one its probabilities, and its tokens count towards every
 domain in proportion.  What is sought is a rate for each document, not below zero,
-so that the words expected of each domain meet their targets.
+so that the tokens expected of each domain meet their targets.
 
 The rates start at 1 and follow from projected gradient steps of that
 least-squares problem.  A step only needs the totals per domain, which are one
@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.quality import FEATURES, Features, describe, held_out, training_rows
 from ledgerflow.llm.session import prepare
+from ledgerflow.llm.tokens import batch_encoder, read_vocabulary
 from ledgerflow.session import new_scratch_dir
 
-#: Words of each domain in the mix: a little rough and noisy text is wanted, so that a model knows it.
+#: Tokens of each domain in the mix: a little rough and noisy text is wanted, so that a model knows it.
 TARGET_WEIGHTS = {"clean": 0.98, "toxic": 0.01, "junk": 0.01}
 STEPS = 60
 TOLERANCE = 1e-3
@@ -139,7 +140,7 @@ def fitted_factors(shares: DataFrame, targets: Mapping[str, float], domains: lis
                    steps: int = STEPS, tolerance: float = TOLERANCE) -> np.ndarray:
     """The factors of the steps that bring the domains to their target weights.
 
-    ``shares`` has ``words`` and ``shares`` (one number per domain) of each document.
+    ``shares`` has ``tokens`` and ``shares`` (one number per domain) of each document.
     The domain with the largest weight is used once on average and sets the size
     of the mix; a domain that has less than its part of that is used whole.
     """
@@ -147,19 +148,19 @@ def fitted_factors(shares: DataFrame, targets: Mapping[str, float], domains: lis
     weights = weights / weights.sum()
 
     def totals(factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expected words per domain, and per pair of domains."""
+        """Expected tokens per domain, and per pair of domains over the documents in use."""
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((len(domains) + 1, len(domains)))
             for batch in batches:
                 if batch.num_rows:
                     own = np.asarray(batch["shares"].flatten()).reshape(-1, len(domains))
-                    words = np.asarray(batch["words"]).astype(np.float64)
-                    sums[0] += (words * replayed(own, factors)) @ own
-                    sums[1:] += (own * words[:, None]).T @ own
+                    tokens, rates = np.asarray(batch["tokens"]).astype(np.float64), replayed(own, factors)
+                    sums[0] += (tokens * rates) @ own
+                    sums[1:] += (own * (tokens * (rates > 0))[:, None]).T @ own
             place = np.arange(sums.size)
             yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel())], ["place", "total"])
 
-        rows = shares.select("words", "shares").mapInArrow(add, "place bigint, total double")
+        rows = shares.select("tokens", "shares").mapInArrow(add, "place bigint, total double")
         sums = np.zeros((len(domains) + 1) * len(domains))
         for r in rows.groupBy("place").agg(F.sum("total").alias("total")).collect():
             sums[r.place] = r.total
@@ -177,26 +178,28 @@ def fitted_factors(shares: DataFrame, targets: Mapping[str, float], domains: lis
         if np.abs(now - target).max() <= tolerance * target.sum():
             break
         factors = np.vstack([factors, scale @ (now - target)])
-        now, _ = totals(factors)
+        now, pairs = totals(factors)
     return factors
 
 
-def domain_shares(documents: DataFrame, classifier: Classifier) -> DataFrame:
-    """``(doc_id, words, shares)`` of each whole text; a null text has no words."""
-    shared = documents.sparkSession.sparkContext.broadcast(classifier)
+def domain_shares(documents: DataFrame, classifier: Classifier, tokenizer: str | None = None) -> DataFrame:
+    """``(doc_id, tokens, shares)`` of each whole text; a null text has no tokens."""
+    shared = documents.sparkSession.sparkContext.broadcast((classifier, read_vocabulary(tokenizer)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier, vocabulary = shared.value
         for batch in batches:
             if batch.num_rows:
-                shares = shared.value.probabilities(present(batch["text"]))
-                words = pc.fill_null(pc.count_substring_regex(batch["text"], r"[^ \t\n\v\f\r]+"), 0).cast(pa.int64())
+                shares = classifier.probabilities(present(batch["text"]))
+                _, ends = batch_encoder(vocabulary).encode(batch["text"])
+                tokens = pa.array(np.diff(ends) - 1)  # without the end id
                 bounds = np.arange(0, shares.size + 1, shares.shape[1], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], words, pa.ListArray.from_arrays(pa.array(bounds), pa.array(shares.ravel()))],
-                    ["doc_id", "words", "shares"])
+                    [batch["doc_id"], tokens, pa.ListArray.from_arrays(pa.array(bounds), pa.array(shares.ravel()))],
+                    ["doc_id", "tokens", "shares"])
 
     return (documents.select(F.col("doc_id").cast("bigint"), "text")
-            .mapInArrow(run, "doc_id bigint, words bigint, shares array<double>"))
+            .mapInArrow(run, "doc_id bigint, tokens bigint, shares array<double>"))
 
 
 def place_of(doc_id: Column) -> Column:
@@ -222,12 +225,12 @@ def rated(shares: DataFrame, factors: np.ndarray) -> DataFrame:
                 own = np.asarray(batch["shares"].flatten()).reshape(batch.num_rows, -1)
                 rates = replayed(own, factors)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[c] for c in ("doc_id", "words", "shares")), pa.array(rates),
+                    [*(batch[c] for c in ("doc_id", "tokens", "shares")), pa.array(rates),
                      pa.array(copies_of(rates, np.asarray(batch["place"])))],
-                    ["doc_id", "words", "shares", "rate", "copies"])
+                    ["doc_id", "tokens", "shares", "rate", "copies"])
 
-    return shares.select("doc_id", "words", "shares", place_of(F.col("doc_id")).alias("place")).mapInArrow(
-        run, "doc_id bigint, words bigint, shares array<double>, rate double, copies bigint")
+    return shares.select("doc_id", "tokens", "shares", place_of(F.col("doc_id")).alias("place")).mapInArrow(
+        run, "doc_id bigint, tokens bigint, shares array<double>, rate double, copies bigint")
 
 
 def solved(documents: DataFrame, labels: DataFrame,
@@ -267,5 +270,5 @@ def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     classifier, shares, factors = solved(spark.read.parquet(f"{tables_dir}/documents.parquet"),
                                          spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return rated(shares, factors).select(
-        "doc_id", "words", *(F.col("shares")[i].alias(f"{d}_share") for i, d in enumerate(classifier.domains)),
+        "doc_id", "tokens", *(F.col("shares")[i].alias(f"{d}_share") for i, d in enumerate(classifier.domains)),
         "rate", "copies")

@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from ledgerflow.llm import mixing
+from ledgerflow.llm.tokens import tokenizer_path
 
 DOMAINS = ["clean", "toxic", "junk"]
 
@@ -11,7 +13,7 @@ def test_rates_meet_the_targets(spark):
     own = rng.dirichlet([0.2, 0.1, 0.1], 3000)
     words = rng.integers(1, 900, 3000)
     frame = spark.createDataFrame([(i, int(w), s.tolist()) for i, (w, s) in enumerate(zip(words, own))],
-                                  "doc_id bigint, words bigint, shares array<double>")
+                                  "doc_id bigint, tokens bigint, shares array<double>")
     factors = mixing.fitted_factors(frame, {"clean": 0.9, "toxic": 0.06, "junk": 0.04}, DOMAINS)
     found = mixing.rated(frame, factors).toPandas().sort_values("doc_id")
     totals = (found.rate.values * words) @ own
@@ -21,6 +23,15 @@ def test_rates_meet_the_targets(spark):
     assert abs((found["copies"] * words).sum() / (found.rate * words).sum() - 1) < 0.05
 
 
+def test_tokens_are_those_of_the_tokenizer(spark):
+    texts = ["don't  stop", "語" * 50, None, "", "x <|endoftext|>"]
+    classifier = mixing.Classifier(DOMAINS, np.zeros(3), np.zeros((3, mixing.FEATURES)))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    whole = Tokenizer.from_file(tokenizer_path())
+    found = {r.doc_id: r.tokens for r in mixing.domain_shares(frame, classifier).collect()}
+    assert found == {i: len(whole.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
 def made_up(rng, domain):
     """Invented words; rough texts hold one of two invented insults, junk is in capitals with marks."""
     words = ["".join(rng.choice(list("aeioulnst"), rng.integers(2, 6))) for _ in range(rng.integers(5, 50))]
