@@ -3,7 +3,8 @@
 A document rarely belongs to one domain alone.  A classifier fitted to labelled
 documents gives each one its probabilities, and its tokens count towards every
 domain in proportion.  What is sought is a rate for each document, not below zero,
-so that the tokens expected of each domain meet their targets.
+so that the tokens expected of each domain meet their targets.  Documents of a
+scarce domain are used more than once.
 
 The rates start at 1 and follow from projected gradient steps of that
 least-squares problem.  A step only needs the totals per domain, which are one
@@ -15,6 +16,7 @@ nothing the size of the corpus is kept between steps.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -142,7 +144,9 @@ def fitted_factors(shares: DataFrame, targets: Mapping[str, float], domains: lis
 
     ``shares`` has ``tokens`` and ``shares`` (one number per domain) of each document.
     The domain with the largest weight is used once on average and sets the size
-    of the mix; a domain that has less than its part of that is used whole.
+    of the mix; the rates of a domain that has less than its part of that rise above 1.
+    If no single document has as much of a domain as the mix should have, no rates can
+    meet that weight; the domain is then left as it is.  Warns if a weight is not met.
     """
     weights = np.array([targets[d] for d in domains])
     weights = weights / weights.sum()
@@ -172,13 +176,24 @@ def fitted_factors(shares: DataFrame, targets: Mapping[str, float], domains: lis
     if not now.sum():
         return factors
     main = int(weights.argmax())
-    target = np.minimum(weights * now[main] / weights[main], now)
-    scale = np.linalg.pinv(pairs + 1e-9 * np.trace(pairs) * np.eye(len(domains)))
+    wanted = weights * now[main] / weights[main]
+    most = shares.where("tokens > 0").agg(*(F.max(F.col("shares")[i]) for i in range(len(domains)))).first()
+    target = np.where(np.array(most) >= weights, wanted, np.minimum(wanted, now))
+    scarce = (target > now * (1 + 1e-9)).any()
+
+    def inverse(pairs: np.ndarray) -> np.ndarray:
+        return np.linalg.pinv(pairs + 1e-9 * np.trace(pairs) * np.eye(len(domains)))
+
+    scale = inverse(pairs)
     for _ in range(steps):
         if np.abs(now - target).max() <= tolerance * target.sum():
             break
         factors = np.vstack([factors, scale @ (now - target)])
         now, pairs = totals(factors)
+        if scarce:  # many other documents fall out of use, and steps sized for all would be far too short
+            scale = inverse(pairs)
+    if np.abs(now - wanted).max() > tolerance * wanted.sum():
+        warnings.warn(f"the mix has {dict(zip(domains, (now / now.sum()).round(4).tolist()))}, not the weights asked for")
     return factors
 
 

@@ -23,6 +23,18 @@ def test_rates_meet_the_targets(spark):
     assert abs((found["copies"] * words).sum() / (found.rate * words).sum() - 1) < 0.05
 
 
+@pytest.mark.parametrize("weights", [[0.9, 0.05, 0.05], [0.6, 0.39, 0.01]])
+def test_scarce_domains_meet_their_targets(spark, weights):
+    rng = np.random.default_rng(8)
+    own = rng.dirichlet([2, 0.02, 0.01], 4000)
+    tokens = rng.integers(1, 900, 4000)
+    frame = spark.createDataFrame([(i, int(n), s.tolist()) for i, (n, s) in enumerate(zip(tokens, own))],
+                                  "doc_id bigint, tokens bigint, shares array<double>")
+    rates = mixing.replayed(own, mixing.fitted_factors(frame, dict(zip(DOMAINS, weights)), DOMAINS))
+    totals = (rates * tokens) @ own
+    assert rates.min() >= 0 and np.allclose(totals / totals.sum(), weights, atol=3e-3)
+
+
 def test_tokens_are_those_of_the_tokenizer(spark):
     texts = ["don't  stop", "語" * 50, None, "", "x <|endoftext|>"]
     classifier = mixing.Classifier(DOMAINS, np.zeros(3), np.zeros((3, mixing.FEATURES)))
