@@ -44,14 +44,6 @@ def object_keys(text: Column | str) -> Column:
     return F.json_object_keys(_col(text))
 
 
-def missing_keys(text: Column | str, required: list[str] | tuple[str, ...]) -> Column:
-    """The required keys absent from a JSON object text, as an array.
-
-    A null or non-object text lacks every key."""
-    keys = F.coalesce(object_keys(text), F.array().cast("array<string>"))
-    return F.array_except(F.array(*[F.lit(k) for k in required]), keys)
-
-
 def raw_field(text: Column | str, field: str) -> Column:
     """The raw JSON text of one field of an object (null when absent or null)."""
     return F.from_json(_col(text), f"`{field}` string")[field]

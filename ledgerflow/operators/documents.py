@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.json_text import missing_keys
 from ledgerflow.operators import ledger as L
 from ledgerflow.sources.landing import feed_listing
 
@@ -24,11 +23,6 @@ def readable_documents(listing: DataFrame, feed: str) -> DataFrame:
             .where(F.col("readable") & F.col("body").isNotNull()))
 
 
-def lacks(text: Column, required: tuple[str, ...] | list[str]) -> Column:
-    """True when the JSON object text lacks one of ``required`` (or is null)."""
-    return F.size(missing_keys(text, list(required))) > 0
-
-
 def any_of(array: Column, predicate) -> Column:
     """True when some element of ``array`` satisfies ``predicate`` (false for
     a null or empty array)."""

@@ -24,6 +24,7 @@ from ledgerflow.functions.columns import MONEY, fixed_point, iso_date, utc_wall_
 from ledgerflow.functions.json_text import raw_field
 from ledgerflow.operators import documents as D
 from ledgerflow.operators.merge import first_per_key
+from ledgerflow.operators.rules import array_of, breaks_a_rule, plain_keys, record, value
 from ledgerflow.session import use_job_settings
 from ledgerflow.tables import read_table
 
@@ -42,15 +43,6 @@ TX_DDL = ("transaction_id string, account_id string, amount double, iso_currency
           "pending boolean")
 HISTORY_DDL = "date string, current double, iso_currency_code string, unofficial_currency_code string"
 
-REPORT_KEYS = ("asset_report_id", "date_generated", "days_requested", "items")
-ITEM_KEYS = ("item_id", "institution_name", "institution_id", "date_last_updated", "accounts")
-ACCOUNT_KEYS = ("account_id", "mask", "name", "official_name", "type", "subtype",
-                "days_available", "balances", "transactions", "historical_balances")
-BALANCES_KEYS = ("available", "current", "iso_currency_code")
-TX_KEYS = ("transaction_id", "account_id", "amount", "iso_currency_code",
-           "original_description", "date", "pending")
-HISTORY_KEYS = ("date", "current", "iso_currency_code")
-
 ITEM_COLUMNS = ("item_id", "institution_name", "institution_id", "date_last_updated",
                 "asset_report_id")
 ACCOUNT_COLUMNS = ("account_id", "name", "official_name", "mask", "available", "current",
@@ -64,27 +56,24 @@ BALANCE_COLUMNS = ("account_id", "date", "current", "iso_currency_code",
                    "unofficial_currency_code", "asset_report_id")
 
 
-def _account_bad(text: Column) -> Column:
-    a = F.from_json(text, ACCOUNT_DDL)
-    return (D.lacks(text, ACCOUNT_KEYS) | a["days_available"].isNull() | a["balances"].isNull()
-            | a["transactions"].isNull() | a["historical_balances"].isNull()
-            | D.lacks(a["balances"], BALANCES_KEYS)
-            | D.any_of(a["transactions"], lambda t: D.lacks(t, TX_KEYS))
-            | D.any_of(a["historical_balances"], lambda h: D.lacks(h, HISTORY_KEYS)))
-
-
-def _item_bad(text: Column) -> Column:
-    i = F.from_json(text, ITEM_DDL)
-    return (D.lacks(text, ITEM_KEYS) | i["date_last_updated"].isNull() | i["accounts"].isNull()
-            | D.any_of(i["accounts"], _account_bad))
+_ACCOUNT = record({
+    **plain_keys("account_id", "mask", "name", "official_name", "type", "subtype"),
+    "days_available": value("double", nullable=False),
+    "balances": record(plain_keys("available", "current", "iso_currency_code")),
+    "transactions": array_of(record(plain_keys("transaction_id", "account_id", "amount", "iso_currency_code",
+                                               "original_description", "date", "pending"))),
+    "historical_balances": array_of(record(plain_keys("date", "current", "iso_currency_code")))})
+_ITEM = record({**plain_keys("item_id", "institution_name", "institution_id"),
+                "date_last_updated": value(nullable=False), "accounts": array_of(_ACCOUNT)})
+#: What an asset-report document must hold to load.
+RULES = record({"report": record({
+    "asset_report_id": value(), "date_generated": value(nullable=False),
+    "days_requested": value("double", nullable=False), "items": array_of(_ITEM)})})
 
 
 def document_bad() -> Column:
     """True when an asset-report document breaks a load rule."""
-    report = raw_field("body", "report")
-    r = F.from_json(report, REPORT_DDL)
-    return (report.isNull() | D.lacks(report, REPORT_KEYS) | r["date_generated"].isNull()
-            | r["days_requested"].isNull() | r["items"].isNull() | D.any_of(r["items"], _item_bad))
+    return breaks_a_rule(RULES, F.col("body"))
 
 
 @dataclass

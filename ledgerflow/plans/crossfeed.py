@@ -14,9 +14,11 @@ from ledgerflow.plans import assets as AS
 from ledgerflow.plans import liabilities as LI
 from ledgerflow.plans import recurring as RC
 from ledgerflow.plans import transactions as TX
-from ledgerflow.session import use_job_settings
+from ledgerflow.plans import warehouse as W
+from ledgerflow.session import new_scratch_dir, use_job_settings
 from ledgerflow.sources import connections as C
 from ledgerflow.sources import landing as S
+from ledgerflow.store import Warehouse
 from ledgerflow.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -112,27 +114,32 @@ def audit(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def loaded_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The tables written by the transaction, liability, recurring and asset loads."""
-    use_job_settings(spark)
-    listing = read_table(spark, tables_dir, "feed_files")
-    tx = TX.load_from_tables(spark, tables_dir)
-    li = LI.load_liabilities(listing)
-    rc = RC.load_recurring(listing)
-    asl = AS.load_assets(listing)
-    return {
-        "transactions": tx.current, "transaction_counterparties": tx.counterparties_current,
-        "liabilities_credit": li.current, "liabilities_credit_apr": li.aprs_current,
-        "recurring_streams": rc.stream_table, "recurring_members": rc.members,
-        "asset_report": asl.report_table, "asset_item": asl.item_table,
-        "asset_account": asl.account_table, "asset_transaction": asl.transaction_table,
-        "asset_historical_balance": asl.balance_table,
-    }
+#: The audited tables and the names they have in the warehouse.
+AUDITED = {
+    "transactions": "transactions", "transaction_counterparties": "counterparties",
+    "liabilities_credit": "credit", "liabilities_credit_apr": "credit_apr",
+    "recurring_streams": "streams", "recurring_members": "stream_members",
+    **{name: name for name in ("asset_report", "asset_item", "asset_account", "asset_transaction",
+                               "asset_historical_balance")},
+}
 
 
-def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Duplicate keys and orphans in the loaded tables (none after a correct load)."""
-    return audit(loaded_tables(spark, tables_dir))
+def audit_warehouse(warehouse: Warehouse) -> DataFrame:
+    """Duplicate keys and orphaned children in the tables as they are stored."""
+    tables = W.stored_tables(warehouse)
+    return audit({name: tables[stored] for name, stored in AUDITED.items()})
+
+
+def constraint_audit(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Duplicate keys and orphans in the tables that the transaction, liability,
+    recurring and asset loads have written (none after correct loads)."""
+    use_job_settings(spark)
+    warehouse = Warehouse(spark, root or new_scratch_dir(spark, "warehouse"))
+    status = W.run_loads(warehouse, read_table(spark, tables_dir, "feed_files"), read_table(spark, tables_dir, "txn_records"),
+                         {feed: W.LOADS[feed] for feed in (TX.FEED, LI.FEED, RC.FEED, AS.FEED)})
+    if failed := status.where("NOT loaded").first():
+        raise RuntimeError(f"the {failed.feed} load failed: {failed.error}")
+    return audit_warehouse(warehouse)
 
 
 STATUS_FEEDS = (AC.ACCOUNTS, TX.FEED, LI.FEED)
@@ -195,8 +202,12 @@ def ledger_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts.append(doc_files("recurring_transactions", RC.document_bad(),
                            F.concat(F.coalesce(raw_array("body", "inflow_streams"), F.array().cast("array<string>")),
                                     F.coalesce(raw_array("body", "outflow_streams"), F.array().cast("array<string>")))))
-    parts.append(doc_files("accounts", D.any_of(F.coalesce(raw_array("body"), F.array().cast("array<string>")),
-                                                AC._account_bad), raw_array("body")))
+    # A readable accounts document that is not an array is refused by the load's rules.
+    accounts = D.feed_listing(listing, AC.ACCOUNTS).select("path", "readable")
+    parts.append(AC.account_files(listing).drop("readable").join(accounts, "path").select(
+        "path", F.when((F.col("status") == "unreadable") & F.col("readable") & F.col("body").isNotNull(), "rejected")
+        .otherwise(F.col("status")).alias("status"),
+        F.coalesce(F.size(raw_array("body")) == 0, F.lit(True)).alias("empty"), F.lit(AC.ACCOUNTS).alias("feed")))
     cats = raw_array("body", "categories")
     parts.append(doc_files("categories", cats.isNull() | D.any_of(cats, AC._category_bad), cats))
     parts.append(doc_files("asset_report", AS.document_bad(),

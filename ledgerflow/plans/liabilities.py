@@ -17,18 +17,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import APR, MONEY, fixed_point, iso_date, out_of_range
+from ledgerflow.functions.columns import APR, MONEY, fixed_point, iso_date
 from ledgerflow.functions.json_text import raw_array
 from ledgerflow.operators import documents as D
 from ledgerflow.operators.merge import with_successor
+from ledgerflow.operators.rules import array_of, breaks_a_rule, plain_keys, record, value
 from ledgerflow.session import use_job_settings
 from ledgerflow.tables import read_table
 
 FEED = "liabilities"
-CREDIT_KEYS = ("account_id", "is_overdue", "last_payment_amount", "last_payment_date",
-               "last_statement_issue_date", "last_statement_balance", "minimum_payment_amount",
-               "next_payment_due_date", "aprs")
-APR_KEYS = ("apr_percentage", "apr_type", "balance_subject_to_apr", "interest_charge_amount")
 CREDIT_DDL = ("account_id string, is_overdue boolean, last_payment_amount double, "
               "last_payment_date string, last_statement_issue_date string, "
               "last_statement_balance double, minimum_payment_amount double, "
@@ -42,26 +39,20 @@ CREDIT_COLUMNS = ("account_id", "is_overdue", "last_payment_amount", "last_payme
 APR_COLUMNS = ("apr_percentage", "apr_type", "balance_subject_to_apr", "interest_charge_amount")
 
 
-def _tier_bad(text: Column) -> Column:
-    tier = F.from_json(text, APR_DDL)
-    return (D.lacks(text, APR_KEYS) | out_of_range(tier["apr_percentage"], APR)
-            | out_of_range(tier["balance_subject_to_apr"], MONEY)
-            | out_of_range(tier["interest_charge_amount"], MONEY))
-
-
-def _credit_bad(text: Column) -> Column:
-    c = F.from_json(text, CREDIT_DDL)
-    bad = (D.lacks(text, CREDIT_KEYS) | c["account_id"].isNull() | c["is_overdue"].isNull()
-           | c["aprs"].isNull())
-    for m in CREDIT_MONEY:
-        bad = bad | out_of_range(c[m], MONEY)
-    return bad | D.any_of(c["aprs"], _tier_bad)
+_TIER = record({"apr_percentage": value("double", fits=APR), "apr_type": value(),
+                "balance_subject_to_apr": value("double", fits=MONEY),
+                "interest_charge_amount": value("double", fits=MONEY)})
+_CREDIT = record({"account_id": value(nullable=False), "is_overdue": value("boolean", nullable=False),
+                  **{name: value("double", fits=MONEY) for name in CREDIT_MONEY},
+                  **plain_keys("last_payment_date", "last_statement_issue_date", "next_payment_due_date"),
+                  "aprs": array_of(_TIER)})
+#: What a liabilities document must hold to load.
+RULES = record({"credit": array_of(_CREDIT)})
 
 
 def document_bad() -> Column:
     """True when a liabilities document breaks a load rule."""
-    credit = raw_array("body", "credit")
-    return credit.isNull() | D.any_of(credit, _credit_bad)
+    return breaks_a_rule(RULES, F.col("body"))
 
 
 def credit_rows(docs: DataFrame, keep: list) -> DataFrame:

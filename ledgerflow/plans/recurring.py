@@ -21,19 +21,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import MONEY, fixed_point, iso_date, out_of_range, utc_wall_time
+from ledgerflow.functions.columns import MONEY, fixed_point, iso_date, utc_wall_time
 from ledgerflow.functions.json_text import raw_array
 from ledgerflow.operators import documents as D
 from ledgerflow.operators.merge import first_per_key
+from ledgerflow.operators.rules import array_of, breaks_a_rule, plain_keys, record, value
 from ledgerflow.session import use_job_settings
 from ledgerflow.tables import read_table
 
 FEED = "recurring_transactions"
 DIRECTIONS = ("inflow", "outflow")
-STREAM_KEYS = ("stream_id", "account_id", "category_id", "description", "merchant_name",
-               "first_date", "last_date", "frequency", "average_amount", "last_amount",
-               "is_active", "status", "is_user_modified", "last_user_modified_datetime",
-               "personal_finance_category", "transaction_ids")
 STREAM_DDL = ("stream_id string, account_id string, category_id string, description string, "
               "merchant_name string, first_date string, last_date string, frequency string, "
               "average_amount string, last_amount string, is_active boolean, status string, "
@@ -41,7 +38,6 @@ STREAM_DDL = ("stream_id string, account_id string, category_id string, descript
               "personal_finance_category string, transaction_ids array<string>")
 AMOUNT_DDL = "amount double"
 PFC_DDL = "`primary` string, detailed string, confidence_level string"
-PFC_KEYS = ("primary", "detailed", "confidence_level")
 STREAM_COLUMNS = ("stream_id", "account_id", "category_id", "description", "merchant_name",
                   "first_date", "last_date", "frequency", "average_amount", "last_amount",
                   "is_active", "status", "is_user_modified", "last_user_modified_datetime",
@@ -49,24 +45,19 @@ STREAM_COLUMNS = ("stream_id", "account_id", "category_id", "description", "merc
                   "pers_fin_confidence_level")
 
 
-def _stream_bad(text: Column) -> Column:
-    s = F.from_json(text, STREAM_DDL)
-    avg, last, pfc = s["average_amount"], s["last_amount"], s["personal_finance_category"]
-    return (D.lacks(text, STREAM_KEYS) | s["stream_id"].isNull() | avg.isNull() | last.isNull()
-            | pfc.isNull() | s["transaction_ids"].isNull()
-            | D.lacks(avg, ("amount",)) | D.lacks(last, ("amount",)) | D.lacks(pfc, PFC_KEYS)
-            | out_of_range(F.from_json(avg, AMOUNT_DDL)["amount"], MONEY)
-            | out_of_range(F.from_json(last, AMOUNT_DDL)["amount"], MONEY)
-            | D.any_of(s["transaction_ids"], lambda m: m.isNull()))
+_AMOUNT = record({"amount": value("double")})
+_STREAM = record({**plain_keys("account_id", "category_id", "description", "merchant_name", "first_date", "last_date",
+                               "frequency", "is_active", "status", "is_user_modified", "last_user_modified_datetime"),
+                  "stream_id": value(nullable=False), "average_amount": _AMOUNT, "last_amount": _AMOUNT,
+                  "personal_finance_category": record(plain_keys("primary", "detailed", "confidence_level")),
+                  "transaction_ids": array_of(value(nullable=False))})
+#: What a recurring document must hold to load.
+RULES = record({f"{d}_streams": array_of(_STREAM) for d in DIRECTIONS})
 
 
 def document_bad() -> Column:
     """True when a recurring document breaks a load rule."""
-    bad = F.lit(False)
-    for d in DIRECTIONS:
-        arr = raw_array("body", f"{d}_streams")
-        bad = bad | arr.isNull() | D.any_of(arr, _stream_bad)
-    return bad
+    return breaks_a_rule(RULES, F.col("body"))
 
 
 def stream_rows(docs: DataFrame, keep: list[str]) -> DataFrame:

@@ -15,11 +15,15 @@ three ways:
   buckets it touches instead of the whole current table.
 
 Partition pruning on the ``run`` and ``bucket`` folders keeps readers to the
-files they need.  One writer at a time is assumed.
+files they need.  One writer at a time is assumed.  A ``Warehouse`` reads the
+manifest once and then knows the runs it publishes itself; open another one, or
+call ``refresh``, to see what others have published since.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +31,8 @@ from pyspark.sql.types import StructType
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "table string, mode string, buckets array<int>, bucket_count int"
 MODES = ("replace", "append", "buckets")
+#: Tables of a run that are written at the same time.
+WRITERS = 4
 
 
 def bucket_of(key: Column | str, buckets: int) -> Column:
@@ -41,9 +47,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list[Row] | None = None
+
+    def refresh(self) -> None:
+        """Forget the manifest, so that the next use reads it again."""
+        self._entries = None
 
     def _manifest(self) -> list[Row]:
         """What each run wrote, in run order: one row per run and table."""
+        if self._entries is None:
+            self._entries = self._stored_manifest()
+        return self._entries
+
+    def _stored_manifest(self) -> list[Row]:
         try:
             rows = (self.spark.read.schema(f"{MANIFEST_SCHEMA}, run int")
                     .parquet(f"{self.root}/{MANIFEST}").collect())
@@ -101,7 +117,7 @@ class Warehouse:
 
     def _taken(self, folder: str) -> bool:
         try:
-            self.spark.read.parquet(folder)
+            self.spark.read.schema("run int").parquet(folder)  # with a schema, no file is opened
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return False
@@ -122,9 +138,12 @@ class Warehouse:
         [bucket, ...])`` under a new run, then publish them together.  A fourth
         item names the number of buckets that the keys are dealt into, which
         stays with the table until another is given."""
+        if self._taken(f"{self.root}/{MANIFEST}/run={self.last_run() + 1}"):
+            self.refresh()  # another warehouse object has published since
         run = self._free_run(self.last_run() + 1, [*tables, MANIFEST])
-        entries = []
-        for name, spec in tables.items():
+
+        def write(item: tuple[str, tuple]) -> tuple:
+            name, spec = item
             df, mode, written, bucket_count = (*spec, None, None)[:4]
             if mode not in MODES:
                 raise ValueError(f"unknown mode {mode}")
@@ -136,7 +155,13 @@ class Warehouse:
             else:
                 writer = df.write.mode("errorifexists")
             writer.parquet(f"{self.root}/{name}/run={run}")
-            entries.append((name, mode, buckets, bucket_count))
+            return name, mode, buckets, bucket_count
+
+        with ThreadPoolExecutor(WRITERS) as pool:
+            entries = list(pool.map(write, tables.items()))
         (self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
          .coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{MANIFEST}/run={run}"))
+        added = [Row(table=name, mode=mode, buckets=buckets, bucket_count=count, run=run)
+                 for name, mode, buckets, count in sorted(entries)]
+        self._entries = self._manifest() + added
         return run
