@@ -182,6 +182,15 @@ def transactions_load(spark: SparkSession, tables_dir: str, root: str | None = N
     return TX.stored_current(warehouse)
 
 
+def inbox_transactions_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The current transactions after a further run over the raw documents of the
+    inbox, on top of everything loaded before."""
+    warehouse = _open(spark, root)
+    TX.run_load(warehouse, read_table(spark, tables_dir, "feed_files"), read_table(spark, tables_dir, "txn_records"))
+    TX.run_load(warehouse, read_table(spark, tables_dir, "inbox_files"), None, arrays_only=True)
+    return TX.stored_current(warehouse)
+
+
 def liabilities_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Current credit rows: the latest accepted snapshot element per account."""
     warehouse = _open(spark, root)

@@ -161,16 +161,20 @@ def drop_copies(flat: DataFrame) -> DataFrame:
 def load_transactions(listing: DataFrame, records: DataFrame | None,
                       order: list[str] | None = None,
                       start: int | Column = 1,
-                      known_files: DataFrame | None = None) -> TransactionLoad:
+                      known_files: DataFrame | None = None,
+                      arrays_only: bool = False) -> TransactionLoad:
     """Plan a load of every transaction file of ``listing``.
 
     ``records`` is the relational records table (or None when every file
     carries its records in its body).  ``order`` numbers accepted files; it is
     fetch order by default.  ``known_files`` (paths already in the ledger) are
-    skipped by name.
+    skipped by name.  With ``arrays_only`` a body that is a single object, which
+    otherwise counts as one record, is unreadable.
     """
     order = order or FETCH_ORDER
     files = transaction_files(listing)
+    if arrays_only:
+        files = files.withColumn("readable", F.col("readable") & F.coalesce(is_array_text("body"), F.lit(True)))
     if known_files is not None:
         files = files.join(known_files.select("path"), "path", "left_anti")
     recs = delivered_records(files, records)
@@ -393,7 +397,8 @@ def new_rejects(warehouse, rejects: DataFrame) -> DataFrame:
 
 
 def run_load(warehouse, listing: DataFrame, records: DataFrame | None,
-             order: list[str] | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+             order: list[str] | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
+             arrays_only: bool = False) -> int:
     """Load every transaction file of ``listing`` not yet in the stored ledger
     and publish the changed tables together; returns the run number.
 
@@ -405,7 +410,7 @@ def run_load(warehouse, listing: DataFrame, records: DataFrame | None,
     """
     ledger, start = stored_ledger_state(warehouse)
     batch = load_transactions(listing, records, order=order, start=start,
-                              known_files=ledger.select(F.col("file_name").alias("path")))
+                              known_files=ledger.select(F.col("file_name").alias("path")), arrays_only=arrays_only)
     tables = stored_tables(warehouse, batch, rows_per_bucket)
     tables[LEDGER_TABLE] = (batch.register.select("import_id", "file_name", F.lit(FEED).alias("feed"),
                                                   "description"), "append")
