@@ -1,37 +1,34 @@
-"""Token ids of whole texts, with a word cache in front of the tokenizer.
+"""Token ids of whole texts, encoded word by word.
 
 A byte-level BPE tokenizer first splits a text by a pattern and then merges
 bytes within each piece.  A single space followed by a visible character always
-starts a new piece, so a text can be cut there and each word encoded once per
-worker.  Most words of a corpus repeat, and the words of a whole Arrow batch
-are looked up and laid out with array operations.
+starts a new piece, so a text can be cut there.  Most words of a batch of texts
+repeat: each distinct one is encoded once, all of them in one call, and the ids
+are laid out with array operations.
 
-Texts in which white space follows a space cannot be cut that way; they are
-encoded piece by piece without the cache.  Texts that contain one of the tokens
-added to the vocabulary, such as ``<|endoftext|>``, go to the tokenizer as they are.
+Texts that end in a space, or in which white space follows a space, cannot be cut
+that way and are encoded whole.  Texts that contain one of the tokens added to the
+vocabulary, such as ``<|endoftext|>``, go to the tokenizer as they are.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: How the vocabulary's text is cut into pieces before merging.
-_PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_SPACE_RUN = r" [\s\p{Z}\x0b\x1c-\x1f\x{85}]"
-_CACHED_WORDS = 350_000
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_UNCUT = r" [\s\p{Z}\x0b\x1c-\x1f\x{85}]| $"
 
 
 def tokenizer_path() -> str:
@@ -47,90 +44,81 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+def _byte_pairs(vocabulary: dict) -> dict[bytes, int]:
+    """The bytes of each learned token and its id, which must rank the merges."""
+    ids, merges = vocabulary["model"]["vocab"], vocabulary["model"]["merges"]
+    ranks = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    if any(a >= b for a, b in zip(ranks, ranks[1:])):
+        raise ValueError("the ids of the vocabulary do not follow its merges")
+    added = {token["content"] for token in vocabulary.get("added_tokens") or []}
+    byte_of = {letter: byte for byte, letter in _byte_letters().items()}
+    return {bytes(map(byte_of.__getitem__, token)): i for token, i in ids.items() if token not in added}
+
+
 class BatchEncoder:
-    """Encodes batches of texts; keeps the ids of a few hundred thousand words."""
+    """Encodes batches of texts."""
 
     def __init__(self, vocabulary: str):
+        parsed = json.loads(vocabulary)
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._model = self._tokenizer.model
-        self._added = [token["content"] for token in json.loads(vocabulary).get("added_tokens") or []]
-        self._letters = _byte_letters()
-        self._forget()
-
-    def _forget(self) -> None:
-        self._pieces: dict[str, bytes] = {}
-        self._slots: dict[str, int] = {}
-        self._ids = np.zeros(1 << 16, np.uint32)
-        self._starts = np.zeros(1, np.int64)  # _starts[slot] .. _starts[slot + 1]
-
-    def _piece(self, piece: str) -> bytes:
-        letters = piece.encode("utf-8", "replace").decode("latin-1").translate(self._letters)
-        return array("I", [token.id for token in self._model.tokenize(letters)]).tobytes()
-
-    def encode_one(self, text: str) -> bytes:
-        """The ids of one text, without the word cache, as unsigned 32-bit integers."""
+        self._added = [token["content"] for token in parsed.get("added_tokens") or []]
+        pairs = _byte_pairs(parsed)
+        self._pairs = tiktoken.Encoding("words", pat_str=_PIECES, mergeable_ranks=pairs, special_tokens={})
+        self._after_space = np.zeros(max(pairs.values()) + 1, bool)
+        self._after_space[[i for token, i in pairs.items() if token.startswith(b" ")]] = True
+
+    def encode_one(self, text: str) -> list[int]:
+        """The ids of one text."""
         if any(token in text for token in self._added):
-            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self._piece, _PIECES.findall(text)))
-
-    def _learn(self, words: list[str]) -> None:
-        known, model, coded = self._pieces, self._model.tokenize, []
-        for word in words:
-            if word.isascii() and word.isalpha():  # one piece, and its letters stand for themselves
-                coded.append(array("I", [token.id for token in model("\u0120" + word)]).tobytes())
-                continue
-            ids = b""
-            for piece in _PIECES.findall(" " + word):
-                if piece not in known:
-                    known[piece] = self._piece(piece)
-                ids += known[piece]
-            coded.append(ids)
-        used, first = int(self._starts[-1]), len(self._slots)
-        stops = used + np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)) // 4)
-        if stops[-1] > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros(max(stops[-1], len(self._ids)), np.uint32)])
-        self._ids[used:stops[-1]] = np.frombuffer(b"".join(coded), np.uint32)
-        self._slots.update(zip(words, range(first, first + len(words))))
-        self._starts = np.concatenate([self._starts, stops])
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._pairs.encode_ordinary(text)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, each followed by the end id, and the bounds of
-        each text in them (one more than there are texts).  Null is empty."""
+    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, where each word of the texts lies in it and how long it is, and
+        the first word of each text."""
         texts = pc.fill_null(texts, "")
-        uncut = pc.match_substring_regex(texts, _SPACE_RUN)
+        uncut = pc.match_substring_regex(texts, _UNCUT)
         for token in self._added:
             uncut = pc.or_(uncut, pc.match_substring(texts, token))
         words = pc.split_pattern(pc.if_else(uncut, "", texts), " ")
         firsts = np.asarray(words.offsets)[:-1].astype(np.int64) - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
-        one_list = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
-        distinct = pc.binary_join(one_list, " ")[0].as_py().split(" ")  # much faster than to_pylist()
-        if len(self._slots) > _CACHED_WORDS:
-            self._forget()
-        if new := [word for word in distinct if word not in self._slots]:
-            self._learn(new)
-        slots = np.fromiter(map(self._slots.__getitem__, distinct), np.int64, len(distinct))
-        slots = slots[np.asarray(coded.indices)]
+        # Only a first word can be empty, and those are encoded below.
+        distinct = pc.if_else(pc.equal(coded.dictionary, ""), "-", coded.dictionary)
+        line = pc.binary_join(pa.ListArray.from_arrays([0, len(distinct)], distinct), " ")[0].as_py()
+        pool = self._pairs.encode_to_numpy(f" {line}") if len(distinct) else np.zeros(0, np.uint32)
+        begins = np.append(np.flatnonzero(self._after_space[pool]), len(pool))
+        if len(begins) != len(distinct) + 1:
+            raise ValueError("a word was not cut at its space")
+        places = np.asarray(coded.indices)
+        starts, sizes = begins[places], np.diff(begins)[places]
 
         # The first word of a text has no space before it; an uncut text is its own first word.
         heads = [self.encode_one(text if whole else text.split(" ", 1)[0])
                  for text, whole in zip(texts.to_pylist(), uncut.to_pylist())]
-        base = int(self._starts[-1])
-        head_sizes = np.fromiter(map(len, heads), np.int64, len(heads)) // 4
-        starts, sizes = self._starts[slots], self._starts[slots + 1] - self._starts[slots]
-        starts[firsts] = base + np.cumsum(head_sizes) - head_sizes
+        head_sizes = np.fromiter(map(len, heads), np.int64, len(heads))
+        starts[firsts] = len(pool) + np.cumsum(head_sizes) - head_sizes
         sizes[firsts] = head_sizes
-        pool = np.concatenate([self._ids[:base],
-                               np.frombuffer(b"".join(heads), np.uint32),
-                               np.array([END_ID], np.uint32)])
+        own = np.fromiter((i for head in heads for i in head), np.uint32, int(head_sizes.sum()))
+        return np.concatenate([pool, own]), starts, sizes, firsts
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of ids of each text, without an end id.  Null is empty."""
+        _, _, sizes, firsts = self._words(texts)
+        return np.diff(np.append(0, np.cumsum(sizes))[np.append(firsts, len(sizes))])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, each followed by the end id, and the bounds of
+        each text in them (one more than there are texts).  Null is empty."""
+        pool, starts, sizes, firsts = self._words(texts)
+        pool = np.append(pool, np.uint32(END_ID))
         ends = np.append(firsts[1:], len(sizes))
         starts, sizes = np.insert(starts, ends, len(pool) - 1), np.insert(sizes, ends, 1)
         stops = np.cumsum(sizes)
         places = np.repeat((starts - (stops - sizes)).astype(np.int32), sizes)
         places += np.arange(len(places), dtype=np.int32)
-        ids = pool[places]
         last = ends + np.arange(len(ends))  # where each text's end id went among the words
-        return ids, np.concatenate([[0], stops[last]]).astype(np.int64)
+        return pool[places], np.concatenate([[0], stops[last]]).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
