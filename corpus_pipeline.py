@@ -15,6 +15,10 @@ from ledgerflow.llm.session import prepare
 from ledgerflow.session import new_scratch_dir
 
 
+#: Share of the tokens of each domain in the mix.  Junk has been dropped by then.
+WEIGHTS = {"clean": 0.99, "toxic": 0.01}
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality machine rejects."""
     prepare(spark)
@@ -40,7 +44,9 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Uses each document as often as the target weights of the domains ask for."""
     prepare(spark)
-    return mixing.mixed(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    # The domains are learned from all labelled documents, dropped copies included.
+    return mixing.mixed(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), WEIGHTS,
+                        labelled_documents=spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

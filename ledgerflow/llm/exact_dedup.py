@@ -88,11 +88,12 @@ def exact_copies(documents: DataFrame, folder: str | None = None, digest_bits: i
     smallest ``doc_id`` is kept; rows without one come last, and of rows with the
     same one the first in its file is kept.  Null, empty and (apart from the one
     space they become) blank texts are texts like any other.  ``folder`` keeps the
-    state; give the same one again to go on from earlier arrivals.
+    state; give the same one again to go on from earlier arrivals, whose rows are
+    returned too and whose files must still be there.
     ``digest_bits`` shortens the digest that the state is keyed by.
     """
     spark = documents.sparkSession
-    folder = folder or new_scratch_dir(spark, "seen")
+    continued, folder = folder is not None, folder or new_scratch_dir(spark, "seen")
     at = located(documents)
     sha = F.sha2(normalised(F.col("text")), 256)
     (at.select(F.col("doc_id").cast("bigint").alias("doc_id"), sha.alias("digest"),
@@ -105,7 +106,14 @@ def exact_copies(documents: DataFrame, folder: str | None = None, digest_bits: i
     members = (arrived.withColumn("key", key).join(known, "key")
                .select("doc_id", "digest", "file", "row", "key", "first", "n"))
     hits = members.where("n > 1").select("key", F.col("file").alias("_file"), F.col("row").alias("_row"))
-    texts = at.select("_file", "_row", normalised(F.col("text")).alias("text")).join(hits, ["_file", "_row"])
+    stored = at.select("_file", "_row", "text")
+    if continued:
+        # Texts that arrived earlier are read again from the files they were in.
+        files = hits.select("_file").distinct().join(at.select("_file").distinct(), "_file", "left_anti").collect()
+        if files:
+            earlier = spark.read.schema("text string").parquet(*[r[0] for r in files])
+            stored = stored.unionByName(located(earlier).select("_file", "_row", "text"))
+    texts = stored.select("_file", "_row", normalised(F.col("text")).alias("text")).join(hits, ["_file", "_row"])
     # All texts of a key are equal if the least and the greatest are; both are found before the shuffle.
     differing = (texts.groupBy("key").agg(F.min("text").alias("low"), F.max("text").alias("high"))
                  .where("low <> high").select("key"))

@@ -75,6 +75,8 @@ class Page(HTMLParser):
             self._hidden = [tag]
         elif tag == "head":
             pass  # its end tag is often left out, and what a reader does not see in it is hidden anyway
+        elif tag == "hr":
+            self._end_run()
         elif tag in VOID:
             self._run.append(" ")
         elif tag in INLINE:

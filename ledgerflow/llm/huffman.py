@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.session import prepare
-from ledgerflow.llm.tokens import batch_encoder, byte_views, read_vocabulary
+from ledgerflow.llm.tokens import batch_encoder, byte_views, id_type, read_vocabulary
 from ledgerflow.session import new_scratch_dir
 
 MAX_BITS = 20
@@ -146,10 +146,10 @@ def decode(data: np.ndarray, byte_bounds: np.ndarray, marks: np.ndarray, mark_bo
     return out[np.arange(BLOCK_IDS) < left[:, None]]
 
 
-def counted_ids(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``(doc_id, ids, counts)``: a row with the ids of each document, and for each
-    task a last row with how often every id occurred in it."""
-    vocabulary = documents.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
+def counted_ids(documents: DataFrame, vocabulary: str, kind: np.dtype) -> DataFrame:
+    """``(doc_id, ids, counts)``: a row with the ids of each document, stored as ``kind``, and
+    for each task a last row with how often every id occurred in it."""
+    vocabulary = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, counts = batch_encoder(vocabulary.value), np.zeros(1, np.int64)
@@ -160,7 +160,7 @@ def counted_ids(documents: DataFrame, tokenizer: str | None = None) -> DataFrame
                 own[:len(counts)] += counts
                 counts = own
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], byte_views(ids, bounds), pa.nulls(batch.num_rows, pa.binary())],
+                    [batch["doc_id"], byte_views(ids.astype(kind), bounds), pa.nulls(batch.num_rows, pa.binary())],
                     ["doc_id", "ids", "counts"])
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts.tobytes()], pa.binary())],
@@ -205,7 +205,9 @@ def write_ids(documents: DataFrame, folder: str, tokenizer: str | None = None) -
     spark = documents.sparkSession
     # The ids are needed twice, for the counts and for the codes, and cost most to make.
     scratch = new_scratch_dir(spark, "ids")
-    counted_ids(documents, tokenizer).write.option("compression", "zstd").parquet(scratch)
+    vocabulary = read_vocabulary(tokenizer)
+    kind = id_type(vocabulary)
+    counted_ids(documents, vocabulary, kind).write.parquet(scratch)
     counted = spark.read.parquet(scratch)
     ids = counted.where("ids IS NOT NULL").select("doc_id", "ids")
     lengths = code_lengths(total_counts(counted))
@@ -215,14 +217,16 @@ def write_ids(documents: DataFrame, folder: str, tokenizer: str | None = None) -
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                all_ids, bounds = joined(batch["ids"], np.uint32)
+                all_ids, bounds = joined(batch["ids"], kind)
                 data, byte_bounds, marks, mark_bounds = encode(all_ids, bounds, *shared.value)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"], pa.array(np.diff(bounds)), byte_views(marks, mark_bounds),
                      byte_views(data, byte_bounds)], ["doc_id", "n_tokens", "block_bits", "code"])
 
-    (ids.mapInArrow(code, "doc_id bigint, n_tokens bigint, block_bits binary, code binary")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Dealing rows out by ranges reads them twice, so the codes are stored first.
+    schema = "doc_id bigint, n_tokens bigint, block_bits binary, code binary"
+    ids.mapInArrow(code, schema).write.parquet(f"{scratch}-codes")
+    (spark.read.schema(schema).parquet(f"{scratch}-codes").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .withColumn("part", F.spark_partition_id())
      .write.option("compression", "zstd").parquet(f"{folder}/codes"))
 

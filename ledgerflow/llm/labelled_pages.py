@@ -42,6 +42,12 @@ LAYOUTS = [
     """<body><main data-is="main"><h1>PHRASE</h1>PROSE<dl><dt>PHRASE</dt><dd>PROSE</dd></dl></main>
     <aside class="sidebar widget" data-is="rest"><p>PROSE</p></aside><section id="comments" data-is="rest"><article class="comment">
     PROSE</article><article class="comment">PROSE</article></section></body>""",
+    """<body><nav data-is="rest"><ul>LINKS</ul></nav><article data-is="main"><h1>PHRASE</h1>PROSE<h2>PHRASE</h2><ul>LINKS</ul></article>
+    <aside data-is="rest"><h3>PHRASE</h3><ul>LINKS</ul></aside><footer data-is="rest"><p>PHRASE</p></footer></body>""",
+    """<body><header data-is="rest"><nav><ul>LINKS</ul></nav></header><article data-is="main"><h1>PHRASE</h1>PROSE<table><caption>PHRASE</caption>
+    <tr><th>PHRASE</th><th>PHRASE</th></tr><tr><td>PHRASE</td><td>PHRASE</td></tr></table>PROSE<section><h2>PHRASE</h2><ol>LINKS</ol></section>
+    </article><div class="related" data-is="rest"><ul>LINKS</ul></div><footer data-is="rest">PHRASE</footer></body>""",
+    """<article data-is="main">PROSE</article>""",
     """<body><nav data-is="rest">LINKS</nav><article data-is="main"><header><h1>PHRASE</h1></header>PHRASE</article>
     <footer data-is="rest">PHRASE LINKS</footer></body>""",
 ]

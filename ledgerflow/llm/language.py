@@ -53,8 +53,9 @@ class Words(NamedTuple):
 
 
 def words_of(texts: pa.Array) -> Words:
-    """Runs of letters, in lower case.  A null text has none."""
-    split = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}\p{M}]+")
+    """Runs of letters and their marks, in lower case.  Marks alone, as in emoji, are no
+    word.  A null text has none."""
+    split = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}\p{M}][^\p{L}]*|^\p{M}+")
     owner = np.repeat(np.arange(len(texts)), np.diff(np.asarray(split.offsets)))
     flat = split.flatten()
     real = pc.not_equal(flat, "")

@@ -7,10 +7,11 @@ so that the tokens expected of each domain meet their targets.  Documents of a
 scarce domain are used more than once.
 
 The rates start at 1 and follow from projected gradient steps of that
-least-squares problem.  A step only needs the totals per domain, which are one
-aggregation over a table of probabilities, and changes the rate of a document
-by its probabilities times one factor per domain.  So the factors of all steps
-are the whole solution: any task can replay them for its own documents, and
+least-squares problem.  A gradient only needs the totals per domain, which are one
+aggregation over a table of probabilities, and moves the rate of a document
+by its probabilities times one number per domain.  The steps are added up before
+rates are projected to zero or more, so these few sums, the pull of each domain, are
+the whole solution: any task can work out the rates of its own documents, and
 nothing the size of the corpus is kept between steps.
 """
 
@@ -22,11 +23,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.quality import FEATURES, Features, describe, held_out, training_rows
+from ledgerflow.llm.quality import (FEATURES, TRAINING_TEXTS, Features, describe, held_out, in_order,
+                                    training_features)
 from ledgerflow.llm.session import prepare
 from ledgerflow.llm.tokens import batch_encoder, read_vocabulary
 from ledgerflow.session import new_scratch_dir
@@ -34,7 +35,9 @@ from ledgerflow.session import new_scratch_dir
 #: Tokens of each domain in the mix: a little rough and noisy text is wanted, so that a model knows it.
 TARGET_WEIGHTS = {"clean": 0.98, "toxic": 0.01, "junk": 0.01}
 STEPS = 60
-TOLERANCE = 1e-3
+TOLERANCE = 1e-4
+#: Weight of keeping rates near 1, against meeting the targets.
+_CLOSENESS = 1e-6
 #: Standard deviations by which a feature must differ between domains to be used.
 SIGNIFICANT = 4.5
 
@@ -77,12 +80,11 @@ def fit(x: Features, domain: np.ndarray, domains: list[str], epochs: int = 40, b
     rng = np.random.default_rng(5)
     kept = telling(x, domain, len(domains))[x.names]
     x = Features(x.rows[kept], x.names[kept], x.values[kept], x.texts)
-    order = np.argsort(x.rows, kind="stable")
-    names = x.names[order]
-    begins = np.searchsorted(x.rows[order], np.arange(x.texts + 1))
+    x = in_order(x)
+    names, begins = x.names, np.searchsorted(x.rows, np.arange(x.texts + 1, dtype=x.rows.dtype))
     share = np.bincount(domain, minlength=len(domains)) + 1.0
     constants, weights = np.log(share / share.sum()), np.zeros((len(domains), FEATURES))
-    seen = np.full_like(weights, 1e-8)
+    seen, constants_seen = np.full_like(weights, 1e-8), np.full(len(domains), 1e-8)
     for _ in range(epochs):
         shuffled = rng.permutation(x.texts)
         for at in range(0, x.texts, batch):
@@ -97,6 +99,8 @@ def fit(x: Features, domain: np.ndarray, domains: list[str], epochs: int = 40, b
             slope += 1e-6 * weights[:, used]
             seen[:, used] += slope ** 2
             weights[:, used] -= rate * slope / np.sqrt(seen[:, used])
+            constants_seen += error.mean(axis=0) ** 2
+            constants -= rate * error.mean(axis=0) / np.sqrt(constants_seen)
     return Classifier(domains, constants, weights)
 
 
@@ -107,94 +111,82 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", domain.alias("domain"))
 
 
-def train(documents: DataFrame, labelled: DataFrame, domains: list[str], texts: int = 12_000) -> Classifier:
+def train(documents: DataFrame, labelled: DataFrame, domains: list[str], texts: int = TRAINING_TEXTS) -> Classifier:
     """Learns the domains from up to ``texts`` labelled documents outside the held-out third."""
     own = (labelled.where(F.col("domain").isin(domains) & ~held_out(F.col("doc_id")))
-           .groupBy("doc_id").agg(F.min("domain").alias("domain")))
-    rows = training_rows(documents.select("doc_id", "text").join(own, "doc_id"), texts)
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x = present(batch["text"])
-                order = np.argsort(x.rows, kind="stable")
-                bounds = np.concatenate([[0], np.cumsum(np.bincount(x.rows, minlength=x.texts))])
-                names = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x.names[order], pa.int32()))
-                yield pa.RecordBatch.from_arrays([names, batch["domain"]], ["names", "domain"])
-
-    found = rows.select("text", "domain").mapInArrow(features, "names array<int>, domain string").toArrow()
-    names = found["names"].combine_chunks()
-    owner = np.repeat(np.arange(found.num_rows), np.asarray(pc.list_value_length(names)).astype(np.int64))
-    domain = np.array([domains.index(d) for d in found["domain"].to_pylist()], np.int64)
-    return fit(Features(owner, np.asarray(names.flatten()).astype(np.int64), np.ones(len(owner)), found.num_rows),
-               domain, domains)
+           .groupBy("doc_id").agg(F.min("domain").alias("label")))
+    x, names = training_features(documents.select("doc_id", "text").join(own, "doc_id"), present, texts)
+    return fit(x, np.array([domains.index(d) for d in names.to_pylist()], np.int64), domains)
 
 
-def replayed(shares: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """The rates of documents with these domain shares after all steps so far."""
-    rates = np.ones(len(shares))
-    for factor in factors:
-        rates = np.maximum(0, rates - shares @ factor)
-    return rates
+def rates_of(shares: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """The rates of documents with these domain shares: 1 less the pull of their domains, not below zero."""
+    return np.maximum(0, 1 - shares @ pull)
 
 
-def fitted_factors(shares: DataFrame, targets: Mapping[str, float], domains: list[str],
-                   steps: int = STEPS, tolerance: float = TOLERANCE) -> np.ndarray:
-    """The factors of the steps that bring the domains to their target weights.
+def fitted_pull(shares: DataFrame, targets: Mapping[str, float], domains: list[str],
+                steps: int = STEPS, tolerance: float = TOLERANCE) -> np.ndarray:
+    """One number per domain, from which ``rates_of`` gives rates that meet the target weights.
 
     ``shares`` has ``tokens`` and ``shares`` (one number per domain) of each document.
-    The domain with the largest weight is used once on average and sets the size
-    of the mix; the rates of a domain that has less than its part of that rise above 1.
-    If no single document has as much of a domain as the mix should have, no rates can
-    meet that weight; the domain is then left as it is.  Warns if a weight is not met.
+    The domain with the largest weight is used once on average and sets the size of the
+    mix.  The rates minimise the squared distance of the domain totals from their targets
+    plus, far behind, their own squared distance from 1.  So if no rates can meet
+    the weights the closest mix comes out; a warning tells how far it is off.
     """
     weights = np.array([targets[d] for d in domains])
     weights = weights / weights.sum()
+    count = len(domains)
 
-    def totals(factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expected tokens per domain, and per pair of domains over the documents in use."""
+    def totals(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Expected tokens per domain, and per pair of domains over the documents in use, and
+        half the sum of squared rates."""
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((len(domains) + 1, len(domains)))
+            sums = np.zeros((count + 2, count))
             for batch in batches:
                 if batch.num_rows:
-                    own = np.asarray(batch["shares"].flatten()).reshape(-1, len(domains))
-                    tokens, rates = np.asarray(batch["tokens"]).astype(np.float64), replayed(own, factors)
+                    own = np.asarray(batch["shares"].flatten()).reshape(-1, count)
+                    tokens, rates = np.asarray(batch["tokens"]).astype(np.float64), rates_of(own, pull)
                     sums[0] += (tokens * rates) @ own
-                    sums[1:] += (own * (tokens * (rates > 0))[:, None]).T @ own
-            place = np.arange(sums.size)
-            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel())], ["place", "total"])
+                    sums[1, 0] += tokens @ rates ** 2 / 2
+                    sums[2:] += (own * (tokens * (rates > 0))[:, None]).T @ own
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["place", "total"])
 
         rows = shares.select("tokens", "shares").mapInArrow(add, "place bigint, total double")
-        sums = np.zeros((len(domains) + 1) * len(domains))
+        sums = np.zeros((count + 2) * count)
         for r in rows.groupBy("place").agg(F.sum("total").alias("total")).collect():
             sums[r.place] = r.total
-        sums = sums.reshape(-1, len(domains))
-        return sums[0], sums[1:]
-
-    factors = np.zeros((0, len(domains)))
-    now, pairs = totals(factors)
-    if not now.sum():
-        return factors
+        sums = sums.reshape(-1, count)
+        return sums[0], sums[2:], sums[1, 0]
+
+    pull = np.zeros(count)
+    now, pairs, squares = totals(pull)
+    size = now.sum()
+    if not size:
+        return pull
     main = int(weights.argmax())
-    wanted = weights * now[main] / weights[main]
-    most = shares.where("tokens > 0").agg(*(F.max(F.col("shares")[i]) for i in range(len(domains)))).first()
-    target = np.where(np.array(most) >= weights, wanted, np.minimum(wanted, now))
-    scarce = (target > now * (1 + 1e-9)).any()
+    target = weights * now[main] / weights[main] / size
+    now, pairs, squares = now / size, pairs / size, squares / size
 
-    def inverse(pairs: np.ndarray) -> np.ndarray:
-        return np.linalg.pinv(pairs + 1e-9 * np.trace(pairs) * np.eye(len(domains)))
+    def height(pull: np.ndarray, squares: float) -> float:
+        return squares + pull @ target + _CLOSENESS * pull @ pull / 2
 
-    scale = inverse(pairs)
     for _ in range(steps):
-        if np.abs(now - target).max() <= tolerance * target.sum():
+        slope = target - now + _CLOSENESS * pull
+        if np.abs(slope).max() <= tolerance * target.sum():
             break
-        factors = np.vstack([factors, scale @ (now - target)])
-        now, pairs = totals(factors)
-        if scarce:  # many other documents fall out of use, and steps sized for all would be far too short
-            scale = inverse(pairs)
-    if np.abs(now - wanted).max() > tolerance * wanted.sum():
+        step = np.linalg.solve(pairs + _CLOSENESS * np.eye(count), -slope)
+        length, level = 1.0, height(pull, squares)
+        while True:
+            new = pull + length * step
+            now, pairs, squares = (each / size for each in totals(new))
+            if height(new, squares) <= level + 1e-4 * length * slope @ step or length < 1e-3:
+                break
+            length /= 2
+        pull = new
+    if np.abs(now / now.sum() - weights).max() > 0.005:
         warnings.warn(f"the mix has {dict(zip(domains, (now / now.sum()).round(4).tolist()))}, not the weights asked for")
-    return factors
+    return pull
 
 
 def domain_shares(documents: DataFrame, classifier: Classifier, tokenizer: str | None = None) -> DataFrame:
@@ -206,8 +198,7 @@ def domain_shares(documents: DataFrame, classifier: Classifier, tokenizer: str |
         for batch in batches:
             if batch.num_rows:
                 shares = classifier.probabilities(present(batch["text"]))
-                _, ends = batch_encoder(vocabulary).encode(batch["text"])
-                tokens = pa.array(np.diff(ends) - 1)  # without the end id
+                tokens = pa.array(batch_encoder(vocabulary).count(batch["text"]))
                 bounds = np.arange(0, shares.size + 1, shares.shape[1], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"], tokens, pa.ListArray.from_arrays(pa.array(bounds), pa.array(shares.ravel()))],
@@ -228,7 +219,7 @@ def copies_of(rates: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.floor(rates + places + 1e-9).astype(np.int64)
 
 
-def rated(shares: DataFrame, factors: np.ndarray) -> DataFrame:
+def rated(shares: DataFrame, pull: np.ndarray) -> DataFrame:
     """Adds ``rate`` and ``copies`` to documents with their domain shares.
 
     A part of a copy is decided by a hash of the ``doc_id``, so it is the same in
@@ -238,7 +229,7 @@ def rated(shares: DataFrame, factors: np.ndarray) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 own = np.asarray(batch["shares"].flatten()).reshape(batch.num_rows, -1)
-                rates = replayed(own, factors)
+                rates = rates_of(own, pull)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch[c] for c in ("doc_id", "tokens", "shares")), pa.array(rates),
                      pa.array(copies_of(rates, np.asarray(batch["place"])))],
@@ -248,30 +239,35 @@ def rated(shares: DataFrame, factors: np.ndarray) -> DataFrame:
         run, "doc_id bigint, tokens bigint, shares array<double>, rate double, copies bigint")
 
 
-def solved(documents: DataFrame, labels: DataFrame,
-           targets: Mapping[str, float] = TARGET_WEIGHTS) -> tuple[Classifier, DataFrame, np.ndarray]:
-    """The classifier, the domain shares of all documents and the factors of their rates."""
+def solved(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGET_WEIGHTS,
+           labelled_documents: DataFrame | None = None) -> tuple[Classifier, DataFrame, np.ndarray]:
+    """The classifier, the domain shares of all documents and the pull that sets their rates."""
     spark, domains = documents.sparkSession, list(targets)
     scratch = new_scratch_dir(spark, "domains")
-    classifier = train(documents, labelled_domains(labels), domains)
+    classifier = train(documents if labelled_documents is None else labelled_documents, labelled_domains(labels), domains)
     domain_shares(documents, classifier).write.parquet(scratch)
     shares = spark.read.parquet(scratch)
-    return classifier, shares, fitted_factors(shares, targets, domains)
+    return classifier, shares, fitted_pull(shares, targets, domains)
+
 
+def mixed(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGET_WEIGHTS,
+          labelled_documents: DataFrame | None = None) -> DataFrame:
+    """The documents of the mix, each as often as its rate says, with all their columns.
 
-def mixed(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGET_WEIGHTS) -> DataFrame:
-    """The documents of the mix, each as often as its rate says, with all their columns."""
-    classifier, _, factors = solved(documents, labels, targets)
-    shared = documents.sparkSession.sparkContext.broadcast((classifier, factors))
+    The domains are learned from ``labelled_documents``, by default from ``documents``; give
+    the unfiltered ones if a domain has been filtered out before.
+    """
+    classifier, _, pull = solved(documents, labels, targets, labelled_documents)
+    shared = documents.sparkSession.sparkContext.broadcast((classifier, pull))
     place = "_place"
     while place in documents.columns:
         place += "_"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classifier, factors = shared.value
+        classifier, pull = shared.value
         for batch in batches:
             if batch.num_rows:
-                rates = replayed(classifier.probabilities(present(batch["text"])), factors)
+                rates = rates_of(classifier.probabilities(present(batch["text"])), pull)
                 times = copies_of(rates, np.asarray(batch[place]))
                 rows = pa.array(np.repeat(np.arange(batch.num_rows), times))
                 yield batch.drop_columns([place]).take(rows)
@@ -282,8 +278,8 @@ def mixed(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float]
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often every document is used in the mix, and its share in each domain."""
     prepare(spark)
-    classifier, shares, factors = solved(spark.read.parquet(f"{tables_dir}/documents.parquet"),
-                                         spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return rated(shares, factors).select(
+    classifier, shares, pull = solved(spark.read.parquet(f"{tables_dir}/documents.parquet"),
+                                      spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return rated(shares, pull).select(
         "doc_id", "tokens", *(F.col("shares")[i].alias(f"{d}_share") for i, d in enumerate(classifier.domains)),
         "rate", "copies")

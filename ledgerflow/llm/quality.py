@@ -14,7 +14,7 @@ ids; scoring reads every text whole, in the tasks.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -25,10 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.session import prepare
+from ledgerflow.session import new_scratch_dir
 
 WORD_BUCKETS = 1 << 16
 RANK = 4
 TRAINING_TEXTS = 12_000
+#: Features that the training texts have together at most: 12 bytes each in the driver.
+TRAINING_FEATURES = 6_000_000
 
 #: Structure figures are cut into classes at these shares of characters or words.
 _SHARES = np.array([0.0, 0.002, 0.01, 0.02, 0.04, 0.07, 0.1, 0.15, 0.2, 0.3, 0.45, 0.6, 0.8, 0.95])
@@ -51,7 +54,7 @@ def _byte_kinds() -> np.ndarray:
     return kinds
 
 
-_KINDS = _byte_kinds()
+_KIND_PAIRS = [low + (high << 32) for low, high in _byte_kinds().astype(np.int64).reshape(3, 2, 256)]
 
 
 @lru_cache(maxsize=1 << 18)
@@ -91,11 +94,10 @@ def describe(texts: pa.Array, between: str = r"[ \t\n\v\f\r]+") -> Features:
     bounds = bounds - bounds[0]
     sizes = np.diff(bounds)
 
-    def share(kind: np.ndarray) -> np.ndarray:
-        sums = np.concatenate([[0], np.cumsum(kind, dtype=np.int64)])
-        return np.diff(sums[bounds]) / np.maximum(sizes, 1)
-
-    kinds = [share(_KINDS[k][letters]) for k in range(6)]
+    kinds = []
+    for pair in _KIND_PAIRS:  # two counters of 32 bits are summed up at once
+        sums = np.diff(np.concatenate([[0], np.cumsum(pair[letters])])[bounds])
+        kinds += [(sums & 0xFFFFFFFF) / np.maximum(sizes, 1), (sums >> 32) / np.maximum(sizes, 1)]
     word_count = np.maximum(np.diff(ends), 1)
     marks = np.clip(1 - kinds[_LETTER] - kinds[_DIGIT] - kinds[_SPACE] - kinds[_STOP], 0, 1)
     distinct = np.bincount(rows, minlength=count) / word_count
@@ -141,9 +143,8 @@ def fit(x: Features, good: np.ndarray, epochs: int = 12, batch: int = 256, rate:
         sign = 1.0 if shares[1] else -1.0
         return Machine(3 * sign, np.zeros(FEATURES), np.zeros((RANK, FEATURES)))
     weight = (0.5 / shares)[good.astype(np.int64)]
-    order = np.argsort(x.rows, kind="stable")
-    rows, names, values = x.rows[order], x.names[order], x.values[order]
-    begins = np.searchsorted(rows, np.arange(x.texts + 1))
+    x = in_order(x)
+    names, values, begins = x.names, x.values, np.searchsorted(x.rows, np.arange(x.texts + 1, dtype=x.rows.dtype))
     constant, constant_seen = 0.0, 1e-8
     table = np.concatenate([np.zeros((1, FEATURES)), rng.normal(0, 0.02, (RANK, FEATURES))])
     seen = np.full_like(table, 1e-8)
@@ -171,50 +172,68 @@ def fit(x: Features, good: np.ndarray, epochs: int = 12, batch: int = 256, rate:
     return Machine(constant, table[0], table[1:])
 
 
+def in_order(x: Features) -> Features:
+    """The features text by text; not copied if they are already."""
+    if (np.diff(x.rows) >= 0).all():
+        return x
+    order = np.argsort(x.rows, kind="stable")
+    return Features(x.rows[order], x.names[order], x.values[order], x.texts)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training: a third of all ids, by checksum."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def training_rows(rows: DataFrame, texts: int = TRAINING_TEXTS) -> DataFrame:
-    """At most ``texts`` rows of ``(doc_id, text, label)``, the same in every run.
+def training_features(rows: DataFrame, describe: Callable[[pa.Array], Features], texts: int = TRAINING_TEXTS,
+                      features: int = TRAINING_FEATURES) -> tuple[Features, pa.Array]:
+    """The features and labels of at most ``texts`` rows of ``(doc_id, text, label)`` with at most
+    ``features`` features together, the same in every run.
 
-    The share to keep follows from the number of rows, so rows are thinned where
-    they are read; what little is over the bound falls to the highest hashes.
+    The share to keep follows from the number of rows, so rows are thinned where they
+    are read, and described there.  Whole texts are left out, by the hashes of their ids,
+    when the features are too many; so the driver's memory has a bound however long texts are.
     """
-    total = rows.count()
-    place = F.xxhash64("doc_id")
+    spark, total = rows.sparkSession, rows.count()
+    placed = rows.select(F.xxhash64("doc_id").alias("place"), F.monotonically_increasing_id().alias("row"), "text", "label")
     if total > texts:
-        rows = rows.where(F.pmod(place, F.lit(1 << 30)) < int((1 << 30) * 1.1 * texts / total))
-    return rows.orderBy(place, "doc_id").limit(texts)
-
-
-def train(documents: DataFrame, labels: DataFrame, label: str = "quality",
-          texts: int = TRAINING_TEXTS) -> Machine:
-    """Learns from up to ``texts`` labelled documents outside the held-out third."""
-    labelled = (labels.where(F.col(label).isNotNull() & ~held_out(F.col("doc_id")))
-                .groupBy("doc_id").agg(F.max(F.col(label)).alias("label")))
-    rows = training_rows(documents.select("doc_id", "text").join(labelled, "doc_id"), texts)
+        placed = placed.where(F.pmod("place", F.lit(1 << 30)) < int((1 << 30) * 1.1 * texts / total))
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x = describe(batch["text"])
                 order = np.argsort(x.rows, kind="stable")
-                ends = np.cumsum(np.bincount(x.rows, minlength=x.texts))
-                bounds = pa.array(np.concatenate([[0], ends]), pa.int32())
+                bounds = pa.array(np.append(0, np.cumsum(np.bincount(x.rows, minlength=x.texts))), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(bounds, pa.array(x.names[order], pa.int32())),
-                     pa.ListArray.from_arrays(bounds, pa.array(x.values[order], pa.float32())),
-                     batch["label"]], ["names", "values", "label"])
-
-    found = rows.select("text", F.col("label").cast("int").alias("label")).mapInArrow(
-        features, "names array<int>, values array<float>, label int").toArrow()
-    names, values = (found[c].combine_chunks() for c in ("names", "values"))
-    sizes = np.asarray(pc.list_value_length(names)).astype(np.int64)
-    x = Features(np.repeat(np.arange(found.num_rows), sizes), np.asarray(names.flatten()).astype(np.int64),
-                 np.asarray(values.flatten()).astype(np.float64), found.num_rows)
-    return fit(x, np.asarray(found["label"]).astype(np.float64))
+                    [batch["place"], batch["row"], pa.ListArray.from_arrays(bounds, pa.array(x.names[order], pa.int32())),
+                     pa.ListArray.from_arrays(bounds, pa.array(x.values[order], pa.float32())), batch["label"]],
+                    ["place", "row", "names", "values", "label"])
+
+    scratch = new_scratch_dir(spark, "features")
+    schema = f"place bigint, row bigint, names array<int>, values array<float>, label {rows.schema['label'].dataType.simpleString()}"
+    placed.mapInArrow(run, schema).write.parquet(scratch)
+    described = spark.read.schema(schema).parquet(scratch)
+    sizes = described.select("place", "row", F.size("names").alias("size")).orderBy("place", "row").limit(texts).toArrow()
+    kept = int(np.searchsorted(np.cumsum(np.asarray(sizes["size"]), dtype=np.int64), features, side="right"))
+    if kept < sizes.num_rows or sizes.num_rows == texts:
+        last = {c: sizes[c][max(kept, 1) - 1].as_py() for c in ("place", "row")}
+        described = described.where((F.col("place") < last["place"]) | ((F.col("place") == last["place"]) & (F.col("row") <= last["row"])))
+    found = described.orderBy("place", "row").select("names", "values", "label").toArrow().combine_chunks()
+    if not found.num_rows:
+        return Features(*(np.zeros(0, kind) for kind in (np.int32, np.int32, np.float32)), 0), pa.array([], pa.null())
+    names, values, labels = (found[c].combine_chunks() for c in ("names", "values", "label"))
+    owners = np.repeat(np.arange(found.num_rows, dtype=np.int32), np.asarray(pc.list_value_length(names)))
+    return Features(owners, np.asarray(names.flatten()), np.asarray(values.flatten()), found.num_rows), labels
+
+
+def train(documents: DataFrame, labels: DataFrame, label: str = "quality",
+          texts: int = TRAINING_TEXTS) -> Machine:
+    """Learns from up to ``texts`` labelled documents outside the held-out third."""
+    labelled = (labels.where(F.col(label).isNotNull() & ~held_out(F.col("doc_id")))
+                .groupBy("doc_id").agg(F.max(F.col(label)).cast("int").alias("label")))
+    x, good = training_features(documents.select("doc_id", "text").join(labelled, "doc_id"), describe, texts)
+    return fit(x, np.asarray(good).astype(np.float64))
 
 
 def scored(documents: DataFrame, machine: Machine) -> DataFrame:

@@ -133,6 +133,13 @@ def read_vocabulary(path: str | None) -> str:
         return file.read()
 
 
+def id_type(vocabulary: str) -> np.dtype:
+    """The smallest unsigned type that holds every id of a vocabulary."""
+    parsed = json.loads(vocabulary)
+    ids = [*parsed["model"]["vocab"].values(), *(token["id"] for token in parsed.get("added_tokens") or [])]
+    return np.min_scalar_type(max(ids))
+
+
 def byte_views(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The slices of an array between consecutive bounds, as binary values."""
     data = np.ascontiguousarray(ids)

@@ -40,3 +40,14 @@ def test_equal_digests_of_different_texts_are_told_apart(spark, scratch):
 
 def test_no_documents(spark, scratch):
     assert exact_dedup.exact_copies(written(spark, f"{scratch}/docs", [])).count() == 0
+
+
+def test_later_arrivals_are_compared_with_earlier_texts_in_full(spark, tmp_path):
+    """With a digest of four bits nearly all texts are hits."""
+    for part, first in (("a", 0), ("b", 30)):
+        rows = [(first + i, f"text number {(first + i) % 40}") for i in range(30)]
+        spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/{part}")
+        found = exact_dedup.exact_copies(spark.read.parquet(f"{tmp_path}/{part}"), f"{tmp_path}/seen", digest_bits=4).collect()
+    assert len(found) == 60
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found} == {
+        i: (i % 40, 2 if i % 40 < 20 else 1, i < 40) for i in range(60)}

@@ -38,6 +38,7 @@ def test_blocks_of_broken_markup():
     ("<div><button><div>x</div>y</button>a</div>b", ["a", "b"]),
     ("<div><noscript><div>x</div></div><p>a", ["a"]),
     ("<div><svg><g><path/><text>x</text></g></svg>a</div>", ["a"]),
+    ("<div>a<hr>b</div>", ["a", "b"]),
     ("<p>for <math><mi>n</mi><mo>=</mo><mn>2</mn></math> only", ["for n=2 only"]),
 ])
 def test_missing_end_tags_hide_nothing_else(html, blocks):
@@ -65,3 +66,12 @@ def test_odd_pages(spark, model):
     texts = {r.page_id: r.text for r in found}
     assert texts[1] == "" and texts[None] == "" and len(texts[5].split("\n")) == 20_000
     assert html_text.extracted(frame.limit(0), model).count() == 0
+
+
+def test_a_list_of_references_belongs_to_its_article(model):
+    prose = "<p>the river rose over the old stone bridge in the night and nobody slept.</p>" * 6
+    links = "".join(f"<li><a href='#{i}'>Source number {i}</a></li>" for i in range(5))
+    html = (f"<html><body><nav><ul>{links}</ul></nav><article><h1>Flood</h1>{prose}<h2>References</h2><ul>{links}</ul></article>"
+            f"<footer><p>Imprint</p></footer></body></html>")
+    text = html_text.main_texts([html], model)[0].split("\n")
+    assert text == ["Flood"] + [prose[3:prose.index("</p>")]] * 6 + ["References"] + [f"Source number {i}" for i in range(5)]

@@ -1,6 +1,7 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 
 from ledgerflow.llm import language
 
@@ -44,3 +45,8 @@ def test_empty_tables(spark):
     assert language.languages(empty, model).count() == 0
     one = spark.createDataFrame([(1, "word")], "doc_id bigint, text string")
     assert language.languages(one, model).first().lang_pred == "und"
+
+
+def test_marks_alone_are_no_words():
+    texts = ["\u2764\ufe0f 123", "1\ufe0f\u20e3 42", "\ufe0f", "\u0301 x", "e\u0301te\u0301", ""]
+    assert np.diff(language.words_of(pa.array(texts)).bounds).tolist() == [0, 0, 0, 1, 1, 0]

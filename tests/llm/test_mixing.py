@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -14,8 +16,8 @@ def test_rates_meet_the_targets(spark):
     words = rng.integers(1, 900, 3000)
     frame = spark.createDataFrame([(i, int(w), s.tolist()) for i, (w, s) in enumerate(zip(words, own))],
                                   "doc_id bigint, tokens bigint, shares array<double>")
-    factors = mixing.fitted_factors(frame, {"clean": 0.9, "toxic": 0.06, "junk": 0.04}, DOMAINS)
-    found = mixing.rated(frame, factors).toPandas().sort_values("doc_id")
+    pull = mixing.fitted_pull(frame, {"clean": 0.9, "toxic": 0.06, "junk": 0.04}, DOMAINS)
+    found = mixing.rated(frame, pull).toPandas().sort_values("doc_id")
     totals = (found.rate.values * words) @ own
     assert found.rate.min() >= 0
     assert np.allclose(totals / totals.sum(), [0.9, 0.06, 0.04], atol=3e-3)
@@ -30,13 +32,42 @@ def test_scarce_domains_meet_their_targets(spark, weights):
     tokens = rng.integers(1, 900, 4000)
     frame = spark.createDataFrame([(i, int(n), s.tolist()) for i, (n, s) in enumerate(zip(tokens, own))],
                                   "doc_id bigint, tokens bigint, shares array<double>")
-    rates = mixing.replayed(own, mixing.fitted_factors(frame, dict(zip(DOMAINS, weights)), DOMAINS))
+    rates = mixing.rates_of(own, mixing.fitted_pull(frame, dict(zip(DOMAINS, weights)), DOMAINS))
     totals = (rates * tokens) @ own
     assert rates.min() >= 0 and np.allclose(totals / totals.sum(), weights, atol=3e-3)
 
 
+def best_rates(own, tokens, target):
+    """Non-negative rates of least squares, from every choice of documents in use."""
+    size, best = tokens.sum(), (np.inf, None)
+    totals = (own * tokens[:, None]).T / size  # domain totals are totals @ rates
+    keep = mixing._CLOSENESS * np.diag(tokens / size)
+    for used in product([False, True], repeat=len(tokens)):
+        used, rates = np.flatnonzero(used), np.zeros(len(tokens))
+        part = totals[:, used]
+        if len(used):
+            rates[used] = np.linalg.solve(part.T @ part + keep[np.ix_(used, used)], part.T @ target + np.diag(keep)[used])
+        cost = ((totals @ rates - target) ** 2).sum() + (np.diag(keep) * (rates - 1) ** 2).sum()
+        if rates.min() >= 0 and cost < best[0]:
+            best = cost, rates
+    return best[1]
+
+
+@pytest.mark.filterwarnings("ignore:the mix has")
+@pytest.mark.parametrize("weights", [[0.5, 0.3, 0.2], [0.98, 0.01, 0.01], [0.2, 0.1, 0.7]])
+def test_rates_equal_the_best_of_all_choices(spark, weights):
+    """Also where no mix meets the weights: the closest one comes out."""
+    rng = np.random.default_rng(int(100 * weights[0]))
+    own, tokens = rng.dirichlet([1.5, 0.8, 0.5], 9), rng.integers(5, 90, 9)
+    frame = spark.createDataFrame([(int(n), s.tolist()) for n, s in zip(tokens, own)], "tokens bigint, shares array<double>")
+    main = int(np.argmax(weights))
+    target = np.array(weights) * (tokens @ own)[main] / weights[main] / tokens.sum()
+    pull = mixing.fitted_pull(frame, dict(zip(DOMAINS, weights)), DOMAINS, tolerance=1e-9)
+    assert np.allclose(mixing.rates_of(own, pull), best_rates(own, tokens, target), atol=1e-3)
+
+
 def test_tokens_are_those_of_the_tokenizer(spark):
-    texts = ["don't  stop", "語" * 50, None, "", "x <|endoftext|>"]
+    texts = ["don't  stop", "語" * 50, None, "", "x <|endoftext|>", "a very long text " * 100_000]
     classifier = mixing.Classifier(DOMAINS, np.zeros(3), np.zeros((3, mixing.FEATURES)))
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     whole = Tokenizer.from_file(tokenizer_path())

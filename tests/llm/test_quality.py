@@ -42,3 +42,14 @@ def test_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id bigint, text string")
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     assert quality.scored(documents, quality.train(documents, labels)).count() == 0
+
+
+def test_training_is_bounded_by_features_too(spark):
+    """Whole texts are left out when all together would have too many features."""
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(3000 if i % 2 else 3)), i % 2) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    everything, _ = quality.training_features(frame, quality.describe)
+    x, labels = quality.training_features(frame, quality.describe, features=20_000)
+    assert everything.texts == 60 and 0 < x.texts < 60 and len(labels) == x.texts
+    assert len(x.rows) <= 20_000 and (np.diff(x.rows) >= 0).all()
+    assert 0 < quality.training_features(frame, quality.describe, texts=7)[0].texts <= 7
