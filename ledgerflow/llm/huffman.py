@@ -207,7 +207,7 @@ def write_ids(documents: DataFrame, folder: str, tokenizer: str | None = None) -
     scratch = new_scratch_dir(spark, "ids")
     vocabulary = read_vocabulary(tokenizer)
     kind = id_type(vocabulary)
-    counted_ids(documents, vocabulary, kind).write.parquet(scratch)
+    counted_ids(documents, vocabulary, kind).write.option("compression", "zstd").parquet(scratch)
     counted = spark.read.parquet(scratch)
     ids = counted.where("ids IS NOT NULL").select("doc_id", "ids")
     lengths = code_lengths(total_counts(counted))
