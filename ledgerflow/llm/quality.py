@@ -195,9 +195,10 @@ def training_features(rows: DataFrame, describe: Callable[[pa.Array], Features],
     when the features are too many; so the driver's memory has a bound however long texts are.
     """
     spark, total = rows.sparkSession, rows.count()
-    placed = rows.select(F.xxhash64("doc_id").alias("place"), F.monotonically_increasing_id().alias("row"), "text", "label")
-    if total > texts:
-        placed = placed.where(F.pmod("place", F.lit(1 << 30)) < int((1 << 30) * 1.1 * texts / total))
+    place = F.xxhash64("doc_id")
+    if total > texts:  # before rows are numbered, so that the texts left out are not read into the join
+        rows = rows.where(F.pmod(place, F.lit(1 << 30)) < int((1 << 30) * 1.1 * texts / total))
+    placed = rows.select(place.alias("place"), F.monotonically_increasing_id().alias("row"), "text", "label")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
