@@ -260,7 +260,8 @@ def transactions_reload_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                     F.lit("removed").alias("change"))
         part = added.unionByName(removed)
         out = part if out is None else out.unionByName(part)
-    assert before_run < wh.last_run()
+    if before_run >= wh.last_run():
+        raise RuntimeError("the second run published nothing to compare")
     return out.distinct()
 
 
