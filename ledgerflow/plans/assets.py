@@ -304,25 +304,3 @@ def net_worth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net worth per day and currency from the balances of all accepted reports."""
     load = _load(spark, tables_dir)
     return daily_net_worth(load.rows.balances, load.account_table)
-
-
-def purge_report(load: AssetLoad) -> DataFrame:
-    """Delete the earliest report (by generation time, then id) and every row
-    stored under its id; returns the remaining row count of each table."""
-    reports = load.report_table
-    victim = (reports.groupBy().agg(F.min(F.struct("date_generated", "asset_report_id")).alias("_v"))
-              .select(F.col("_v")["asset_report_id"].alias("asset_report_id")))
-    tables = {"asset_report": reports, "asset_item": load.item_table,
-              "asset_account": load.account_table, "asset_transaction": load.transaction_table,
-              "asset_historical_balance": load.balance_table}
-    out = None
-    for name, df in tables.items():
-        kept = df.join(victim, "asset_report_id", "left_anti")
-        counted = kept.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        out = counted if out is None else out.unionByName(counted)
-    return out
-
-
-def purge_asset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts left in each asset table after purging the earliest report."""
-    return purge_report(_load(spark, tables_dir))

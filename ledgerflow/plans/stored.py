@@ -166,6 +166,15 @@ def run_assets(warehouse: Warehouse, listing: DataFrame) -> int:
     return warehouse.publish(tables)
 
 
+def purge_reports(warehouse: Warehouse, report_ids: list[str]) -> int:
+    """Delete asset reports with everything stored under their ids.
+
+    Rows that a later report repeated go too, since the purged report had written
+    them first.  The files stay registered, so the next run does not load them again."""
+    return warehouse.purge({name: ("asset_report_id", report_ids)
+                            for name in ASSET_TABLES if name in warehouse.tables()})
+
+
 # Loads of a folder of tables ------------------------------------------------------
 # Each loads what ``root`` has not loaded yet (a new warehouse in the shared folder
 # by default), publishes every table of the feed and returns the stored main table.

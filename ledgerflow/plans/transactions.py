@@ -444,10 +444,6 @@ def purge_import_id(warehouse, import_id: int) -> int:
     restored.  Credit rows and their APR tiers always share an import id, so
     both go together.  The ledger row goes too.
     """
-    keep = F.col("file_import_id") != F.lit(import_id)
     present = warehouse.tables()
-    tables = {name: (warehouse.read(name, "file_import_id bigint").where(keep), "replace")
-              for name in IMPORT_STAMPED_TABLES if name in present}
-    tables[LEDGER_TABLE] = (warehouse.read(LEDGER_TABLE, LEDGER_SCHEMA)
-                            .where(F.col("import_id") != F.lit(import_id)), "replace")
-    return warehouse.publish(tables)
+    return warehouse.purge({LEDGER_TABLE: ("import_id", [import_id])} |
+                           {name: ("file_import_id", [import_id]) for name in IMPORT_STAMPED_TABLES if name in present})

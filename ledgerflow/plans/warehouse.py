@@ -22,10 +22,14 @@ from ledgerflow.plans import recurring as RC
 from ledgerflow.plans import stored as ST
 from ledgerflow.plans import transactions as TX
 from ledgerflow.schemas import TRANSACTION_RECORD
+from ledgerflow.session import new_scratch_dir
 from ledgerflow.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+#: Tables whose superseded rows are kept in a table ``<name>_history``.
+VERSIONED = ("transactions", "counterparties", "credit", "credit_apr")
+
 Load = Callable[[Warehouse, DataFrame, DataFrame | None], int]
 
 #: The load of each feed, in the order in which they share the import ledger.
@@ -137,3 +141,41 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         one = rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def as_of(warehouse: Warehouse, name: str, import_id: int) -> DataFrame:
+    """A table of ``VERSIONED`` as it stood after an import, with the ids of the imports that wrote its rows.
+
+    A stored row was valid from the import that wrote it up to the one that replaced
+    it, so two filters on the stored tables suffice and no file is read again.
+    Purged imports are missing from every earlier state too.
+    """
+    if name not in VERSIONED:
+        raise ValueError(f"no history is kept for {name}")
+    tables = stored_tables(warehouse)
+    written, replaced = F.col("written_import_id"), F.col("file_import_id")
+    current = tables[name].where(replaced <= import_id)
+    replaced_later = (tables[f"{name}_history"].where((written <= import_id) & (replaced > import_id))
+                      .withColumn("file_import_id", written))
+    return current.unionByName(replaced_later.select(*current.columns))
+
+
+def credit_as_of_import(spark: SparkSession, tables_dir: str, import_id: int | None = None,
+                        root: str | None = None) -> DataFrame:
+    """Credit accounts as they stood after an import (by default the middle one), from the stored tables."""
+    ST.liabilities_load(spark, tables_dir, root := root or new_scratch_dir(spark, "warehouse"))
+    warehouse = Warehouse(spark, root)
+    if import_id is None:
+        import_id = max((TX.stored_ledger_state(warehouse)[1] - 1) // 2, 1)
+    return as_of(warehouse, "credit", import_id)
+
+
+def purge_asset_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Rows left in each stored asset table after purging the earliest report (by generation time, then id)."""
+    ST.asset_reports_load(spark, tables_dir, root := root or new_scratch_dir(spark, "warehouse"))
+    warehouse = Warehouse(spark, root)
+    reports = warehouse.read("asset_report", "date_generated timestamp, asset_report_id string")
+    first = reports.agg(F.min(F.struct("date_generated", "asset_report_id")).alias("report")).first().report
+    if first:
+        ST.purge_reports(warehouse, [first.asset_report_id])
+    return row_counts({name: warehouse.read(name, "asset_report_id string") for name in ST.ASSET_TABLES})

@@ -14,6 +14,11 @@ three ways:
   bucket, the latest run that wrote it.  A small batch then rewrites only the
   buckets it touches instead of the whole current table.
 
+Rows are deleted by value (``purge``): the manifest notes the column and its
+purged values, and readers leave out the rows that earlier runs wrote with them.
+A purge thus writes one small row per table.  The rows leave the files when their
+table or bucket is next written.
+
 Partition pruning on the ``run`` and ``bucket`` folders keeps readers to the
 files they need.  One writer at a time is assumed.  A ``Warehouse`` reads the
 manifest once and then knows the runs it publishes itself; open another one, or
@@ -22,6 +27,7 @@ call ``refresh``, to see what others have published since.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -29,7 +35,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "table string, mode string, buckets array<int>, bucket_count int"
+MANIFEST_SCHEMA = ("table string, mode string, buckets array<int>, bucket_count int, "
+                   "purge_column string, purged array<string>")
+PURGE = "purge"
 MODES = ("replace", "append", "buckets")
 #: Tables of a run that are written at the same time.
 WRITERS = 4
@@ -83,7 +91,8 @@ class Warehouse:
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:
         """The published content of ``table`` (empty with ``schema`` if none)."""
-        entries = [(r["run"], r["mode"], r["buckets"]) for r in self._manifest() if r["table"] == table]
+        entries = [(r["run"], r["mode"], r["buckets"]) for r in self._manifest()
+                   if r["table"] == table and r["mode"] != PURGE]
         if not entries:
             return self.spark.createDataFrame([], schema)
         base = max((i for i, (_, m, _) in enumerate(entries) if m == "replace"), default=None)
@@ -94,16 +103,16 @@ class Warehouse:
                 appended.append(run)
             elif mode == "buckets":
                 latest.update({b: run for b in buckets})
-        run, bucket = F.col("run"), F.col("bucket")
+        run_column, bucket = F.col("run"), F.col("bucket")
         parts: list[Column] = []
         if base is not None:
             base_run = entries[base][0]
-            keep = run == base_run
+            keep = run_column == base_run
             parts.append(keep & ~bucket.isin(list(latest)) if latest else keep)
         for r in sorted(set(latest.values())):
-            parts.append((run == r) & bucket.isin([b for b, w in latest.items() if w == r]))
+            parts.append((run_column == r) & bucket.isin([b for b, w in latest.items() if w == r]))
         if appended:
-            parts.append(run.isin(appended))
+            parts.append(run_column.isin(appended))
         cond = parts[0]
         for p in parts[1:]:
             cond = cond | p
@@ -113,6 +122,11 @@ class Warehouse:
             if "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return self.spark.createDataFrame([], schema)
             raise
+        for r in self._manifest():
+            if r["table"] == table and r["mode"] == PURGE and r["run"] > entries[base or 0][0]:
+                kind = stored.schema[r["purge_column"]].dataType
+                gone = F.col(r["purge_column"]).isin([F.lit(v).cast(kind) for v in r["purged"]])
+                cond = cond & ~((run_column < r["run"]) & F.coalesce(gone, F.lit(False)))
         return stored.where(cond).drop("run")
 
     def _taken(self, folder: str) -> bool:
@@ -138,9 +152,7 @@ class Warehouse:
         [bucket, ...])`` under a new run, then publish them together.  A fourth
         item names the number of buckets that the keys are dealt into, which
         stays with the table until another is given."""
-        if self._taken(f"{self.root}/{MANIFEST}/run={self.last_run() + 1}"):
-            self.refresh()  # another warehouse object has published since
-        run = self._free_run(self.last_run() + 1, [*tables, MANIFEST])
+        run = self._next_run(tables)
 
         def write(item: tuple[str, tuple]) -> tuple:
             name, spec = item
@@ -155,13 +167,29 @@ class Warehouse:
             else:
                 writer = df.write.mode("errorifexists")
             writer.parquet(f"{self.root}/{name}/run={run}")
-            return name, mode, buckets, bucket_count
+            return name, mode, buckets, bucket_count, None, None
 
         with ThreadPoolExecutor(WRITERS) as pool:
             entries = list(pool.map(write, tables.items()))
+        return self._record(run, entries)
+
+    def purge(self, rows: dict[str, tuple[str, list]]) -> int:
+        """Delete the rows of each ``name: (column, [value, ...])`` together.
+
+        Only rows published so far are deleted, so a value may be used again."""
+        run = self._next_run(rows)
+        return self._record(run, [(name, PURGE, None, None, column, [str(v) for v in values])
+                                  for name, (column, values) in rows.items()])
+
+    def _next_run(self, tables: Iterable[str]) -> int:
+        if self._taken(f"{self.root}/{MANIFEST}/run={self.last_run() + 1}"):
+            self.refresh()  # another warehouse object has published since
+        return self._free_run(self.last_run() + 1, [*tables, MANIFEST])
+
+    def _record(self, run: int, entries: list[tuple]) -> int:
+        """Make a run visible."""
         (self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
          .coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{MANIFEST}/run={run}"))
-        added = [Row(table=name, mode=mode, buckets=buckets, bucket_count=count, run=run)
-                 for name, mode, buckets, count in sorted(entries)]
-        self._entries = self._manifest() + added
+        fields = Row(*StructType.fromDDL(MANIFEST_SCHEMA).names, "run")
+        self._entries = self._manifest() + [fields(*entry, run) for entry in sorted(entries, key=lambda e: e[0])]
         return run

@@ -151,9 +151,6 @@ def test_asset_first_write_wins_but_balances_append(spark):
     assert rows(ld.transaction_table, "transaction_id", "account_id", "amount") == [
         ("xr1", "other", Decimal("1.01")), ("xr2", "other", Decimal("1.01"))]
     assert rows(AS.latest_balances(ld.rows.balances), "account_id", "asset_report_id") == [("a1", "r2")]
-    purged = {r["table_name"]: r["rows"] for r in AS.purge_report(ld).collect()}
-    assert purged == {"asset_report": 1, "asset_item": 0, "asset_account": 0,
-                      "asset_transaction": 1, "asset_historical_balance": 1}
 
 
 def test_asset_fatal_null_rejects_file(spark):

@@ -50,3 +50,21 @@ def test_run_after_an_interrupted_run_skips_its_leftovers(spark, scratch):
     run = wh.publish({"h": (spark.createDataFrame([("b", 2)], schema), "append")})
     assert run == 3
     assert rows(wh.read("h", schema)) == [("a", 1), ("b", 2)]
+
+
+def test_purged_rows_stay_hidden_and_their_value_can_be_used_again(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    schema = "k string, v int, bucket int"
+    wh.publish({"t": (spark.createDataFrame([("a", 1, 0), ("b", 2, 1), (None, None, 1)], schema), "replace")})
+    wh.publish({"t": (spark.createDataFrame([("c", 2, 1), ("d", 3, 1)], schema), "append")})
+    run = wh.purge({"t": ("v", [2, 7])})
+    left = [("a", 1), ("d", 3), (None, None)]
+    for store in (wh, Warehouse(spark, scratch)):
+        assert sorted(map(tuple, store.read("t", schema).select("k", "v").collect()), key=str) == sorted(left, key=str)
+    wh.publish({"t": (spark.createDataFrame([("e", 2, 1)], schema), "append")})
+    assert rows(wh.read("t", schema).where("k is not null")) == [("a", 1), ("d", 3), ("e", 2)]
+    wh.publish({"t": (wh.read("t", schema).where("bucket = 1"), "buckets", [1])})
+    assert ("b", 2) not in rows(wh.read("t", schema).where("k is not null"))
+    assert wh.last_run() == run + 2
+    wh.purge({"new": ("v", [1])})
+    assert wh.read("new", schema).count() == 0

@@ -7,6 +7,7 @@ from ledgerflow.plans import assets as AS
 from ledgerflow.plans import liabilities as LI
 from ledgerflow.plans import recurring as RC
 from ledgerflow.plans import stored as ST
+from ledgerflow.plans import warehouse
 from ledgerflow.store import Warehouse
 from tests.builders import listing, when
 from tests.test_document_feeds import credit, liab_file, rec_file, report, stream
@@ -75,6 +76,19 @@ def test_asset_files_load_once_by_path(spark, scratch):
     assert rows(wh.read("asset_report", "asset_report_id string"), "asset_report_id") == [("r1",), ("r2",)]
 
 
+def test_a_purged_report_leaves_every_table_and_stays_away(spark, tmp_path):
+    files = listing(spark, [("asset_report_20250101000000.json", when(1), report("r1", 1, 1.0)),
+                            ("asset_report_20250102000000.json", when(2), report("r2", 2, 2.0))])
+    files.write.parquet(f"{tmp_path}/feed_files.parquet")
+    root = f"{tmp_path}/warehouse"
+    left = {"asset_report": 1, "asset_item": 0, "asset_account": 0, "asset_transaction": 1, "asset_historical_balance": 1}
+    found = warehouse.purge_asset_report(spark, str(tmp_path), root)
+    assert {r.table_name: r.rows for r in found.collect()} == left
+    wh = Warehouse(spark, root)
+    ST.run_assets(wh, files)
+    assert {name: wh.read(name, "asset_report_id string").count() for name in left} == left
+
+
 def test_purge_covers_liabilities_stamped_with_the_import(spark, scratch):
     from ledgerflow.plans import transactions as TX
     docs = [(liab_file(1), when(1), json.dumps({"credit": [credit("c1", 1.0)]})),

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import accounts, crossfeed, liabilities
+from ledgerflow.plans import stored as ST
 from ledgerflow.plans import transactions as TX
 from ledgerflow.plans import warehouse as W
 from ledgerflow.store import Warehouse
-from tests.builders import listing, records, tx_file, txn, when
+from tests.builders import listing, records, tx_file, tx_landing, txn, when
 from tests.test_document_feeds import credit, liab_file, rec_file, report, stream
 
 
@@ -63,3 +64,32 @@ def test_an_accounts_document_that_is_no_array_counts_as_rejected(spark, tmp_pat
     found = {r.feed: tuple(r)[1:] for r in crossfeed.ledger_status_report(spark, str(tmp_path)).collect()}
     assert found[accounts.ACCOUNTS] == (2, 0, 1, 1, 0)
     assert found["liabilities"] == (1, 0, 0, 1, 0) and found["investments_holdings"] == (0, 0, 0, 0, 0)
+
+
+def test_tables_as_of_an_import_equal_a_load_that_stopped_there(spark, tmp_path):
+    deliveries = [(tx_file("B", 1), [txn("t1", 1), txn("t2", 2), txn("t1", 3, counterparties=[{"name": "x"}])]),
+                  (tx_file("B", 2), [txn("t1", 4, counterparties=[{"name": "y"}, {"name": "z"}])]),
+                  (tx_file("B", 3), [txn("t3", 5), txn("t2", 6)]), (tx_file("B", 4), [txn("t1", 7)])]
+    snapshots = [[credit("c1", 1.0), credit("c2")], [credit("c1", 2.0, aprs=[])], [credit("c2", 3.0), credit("c1", 4.0)]]
+    credits = listing(spark, [(liab_file(d), when(d), json.dumps({"credit": c})) for d, c in enumerate(snapshots, 1)])
+    files, recs = tx_landing(spark, deliveries)
+    store = Warehouse(spark, f"{tmp_path}/all")
+    TX.run_load(store, files.limit(2), recs)  # two runs: rows are archived within a run and between runs
+    TX.run_load(store, files, recs)
+    ST.run_liabilities(store, credits)
+    for stop in (1, 3):
+        part = TX.load_transactions(files.where(F.col("path") <= tx_file("B", stop)), recs)
+        for name, expected in (("transactions", part.current), ("counterparties", part.counterparties_current)):
+            assert same(W.as_of(store, name, stop), expected)
+    for stop in (1, 2):
+        part = liabilities.load_liabilities(credits.where(F.col("path") <= liab_file(stop)), start=5)
+        for name, expected in (("credit", part.current), ("credit_apr", part.aprs_current)):
+            assert same(W.as_of(store, name, 4 + stop), expected)
+    with pytest.raises(ValueError):
+        W.as_of(store, "accounts", 1)
+
+
+def same(found, expected):
+    found, expected = (sorted(map(str, df.select(*expected.columns).collect())) for df in (found, expected))
+    assert found
+    return found == expected
