@@ -4,9 +4,11 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
 
 from ledgerflow.functions.sequence import with_sequence
 from ledgerflow.operators import enrich as E
+from ledgerflow.plans import accounts, refresh
 from ledgerflow.sources import connections as C
 from ledgerflow.sources import landing as S
 from ledgerflow.sources import remote as R
@@ -49,6 +51,15 @@ def test_snapshot_failure_does_not_stop_others(spark):
     assert by_id[2].payload is None and "down" in by_id[2].error
 
 
+def test_the_category_list_is_fetched_once_and_loads(spark, scratch):
+    landed = refresh.fetch_categories(spark, stubs.category_list, f"{scratch}/one", when(1), retry_delay=0.0)
+    assert [r.path for r in landed.collect()] == ["categories_20250101120000.json"]
+    assert [tuple(r) for r in accounts.refresh_categories(landed).select(
+        "category_id", "hierarchy_level2").collect()] == [("1", "Cafe")]
+    with pytest.raises(RuntimeError, match="down"):
+        refresh.fetch_categories(spark, stubs.unreachable, f"{scratch}/two", when(1), retry_delay=0.0)
+
+
 def test_enrichment_batches_of_at_most_100_with_failures_kept(spark):
     lines = spark.createDataFrame([(i, f"payee {i}", Decimal(i - 125)) for i in range(250)],
                                   "transaction_id bigint, payeee string, amount decimal(10,2)")
