@@ -111,6 +111,21 @@ def recurring_tables(warehouse: Warehouse, batch: RC.RecurringLoad) -> dict[str,
     return {STREAMS: (fresh.stream_table, "append"), MEMBERS: (new_members, "append")}
 
 
+def stored_credit(warehouse: Warehouse) -> DataFrame:
+    """The published current credit rows, in table columns also if there are none."""
+    documents = warehouse.spark.createDataFrame([], "import_id bigint, body string")
+    columns = LI.credit_rows(documents, ["import_id"]).select(*LI.CREDIT_COLUMNS, F.col("import_id").alias("file_import_id"))
+    return warehouse.read(CREDIT, columns.schema).select(*columns.columns)
+
+
+def stored_streams(warehouse: Warehouse) -> DataFrame:
+    """The published recurring streams, in table columns also if there are none."""
+    documents = warehouse.spark.createDataFrame([], "import_id bigint, body string")
+    columns = RC.stream_rows(documents, ["import_id"]).select("direction", *RC.STREAM_COLUMNS,
+                                                              F.col("import_id").alias("file_import_id"))
+    return warehouse.read(STREAMS, columns.schema).select(*columns.columns)
+
+
 def run_recurring(warehouse: Warehouse, listing: DataFrame) -> int:
     """Load new recurring files and publish the added rows."""
     known, start = _known(warehouse)
@@ -204,14 +219,14 @@ def liabilities_load(spark: SparkSession, tables_dir: str, root: str | None = No
     """Current credit rows: the latest accepted snapshot element per account."""
     warehouse = _open(spark, root)
     run_liabilities(warehouse, read_table(spark, tables_dir, "feed_files"))
-    return warehouse.read(CREDIT, "account_id string").drop("pos")
+    return stored_credit(warehouse)
 
 
 def recurring_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The streams table: each (direction, stream_id) as first delivered."""
     warehouse = _open(spark, root)
     run_recurring(warehouse, read_table(spark, tables_dir, "feed_files"))
-    return warehouse.read(STREAMS, "stream_id string")
+    return stored_streams(warehouse)
 
 
 def asset_reports_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -33,12 +33,12 @@ LISTING_SCHEMA = "path string, modified_at timestamp, body string"
 
 def listing_stream(spark: SparkSession, folder: str, glob: str = "feed_files*.parquet",
                    files_per_trigger: int | None = None) -> DataFrame:
-    """The landing listing ``(path, modified_at, body)`` as a file stream over
-    the Parquet files of ``folder`` matching ``glob``."""
-    reader = spark.readStream.schema(LISTING_SCHEMA).option("pathGlobFilter", glob)
+    """The landing listing ``(path, modified_at, body)`` as a file stream over what
+    matches ``glob`` in ``folder``: Parquet files, or folders of such files."""
+    reader = spark.readStream.schema(LISTING_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}")
 
 
 def records_of(listing: DataFrame, records: DataFrame | None) -> DataFrame | None:
@@ -151,9 +151,9 @@ def all_feeds_tables(spark: SparkSession, tables_dir: str, root: str | None = No
     """The credit and recurring-stream rows kept by ``stream_feeds`` in one frame, with
     the import ids of the shared ledger.  Columns of the other kind are null."""
     warehouse = stream_feeds(spark, tables_dir, root, restarts)
-    credit = warehouse.read(ST.CREDIT, "account_id string, file_import_id bigint").select(
+    credit = ST.stored_credit(warehouse).select(
         F.lit("credit").alias("table_name"), F.col("account_id").alias("row_id"), *LI.CREDIT_COLUMNS, "file_import_id")
-    streams = warehouse.read(ST.STREAMS, "direction string, stream_id string, file_import_id bigint").select(
+    streams = ST.stored_streams(warehouse).select(
         F.concat("direction", F.lit("_streams")).alias("table_name"), F.col("stream_id").alias("row_id"),
         *[c for c in RC.STREAM_COLUMNS if c != "stream_id"], "file_import_id")
     rows = credit.unionByName(streams, allowMissingColumns=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.plans import reports as RP
 from ledgerflow.plans import transactions as TX
 from ledgerflow.plans.reference_sql import reference_sql
+from ledgerflow.schemas import TRANSACTION_RECORD
 from ledgerflow.streaming import ingest
 from tests.compare import diff
 
@@ -46,6 +47,21 @@ def test_all_feeds_ledger_registers_each_file_once(spark, data_dir, scratch):
     assert all(ids[r.file_import_id] == "recurring_transactions" for r in streams)
 
 
+def test_a_listing_kept_as_a_folder_of_files_is_streamed(spark, scratch):
+    body = ('{"credit": [{"account_id": "a1", "is_overdue": false, "last_payment_amount": 1.5, "last_payment_date": null,'
+            ' "last_statement_issue_date": null, "last_statement_balance": 2, "minimum_payment_amount": 3,'
+            ' "next_payment_due_date": null, "aprs": []}]}')
+    files = [(f"liabilities_bank_2024010{day}000000.json", f"2024-01-0{day} 00:00:00", body) for day in (1, 2)]
+    listing = (spark.createDataFrame(files, "path string, at string, body string")
+               .select("path", F.col("at").cast("timestamp").alias("modified_at"), "body"))
+    listing.repartition(2).write.parquet(f"{scratch}/tables/feed_files.parquet")
+    (spark.createDataFrame([], f"path string, pos int, {TRANSACTION_RECORD}")
+     .write.parquet(f"{scratch}/tables/txn_records.parquet"))
+    rows = ingest.all_feeds_tables(spark, f"{scratch}/tables", root=f"{scratch}/root").collect()
+    # No recurring file has landed; the columns of the streams are there all the same.
+    assert [(r.table_name, r.row_id, r.file_import_id, r.merchant_name) for r in rows] == [("credit", "a1", 2, None)]
+
+
 def walk(parents):
     out = {}
     for node in parents:
