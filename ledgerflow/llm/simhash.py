@@ -109,7 +109,9 @@ def print_links(prints: DataFrame, radius: int = RADIUS, compared: int = COMPARE
     keyed = (prints.select("print", F.posexplode(masks).alias("mask", "bits"))
              .select("print", "mask", F.col("print").bitwiseAND(F.col("bits")).alias("kept")))
     meetings = keyed.groupBy("mask", "kept").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = keyed.join(meetings, ["mask", "kept"])
+    # Every print comes back once per mask, which size estimates from the stored prints miss.
+    # By them Spark would broadcast all of it.
+    met = keyed.hint("merge").join(meetings, ["mask", "kept"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

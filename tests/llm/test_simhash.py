@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import simhash
 from ledgerflow.llm.components import components
@@ -65,6 +66,14 @@ def test_links_connect_what_all_pairs_connect(spark):
         assert same == {True}
 
 
+def test_masked_prints_are_not_broadcast(spark, tmp_path, capsys):
+    """Their files are small, but each print comes back once per mask."""
+    spark.range(5000).select(F.xxhash64("id").alias("print")).write.parquet(f"{tmp_path}/prints")
+    simhash.print_links(spark.read.parquet(f"{tmp_path}/prints")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(200)] + [(500, 500), (700, 600), (600, 700), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
