@@ -156,7 +156,8 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, radius: int =
     smallest.write.parquet(f"{scratch}-classes")
     smallest = spark.read.schema(smallest.schema).parquet(f"{scratch}-classes")
     named = reached.join(smallest, "component").select("print", "component_id")
-    return found.join(named, "print").select(
+    # Carried columns can be far longer than their compressed files, so Spark must not broadcast these rows.
+    return found.hint("merge").join(named, "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", *carry)
 
 

@@ -74,6 +74,14 @@ def test_masked_prints_are_not_broadcast(spark, tmp_path, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_carried_columns_are_not_broadcast(spark, tmp_path, capsys):
+    spark.range(50).select(F.col("id").alias("doc_id"), F.lit("one text").alias("text"),
+                           F.lit("a long file name " * 50).alias("name")).write.parquet(f"{tmp_path}/documents")
+    simhash.near_copies(spark.read.parquet(f"{tmp_path}/documents"), carry=["name"]).explain()
+    last_join = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
+    assert "SortMergeJoin" in last_join
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(200)] + [(500, 500), (700, 600), (600, 700), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
