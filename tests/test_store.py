@@ -68,3 +68,19 @@ def test_purged_rows_stay_hidden_and_their_value_can_be_used_again(spark, scratc
     assert wh.last_run() == run + 2
     wh.purge({"new": ("v", [1])})
     assert wh.read("new", schema).count() == 0
+
+
+def test_writing_buckets_shuffles_no_rows(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows_of_one_bucket = spark.range(0, 100, 1, 4).selectExpr("id AS k", "id AS v", "0 AS bucket")
+    wh.publish({"t": (rows_of_one_bucket, "replace")})
+    stored = wh.read("t", "k bigint, v bigint, bucket int")
+    assert len(stored.inputFiles()) == 4 and stored.count() == 100
+
+
+def test_joins_with_an_unpublished_table_shuffle_nothing(spark, scratch, capsys):
+    new = spark.range(100).selectExpr("id AS k")
+    for how in ("inner", "left_anti"):
+        new.join(Warehouse(spark, scratch).read("t", "k bigint, v int"), "k", how).explain()
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "Exchange" not in plans
