@@ -238,6 +238,20 @@ RELOAD_KEYS = {
 }
 
 
+def changed_rows(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """``(key_value, change)`` of the rows found more often in one of two states of a
+    table, 'added' or 'removed'.  Rows are compared in all columns, by a digest of
+    their values, so that only keys and digests are shuffled."""
+    columns = sorted(before.columns)
+    values = F.to_json(F.struct(*columns), {"ignoreNullFields": "false",
+                                            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    key = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
+    old, new = (state.select(key.alias("key_value"), F.unhex(F.md5(values)).alias("_digest"), F.lit(n).alias("_n"))
+                for state, n in ((before, -1), (after, 1)))
+    return (old.unionAll(new).groupBy("key_value", "_digest").agg(F.sum("_n").alias("_n")).where("_n <> 0")
+            .select("key_value", F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change")))
+
+
 def transactions_reload_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows that differ after offering every loaded file again (none, since
     registered files are skipped by name)."""
@@ -247,21 +261,15 @@ def transactions_reload_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_table(spark, tables_dir, "txn_records")
     TX.run_load(wh, listing, records)
     before_run = wh.last_run()
+    # Published files are never rewritten, so this state stays readable after the next run.
     before = {t: wh.read(t, "transaction_id string") for t in RELOAD_KEYS}
-    before = {t: df.checkpoint() for t, df in before.items()}
     TX.run_load(wh, listing, records)
+    if before_run >= wh.last_run():
+        raise RuntimeError("the second run published nothing to compare")
     out = None
     for t, keys in RELOAD_KEYS.items():
-        after = wh.read(t, "transaction_id string")
-        key = F.concat_ws("|", *[F.col(k).cast("string") for k in keys]).alias("key_value")
-        added = after.exceptAll(before[t]).select(F.lit(t).alias("table_name"), key,
-                                                  F.lit("added").alias("change"))
-        removed = before[t].exceptAll(after).select(F.lit(t).alias("table_name"), key,
-                                                    F.lit("removed").alias("change"))
-        part = added.unionByName(removed)
+        part = changed_rows(before[t], wh.read(t, "transaction_id string"), keys).select(F.lit(t).alias("table_name"), "*")
         out = part if out is None else out.unionByName(part)
-    if before_run >= wh.last_run():
-        raise RuntimeError("the second run published nothing to compare")
     return out.distinct()
 
 

@@ -6,6 +6,7 @@ import json
 from ledgerflow.plans import assets as AS
 from ledgerflow.plans import liabilities as LI
 from ledgerflow.plans import recurring as RC
+from ledgerflow.plans import reports as RP
 from ledgerflow.plans import stored as ST
 from ledgerflow.plans import warehouse
 from ledgerflow.store import Warehouse
@@ -100,3 +101,13 @@ def test_purge_covers_liabilities_stamped_with_the_import(spark, scratch):
     assert wh.read(ST.APR, "account_id string").count() == 0
     assert wh.read(ST.CREDIT_HISTORY, "account_id string").count() == 0
     assert rows(wh.read(TX.LEDGER_TABLE, TX.LEDGER_SCHEMA), "import_id") == [(1,)]
+
+
+def test_changed_rows_are_counted_and_shuffled_as_digests(spark, capsys):
+    schema = "k string, a string, b string"
+    before = spark.createDataFrame([("1", "x", None), ("2", "x", "y"), ("3", "x", "y"), ("3", "x", "y")], schema)
+    after = spark.createDataFrame([("1", None, "x"), ("2", "x", "y"), ("3", "x", "y"), ("4", "x", "y")], schema)
+    changes = RP.changed_rows(before, after, ["k"])
+    changes.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(key_value") == 1
+    assert rows(changes, "key_value", "change") == [("1", "added"), ("1", "removed"), ("3", "removed"), ("4", "added")]
