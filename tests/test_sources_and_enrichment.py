@@ -132,6 +132,18 @@ def test_landing_round_trip(spark, scratch):
     assert listed[0].path.startswith("feed=transactions/bank=Big Bank/fetched=20250101000000/")
 
 
+def test_landed_documents_keep_record_order_and_drop_copies(spark, scratch):
+    from tests.builders import records, txn
+    sent = {f"transactions_Bank {b}_202501{d:02}000000.json": [txn(f"{b}-{d}-{i}", 1.0) for i in range(40)]
+            for b in "AB" for d in range(1, 13)}
+    recs = records(spark, sent)
+    S.write_landing(recs.unionByName(recs), f"{scratch}/landing")
+    docs = S.read_landing_layout(spark, f"{scratch}/landing").collect()
+    got = {f"transactions_{d.bank_name}_{d.stamp}.json": [r["transaction_id"] for r in json.loads(d.body)] for d in docs}
+    assert len(docs) == len(sent)
+    assert got == {path: [f"{path[18]}-{int(path[26:28])}-{i}" for i in range(40)] for path in sent}
+
+
 def test_statement_csv_fixed_schema(spark, scratch):
     # A made-up export with blank and unparsable cells.
     text = ("id,description,amount,iso_currency_code,direction,city,region\n"
