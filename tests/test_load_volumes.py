@@ -29,3 +29,8 @@ def test_a_load_keeps_its_versions_as_column_files(spark):
     assert "FileScan parquet" in plan(load.versions)
     assert sorted((r.transaction_id, r.amount, r.file_import_id) for r in load.current.collect()) == expected
     assert load.history.count() == 1
+
+
+def test_records_are_not_shuffled_by_file(spark, no_automatic_broadcast):
+    load = TX.load_transactions(*tx_landing(spark, [(tx_file("B", 1), [txn("t1"), txn("t2")])]))
+    assert "BroadcastHashJoin [path" in plan(load.versions) and "SortMergeJoin [path" not in plan(load.versions.select("transaction_id"))
