@@ -34,3 +34,10 @@ def test_a_load_keeps_its_versions_as_column_files(spark):
 def test_records_are_not_shuffled_by_file(spark, no_automatic_broadcast):
     load = TX.load_transactions(*tx_landing(spark, [(tx_file("B", 1), [txn("t1"), txn("t2")])]))
     assert "BroadcastHashJoin [path" in plan(load.versions) and "SortMergeJoin [path" not in plan(load.versions.select("transaction_id"))
+
+
+def test_verdicts_are_computed_once_per_load(spark):
+    load = TX.load_transactions(*tx_landing(spark, [(tx_file("B", 1), [txn("t1")]), (tx_file("B", 2), [txn(None)])]))
+    load.materialize()
+    assert "Join" not in plan(load.rejected)
+    assert [(r.path, r.reason) for r in load.rejected.collect()] == [(tx_file("B", 2), "bad_record")]
