@@ -41,3 +41,15 @@ def test_verdicts_are_computed_once_per_load(spark):
     load.materialize()
     assert "Join" not in plan(load.rejected)
     assert [(r.path, r.reason) for r in load.rejected.collect()] == [(tx_file("B", 2), "bad_record")]
+
+
+def test_a_small_further_run_does_not_shuffle_stored_rows(spark, scratch, no_automatic_broadcast):
+    first = [(tx_file("B", 1), [txn("t1", counterparties=[{"name": "C"}]), txn("t2")])]
+    wh = Warehouse(spark, scratch)
+    TX.run_load(wh, *tx_landing(spark, first))
+    batch = TX.load_transactions(*tx_landing(spark, [(tx_file("B", 2), [txn("t1", 20.0)])]), start=2)
+    tables = TX.stored_tables(wh, batch)
+    for name, rows in ((t, spec[0]) for t, spec in tables.items()):
+        assert "SortMergeJoin" not in plan(rows), name
+    assert sorted((r.transaction_id, r.amount) for r in tables[TX.CURRENT_TABLE][0].collect()) == [("t1", 20), ("t2", 10)]
+    assert [(r.name, r.file_import_id) for r in tables[TX.CP_HISTORY_TABLE][0].collect()] == [("C", 2)]
