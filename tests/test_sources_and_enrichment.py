@@ -44,6 +44,21 @@ def test_paged_source_pages_retries_and_isolates_failures(spark):
     assert len(bad) == 1 and bad[0].record is None and "page failed" in bad[0].error
 
 
+def test_the_pages_of_a_long_connection_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(R, "PAGES_IN_A_ROW", 2)
+    # Made-up connections; the second one repeats a token.
+    links = spark.createDataFrame([(1, "cred-long", "North Bank"), (1, "cred-short", "West Bank"), (2, "cred-late", "South Bank")],
+                                  "token_id bigint, credential_ref string, bank_name string")
+    pages = R.paged_transactions(links, stubs.task_of_each_record, start=dt.date(2025, 1, 1), end=dt.date(2025, 1, 31),
+                                 page_size=10, retry_delay=0.0, partitions=8).collect()
+    long = sorted((r.pos, json.loads(r.record)) for r in pages if r.bank_name == "North Bank")
+    assert [(pos, r["n"]) for pos, r in long] == [(n, n) for n in range(405)]
+    assert len({r["task"] for _, r in long}) > 4
+    assert [r.pos for r in pages if r.bank_name == "West Bank"] == [0, 1, 2]
+    # A page that fails late takes the whole connection with it.
+    assert [(r.pos, r.record, r.error) for r in pages if r.token_id == 2] == [(None, None, "ConnectionError: page 300 failed")]
+
+
 def test_snapshot_failure_does_not_stop_others(spark):
     out = R.snapshots(conns(spark), "accounts", stubs.snapshot, retry_delay=0.0).collect()
     by_id = {r.token_id: r for r in out}
