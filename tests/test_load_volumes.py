@@ -53,3 +53,12 @@ def test_a_small_further_run_does_not_shuffle_stored_rows(spark, scratch, no_aut
         assert "SortMergeJoin" not in plan(rows), name
     assert sorted((r.transaction_id, r.amount) for r in tables[TX.CURRENT_TABLE][0].collect()) == [("t1", 20), ("t2", 10)]
     assert [(r.name, r.file_import_id) for r in tables[TX.CP_HISTORY_TABLE][0].collect()] == [("C", 2)]
+
+
+def test_records_of_loaded_files_are_left_out_before_they_are_checked(spark, monkeypatch):
+    checked, delivered = [], TX.delivered_records
+    monkeypatch.setattr(TX, "delivered_records", lambda files, records: checked.append(records) or delivered(files, records))
+    known = spark.createDataFrame([(tx_file("B", 1),)], "path string")
+    load = TX.load_transactions(*tx_landing(spark, [(tx_file("B", 1), [txn("t1")]), (tx_file("B", 2), [txn("t2")])]), known_files=known)
+    assert [r.transaction_id for r in checked[0].collect()] == ["t2"]
+    assert [r.transaction_id for r in load.current.collect()] == ["t2"]
